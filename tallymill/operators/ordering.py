@@ -5,6 +5,7 @@
 
 import operator
 from collections.abc import Callable, Mapping
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,25 +83,27 @@ def number_rows(
     return counted.withColumn(name, F.col(name) - 1)
 
 
-def slice_rows(df: DataFrame, order: Ordering, offset: int, length: int) -> DataFrame:
-    """``length`` rows from place ``offset``, with their ``position``; a negative offset counts from the end.
+class SortedRows:
+    """A table that is sorted and numbered once, in ``position``, so that any stretch of it can be taken.
 
     Unlike ``offset`` and ``limit``, this passes neither the skipped nor the kept rows through one task.
     """
-    numbered = number_rows(df, order)
-    start = offset if offset >= 0 else numbered.count() + offset
-    return numbered.where(F.col("position").between(start, start + length - 1))
 
+    def __init__(self, df: DataFrame, order: Ordering):
+        self.rows = number_rows(df, order)
 
-def head(df: DataFrame, order: Ordering, n: int) -> DataFrame:
-    """The first ``n`` rows with their ``position``. Only ``n`` rows per task are shuffled."""
-    first = top_n(df, order, n, rank="position")
-    return first.withColumn("position", F.col("position").cast("long") - 1)
+    def slice(self, offset: int, length: int) -> DataFrame:
+        return self.rows.where(F.col("position").between(offset, offset + length - 1))
 
+    def head(self, n: int) -> DataFrame:
+        return self.slice(0, n)
 
-def tail(df: DataFrame, order: Ordering, n: int) -> DataFrame:
-    """The last ``n`` rows with their ``position``."""
-    return slice_rows(df, order, -n, n)
+    def tail(self, n: int) -> DataFrame:
+        return self.slice(self.size - n, n)
+
+    @cached_property
+    def size(self) -> int:
+        return self.rows.count()
 
 
 def top_n(df: DataFrame, order: Ordering, n: int, by: Names = (), rank: str = "rank") -> DataFrame:

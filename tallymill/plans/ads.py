@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import ad_events
 from tallymill.jobs.ad_events import SLOT_KEYS
 from tallymill.jobs.ad_warehouse import AdWarehouse, slots_of
-from tallymill.plans.feeds import feed_mapping
+from tallymill.plans.inputs import feed_mapping
 from tallymill.scratch import materialize
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.tables import load_table

@@ -6,20 +6,10 @@ from pyspark.sql import functions as F
 from tallymill.jobs import feeds
 from tallymill.operators.reshape import pivot_table
 from tallymill.operators.statistics import aggregate_many
-from tallymill.sources.tables import load_table
+from tallymill.plans.inputs import feed_lines
 from tallymill.sources.text import parse_mapping
 
 
-def feed_lines(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The lines of the named feeds."""
-    return load_table(spark, data_dir, "import_lines").where(F.col("feed").isin(*names))
-
-
-def feed_mapping(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One feed of mapping lines as a lookup."""
-    return parse_mapping(feed_lines(spark, data_dir, name), "line_id")
-
-
 def lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups from ideas to targets and from candidates to parties; a key's last line wins."""
     return parse_mapping(feed_lines(spark, data_dir, "ideas", "parties"), "line_id", by="feed")

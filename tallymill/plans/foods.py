@@ -34,6 +34,12 @@ def food_nutrient_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.drop("doc_no", "copies")
 
 
+def food_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents came, how many were rejected, and how many duplicate entries were dropped."""
+    decoded = materialize(_decoded(spark, data_dir))
+    return foods.load_audit(decoded, foods.nutrient_entries(decoded))
+
+
 def nutrient_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median amount of each nutrient in each food group, whatever its units."""
     keys = ["nutrient", "fgroup"]

@@ -23,6 +23,14 @@ GROUP BY ALL
 
 FOOD_NUTRIENT_LOAD = f"SELECT * EXCLUDE (doc_no, copies) FROM ({ENTRIES})"
 
+FOOD_LOAD_AUDIT = f"""
+SELECT count(*) AS n_docs,
+       count(*) - count(*) FILTER (json_type(try_cast(doc AS JSON), '$.id') IN ('BIGINT', 'UBIGINT'))
+           AS n_rejected_docs,
+       (SELECT coalesce(sum(copies - 1), 0)::BIGINT FROM ({ENTRIES})) AS n_duplicate_entries
+FROM food_docs
+"""
+
 NUTRIENT_GROUP_MEDIANS = f"""
 SELECT nutrient, fgroup, count("value") AS n_values, median("value") AS median_value
 FROM ({ENTRIES}) WHERE nutrient IS NOT NULL AND fgroup IS NOT NULL GROUP BY 1, 2

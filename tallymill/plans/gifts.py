@@ -12,11 +12,12 @@ from tallymill.jobs.gifts import AMOUNT, SIZE_EDGES
 from tallymill.operators.binning import qcut
 from tallymill.operators.cleaning import demean
 from tallymill.operators.encoding import categories, flag_array, one_hot
-from tallymill.operators.ordering import number_rows, top_n
+from tallymill.operators.ordering import SortedRows, top_n
+from tallymill.operators.quantiles import quantiles
 from tallymill.operators.reshape import MARGIN_LABEL
-from tallymill.operators.sets import flag_duplicates
+from tallymill.operators.sets import flag_duplicates, union_tagged
 from tallymill.operators.statistics import describe, profile
-from tallymill.plans.feeds import feed_mapping
+from tallymill.plans.inputs import feed_mapping
 from tallymill.scratch import scratch_path
 from tallymill.sources.delimited import read_csv, write_csv
 from tallymill.sources.tables import load_table
@@ -121,10 +122,26 @@ def largest_contributions(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return ranked.select(*keys, "rank", "contribution_id", "contbr_nm", AMOUNT)
 
 
+def _by_amount(spark: SparkSession, data_dir: str) -> SortedRows:
+    return SortedRows(_contributions(spark, data_dir).select("contribution_id", AMOUNT), _largest_first())
+
+
 def contributions_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gift's place in the whole table, from 0, by falling amount."""
-    amounts = _contributions(spark, data_dir).select("contribution_id", AMOUNT)
-    return number_rows(amounts, _largest_first()).select("contribution_id", "position", AMOUNT)
+    return _by_amount(spark, data_dir).rows.select("contribution_id", "position", AMOUNT)
+
+
+def contribution_slices(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """A first look at the sorted gifts: the head, a slice from the middle, and the tail."""
+    ranked = _by_amount(spark, data_dir)
+    slices = {"head": ranked.head(n), "middle": ranked.slice(ranked.size // 2, n), "tail": ranked.tail(n)}
+    return union_tagged(slices, "slice").select("slice", "contribution_id", "position", AMOUNT)
+
+
+def candidate_tail_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each candidate, the actual amounts that lie 5% and 95% of the way through the sorted filings."""
+    filings = _contributions(spark, data_dir).where(F.isnotnull("cand_nm"))
+    return quantiles(filings, "cand_nm", AMOUNT, {"low_amount": 0.05, "high_amount": 0.95}, method="rank")
 
 
 def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,6 +136,19 @@ SELECT contribution_id,
 FROM contributions
 """
 
+CONTRIBUTION_SLICES = f"""
+WITH sorted AS (SELECT *, count(*) OVER () AS n FROM ({CONTRIBUTIONS_SORTED}))
+SELECT slice, contribution_id, "position", contb_receipt_amt
+FROM (SELECT *, unnest(['head', 'middle', 'tail']) AS slice, unnest([0, n // 2, n - 10]) AS start FROM sorted)
+WHERE "position" - start BETWEEN 0 AND 9
+"""
+
+CANDIDATE_TAIL_AMOUNTS = """
+SELECT cand_nm, n, amounts[n * 5 // 100 + 1] AS low_amount, amounts[n * 95 // 100 + 1] AS high_amount
+FROM (SELECT cand_nm, count(contb_receipt_amt) AS n, list_sort(list(contb_receipt_amt)) AS amounts
+      FROM contributions WHERE cand_nm IS NOT NULL GROUP BY 1)
+"""
+
 REFUND_MATCHES = """
 SELECT refund.contribution_id AS contribution_id_refund, gift.contribution_id AS contribution_id_gift,
        contbr_nm, contbr_st, cand_nm, refund.contb_receipt_amt AS contb_receipt_amt_refund,

@@ -7,6 +7,7 @@ from tallymill.functions import vectors
 from tallymill.functions.json import format_json
 from tallymill.functions.numbers import is_finite, row_sum
 from tallymill.operators import matrices
+from tallymill.operators.joins import aligned_add
 from tallymill.operators.ordering import collect_by_key, top_lists
 from tallymill.scratch import materialize
 from tallymill.sources.tables import load_table
@@ -72,6 +73,23 @@ def similarity_transpose_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _row_sums(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("row_id").agg(F.sum("value").alias("value"))
+
+
+def book_similarity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How connected each book is: the scores that it gives to others plus those that it gets."""
+    cells = _cells(spark, data_dir)
+    totals = aligned_add(_row_sums(cells), _row_sums(matrices.transpose(cells)), "row_id", fill=0.0)
+    return totals.toDF("book_id", "total")
+
+
+def book_neighbor_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How mainstream each book's neighbours are: the matrix times the vector of scores that books get."""
+    cells = materialize(_cells(spark, data_dir))
+    return matrices.matvec(cells, _row_sums(matrices.transpose(cells))).toDF("book_id", "popularity")
+
+
 def gram_matrix(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """The cells of X'X, where the rows of X are the complete embeddings."""
     return matrices.gram_matrix(_complete_vectors(spark, data_dir, width), "embedding", width)

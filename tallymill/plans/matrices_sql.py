@@ -35,6 +35,16 @@ FROM cells FULL JOIN (SELECT col_id AS row_id, row_id AS col_id, score AS transp
 USING (row_id, col_id)
 """
 
+BOOK_SIMILARITY_TOTALS = f"""
+SELECT book_id, sum(score) AS total FROM (SELECT unnest([row_id, col_id]) AS book_id, score FROM ({_CELLS}))
+GROUP BY 1
+"""
+
+BOOK_NEIGHBOR_POPULARITY = f"""
+SELECT row_id AS book_id, sum(score * received) AS popularity
+FROM (SELECT *, sum(score) OVER (PARTITION BY col_id) AS received FROM ({_CELLS})) GROUP BY 1
+"""
+
 GRAM_MATRIX = f"""
 WITH cells AS (SELECT x, unnest(range(4096))::INT AS cell FROM ({_VECTORS}))
 SELECT cell // 64 AS i, cell % 64 AS j, sum(x[cell // 64 + 1] * x[cell % 64 + 1]) AS "value"

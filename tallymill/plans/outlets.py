@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.columns import aliased
-from tallymill.functions.numbers import any_beyond, cap_values, finite, is_finite, nan_to_null, positive
+from tallymill.functions import numbers
+from tallymill.functions.aggregates import arg_max, arg_min
+from tallymill.functions.numbers import finite, is_finite
 from tallymill.functions.recode import replace_values
 from tallymill.jobs import outlets
 from tallymill.jobs.outlets import DAY_KEYS, MEASURES
 from tallymill.operators.binning import bucket_stats, equal_width_edges
 from tallymill.operators.callbacks import aggregate_groups, apply_groups, condense_hot_groups
 from tallymill.operators.cleaning import fill_mean, fit_scalers
-from tallymill.operators.sets import latest_present
+from tallymill.operators.joins import combine_first, reindex
+from tallymill.operators.sets import dedupe_by_key, latest_present
+from tallymill.operators.statistics import aggregate_numeric, correlate_with
 from tallymill.scratch import scratch_path
+from tallymill.sources.axes import grid
 from tallymill.sources.tables import load_table, save_table
 
 
@@ -24,6 +29,10 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "outlet_days")
 
 
+def _finite_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports(spark, data_dir).withColumns({name: finite(name) for name in MEASURES})
+
+
 def sales_gap_interpolation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily sales with missing and implausible values interpolated, stored as the table ``clean_sales``."""
     cleaned = outlets.clean_sales(_reports(spark, data_dir))
@@ -39,10 +48,63 @@ def outlet_calendar(
 
 def outlet_report_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per outlet and day, in which a correction overrides what it states and erases nothing."""
-    reports = _reports(spark, data_dir).withColumns({name: nan_to_null(name) for name in MEASURES})
+    reports = _reports(spark, data_dir).withColumns({name: numbers.nan_to_null(name) for name in MEASURES})
     return latest_present(reports, DAY_KEYS, "report_id", count="n_reports")
 
 
+def outlet_first_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's day as it was first reported, with only its blanks patched from the last correction."""
+    reports = _finite_reports(spark, data_dir)
+    first, last = (dedupe_by_key(reports, DAY_KEYS, "report_id", keep) for keep in ("first", "last"))
+    return combine_first(first, last, DAY_KEYS)
+
+
+def outlet_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of each outlet's highest and lowest plausible sales; the earliest day wins a tie."""
+    sales = outlets.latest_sales(_reports(spark, data_dir))
+    return (
+        sales.where(F.col("sold").between(*outlets.PLAUSIBLE_SALES))
+        .groupBy("outlet_id")
+        .agg(
+            arg_max("report_date", "sold", "report_date").alias("best_date"),
+            F.max("sold").alias("best_sold"),
+            arg_min("report_date", "sold", "report_date").alias("worst_date"),
+            F.min("sold").alias("worst_sold"),
+        )
+    )
+
+
+def district_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, sample variance and population deviation of every measure in each district."""
+    reports = _finite_reports(spark, data_dir).drop("report_id", "outlet_id")
+    return aggregate_numeric(reports, "district", ["mean", "var", "std_pop"])
+
+
+def district_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and month, how closely each electricity reading goes with sales."""
+    by = ["district", F.trunc("report_date", "month").alias("month")]
+    return correlate_with(_finite_reports(spark, data_dir), by, ["energy_in", "energy_out"], "sold")
+
+
+def sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features per report: elementary functions of sales in thousands, and the mean meter reading."""
+    functions = numbers.math_columns(F.col("sold") / 1000)
+    return _finite_reports(spark, data_dir).select(
+        "report_id",
+        *[column.alias(f"sold_{name}") for name, column in functions.items()],
+        numbers.row_mean(["energy_in", "energy_out"]).alias("energy_mean"),
+    )
+
+
+def sales_energy_grid(spark: SparkSession, data_dir: str, step: int = 250, points: int = 21) -> DataFrame:
+    """A heat map: the reports nearest to every point of an even grid of sales by supplied electricity."""
+    axes, last = ["sold", "energy_in"], step * (points - 1)
+    nearest = {name: F.greatest(F.least(F.round(F.col(name) / step) * step, F.lit(last)), F.lit(0)) for name in axes}
+    measured = _finite_reports(spark, data_dir).dropna(subset=axes)
+    counts = measured.groupBy(*aliased(nearest)).agg(F.count("*").alias("n_reports"))
+    return reindex(counts, grid(spark, dict.fromkeys(axes, (0, last, points))), axes).fillna(0)
+
+
 def reading_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter readings without their markers, and with gaps filled by the district's and the overall mean."""
     reading = replace_values(finite("energy_in"), outlets.METER_MARKERS)
@@ -66,8 +128,8 @@ def outlier_capping(spark: SparkSession, data_dir: str, limit: float = 3.0) -> D
     """A flag on reports that lie far from the mean in any measure, and their standard scores, capped."""
     reports = _reports(spark, data_dir)
     scores = {f"{scaler.column}_score": scaler.zscore() for scaler in fit_scalers(reports, MEASURES)}
-    capped = {name: cap_values(score, limit) for name, score in scores.items()}
-    is_outlier = any_beyond(list(scores.values()), limit).alias("is_outlier")
+    capped = {name: numbers.cap_values(score, limit) for name, score in scores.items()}
+    is_outlier = numbers.any_beyond(list(scores.values()), limit).alias("is_outlier")
     return reports.select("report_id", is_outlier, *aliased(capped))
 
 
@@ -87,7 +149,7 @@ def equal_width_bucket_stats(spark: SparkSession, data_dir: str, bins: int = 4)
 def custom_group_callbacks(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Each outlet's best days, sales range and energy-weighted mean sales, from plain pandas functions."""
     sales = _reports(spark, data_dir).where(is_finite("sold"))
-    weight = positive("energy_in")
+    weight = numbers.positive("energy_in")
     rows = sales.select("outlet_id", "report_id", "sold", weight.alias("weight"), (weight * F.col("sold")).alias("load"))
     groups = condense_hot_groups(rows, "outlet_id", lambda piece: _telling_days(piece, n))
     best = apply_groups(groups, "outlet_id", _best_days, "outlet_id long, rank int, report_id long, sold double", n=n)

@@ -29,6 +29,49 @@ SELECT outlet_id, report_date, count(*) AS n_reports,
 FROM outlet_days GROUP BY 1, 2
 """
 
+OUTLET_FIRST_REPORTS = f"""
+SELECT outlet_id, report_date, min(report_id) AS report_id,
+       coalesce(arg_min_null(COLUMNS('district|sold|energy'), report_id),
+                arg_max_null(COLUMNS('district|sold|energy'), report_id))
+FROM ({FINITE_REPORTS}) GROUP BY 1, 2
+"""
+
+OUTLET_EXTREME_DAYS = """
+SELECT outlet_id, first(report_date ORDER BY sold DESC, report_date) AS best_date, max(sold) AS best_sold,
+       first(report_date ORDER BY sold, report_date) AS worst_date, min(sold) AS worst_sold
+FROM (SELECT outlet_id, report_date, arg_max_null(sold, report_id) AS sold FROM outlet_days GROUP BY 1, 2)
+WHERE sold BETWEEN 400 AND 5000 GROUP BY 1
+"""
+
+_MOMENTS = ", ".join(
+    f"avg({x}) AS {x}_mean, var_samp({x}) AS {x}_var, stddev_pop({x}) AS {x}_std_pop" for x in MEASURES
+)
+
+DISTRICT_MEASURES = f"SELECT district, {_MOMENTS} FROM ({FINITE_REPORTS}) GROUP BY 1"
+
+DISTRICT_SALES_CORRELATION = f"""
+SELECT district, date_trunc('month', report_date)::DATE AS "month",
+       nullif(corr(energy_in, sold), 'NaN') AS energy_in, nullif(corr(energy_out, sold), 'NaN') AS energy_out
+FROM ({FINITE_REPORTS}) GROUP BY 1, 2
+"""
+
+SALES_FEATURES = f"""
+SELECT report_id, CASE WHEN x >= 0 THEN sqrt(x) END AS sold_sqrt, nullif(x * x, 'Infinity') AS sold_square,
+       nullif(exp(x), 'Infinity') AS sold_exp, CASE WHEN x > 0 THEN ln(x) END AS sold_log,
+       CASE WHEN x > 0 THEN log10(x) END AS sold_log10, abs(x) AS sold_abs, sign(x)::DOUBLE AS sold_sign,
+       ceil(x) AS sold_ceil, list_avg([energy_in, energy_out]) AS energy_mean
+FROM (SELECT *, sold / 1000 AS x FROM ({FINITE_REPORTS}))
+"""
+
+SALES_ENERGY_GRID = f"""
+WITH reports AS (
+    SELECT greatest(least(round(sold / 250), 20), 0) * 21 + greatest(least(round(energy_in / 250), 20), 0) AS cell
+    FROM ({FINITE_REPORTS}) WHERE sold IS NOT NULL AND energy_in IS NOT NULL
+)
+SELECT (point // 21 * 250)::DOUBLE AS sold, (point % 21 * 250)::DOUBLE AS energy_in, count(cell) AS n_reports
+FROM range(441) points(point) LEFT JOIN reports ON cell = point GROUP BY point
+"""
+
 READING_GAP_FILL = f"""
 SELECT report_id, CASE energy_in WHEN -999 THEN NULL WHEN -1000 THEN 0 ELSE energy_in END AS reading,
        reading IS NULL AS is_missing,

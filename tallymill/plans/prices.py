@@ -81,7 +81,14 @@ def moving_averages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 
 def bollinger_bands(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Bands of two deviations on both sides of the moving average, and the share of closes inside them."""
-    return indicators.bollinger(_bars(spark, data_dir), BY_SYMBOL, "close_px", n).select(*_BAR_KEYS, *_BAND_COLUMNS)
+    bands = indicators.bollinger(_bars(spark, data_dir), BY_SYMBOL, "close_px", n)
+    return bands.select(*_BAR_KEYS, *_BAND_COLUMNS)
+
+
+def forward_bollinger_bands(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Bands for looking back at history, whose width comes from the closes that followed each bar."""
+    bands = indicators.bollinger(_bars(spark, data_dir), BY_SYMBOL, "close_px", n, alignment="forward")
+    return bands.select(*_BAR_KEYS, *_BAND_COLUMNS)
 
 
 def lag_model_forecast(

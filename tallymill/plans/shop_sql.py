@@ -22,11 +22,14 @@ LEFT JOIN (SELECT token, min(user_id) AS token_user FROM cart_requests
 
 CART_REQUEST_OWNERS = f"SELECT request_id, owner_kind, owner_id FROM ({_OWNED_REQUESTS})"
 
+_USER_CHANGES = f"""
+SELECT owner_id AS user_id, item_id, ts, request_id, op, num FROM ({_OWNED_REQUESTS})
+WHERE owner_kind = 'user' AND item_id IS NOT NULL AND (op IN ('add', 'delete') OR op = 'set' AND num IS NOT NULL)
+"""
+
 CART_MERGE = f"""
 WITH turns AS (
-    SELECT owner_id AS user_id, item_id, op, num, ts, row_number() OVER (ORDER BY ts, request_id) AS turn
-    FROM ({_OWNED_REQUESTS})
-    WHERE owner_kind = 'user' AND (op IN ('add', 'delete') OR op = 'set' AND num IS NOT NULL)
+    SELECT *, row_number() OVER (ORDER BY ts, request_id) AS turn FROM ({_USER_CHANGES})
 ), live AS (
     SELECT * FROM turns
     QUALIFY turn > coalesce(max(turn) FILTER (op = 'delete') OVER (PARTITION BY user_id, item_id), 0)
@@ -97,6 +100,17 @@ SELECT id, user_id, item_id, item_price AS price_saved, price_current,
 FROM cart_lines LEFT JOIN prices USING (item_id) WHERE item_price IS DISTINCT FROM price_current
 """
 
+CART_CATALOG_MEMBERSHIP = f"""
+SELECT id, user_id, item_id, item_id IN (SELECT item_id FROM ({GOODS_CATALOG_LOAD})) AS in_catalog
+FROM cart_lines
+"""
+
+CART_LINE_HISTORY = f"""
+SELECT user_id, item_id, num_saved, ts, request_id, op, num AS num_requested
+FROM (SELECT user_id, item_id, arg_max(num, id)::BIGINT AS num_saved FROM cart_lines GROUP BY 1, 2)
+FULL JOIN ({_USER_CHANGES}) USING (user_id, item_id)
+"""
+
 CART_DATABASE_TRANSFER = "SELECT * FROM cart_lines"
 
 ITEM_ACTIVITY = """

@@ -8,17 +8,27 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import estimated_distinct
 from tallymill.functions.dates import utc_wall_time
-from tallymill.functions.recode import cut
+from tallymill.functions.patterns import regex_search
+from tallymill.functions.recode import cut, fill_constant, map_values
+from tallymill.functions.text import join_strings
 from tallymill.jobs import traffic
 from tallymill.jobs.traffic import host_name
 from tallymill.operators.callbacks import flat_map_rows, map_value
+from tallymill.operators.indicators import sma
+from tallymill.operators.joins import join_many
+from tallymill.operators.parsing import match_fields
 from tallymill.operators.reshape import crosstab
+from tallymill.operators.series import Series
 from tallymill.operators.sets import keys_in_all, union_tagged
 from tallymill.operators.skew import spread_narrow_scan
-from tallymill.operators.statistics import value_counts
+from tallymill.operators.statistics import aggregate_many, value_counts
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.tables import load_table, table_identifier
 
+# Names for the usual HTTP statuses, and the size of the responses that have no body.
+OUTCOMES = {200: "served", 301: "redirected", 302: "redirected", 304: "cached", 404: "missing"}
+BODILESS_SIZES = {"redirected": 0, "cached": 0}
+
 _ASCII_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -124,6 +134,62 @@ def returning_visitors(spark: SparkSession, data_dir: str, since_dt: str = "2013
     return keys_in_all(visits, ["name", "ip"], [F.col("dt") < since_dt, F.col("dt") >= since_dt])
 
 
+def host_period_comparison(spark: SparkSession, data_dir: str, since_dt: str = "2013-06-25") -> DataFrame:
+    """Each host's page views and cities before a day and since, side by side; null where it had none."""
+    log = _log(spark, data_dir)
+    periods = {"before": log.where(F.col("dt") < since_dt), "since": log.where(F.col("dt") >= since_dt)}
+    return join_many({label: traffic.traffic_per_host(rows) for label, rows in periods.items()}, "name")
+
+
+def host_load_trend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The bytes that each host sent at each instant, with their running total, peak and moving average.
+
+    A busy host's series has no bound on its length, so it is worked on in blocks.
+    """
+    by_host = Series(by=["name"], order=["ts"])
+    sized = _log(spark, data_dir).dropna(subset=["ts", "bytes_sent"])
+    load = sized.groupBy(host_name(), "ts").agg(F.sum("bytes_sent").alias("bytes"))
+    so_far = by_host.accumulated(load, {"total_bytes": ("sum", "bytes"), "peak_bytes": ("max", "bytes")})
+    return by_host.framed(so_far, lambda window: {"recent_mean": sma("bytes", window, n)}, before=n - 1)
+
+
+def traffic_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per day and outcome. An unlogged size counts as 0 where no body is sent anyway."""
+    outcome = fill_constant(map_values("http_status", OUTCOMES), "other")
+    size = fill_constant("bytes_sent", BODILESS_SIZES, by=outcome)
+    requests = _log(spark, data_dir).select("dt", outcome.alias("outcome"), size.alias("bytes"))
+    return aggregate_many(requests, ["dt", "outcome"], {"bytes": ["count", "sum", "mean"]}, size="n_requests")
+
+
+def url_frequency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address with its number of requests and its rank, for a view of the whole long tail."""
+    return value_counts(_log(spark, data_dir), "url", count="hits")
+
+
+def url_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures and response sizes by length of the address, which shows up probing and abuse."""
+    requests = _log(spark, data_dir).where(F.isnotnull("url")).withColumn("failed", F.col("http_status") >= 400)
+    wanted = {"failed": ["n_true", "all"], "bytes_sent": ["mean", "max"]}
+    return aggregate_many(requests, F.length("url").alias("url_length"), wanted, size="n_requests")
+
+
+def page_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested page of the form /section/page.extension, taken apart, with its number of requests."""
+    pages = _log(spark, data_dir).groupBy("host", "url").agg(F.count("*").alias("hits"))
+    parts = ["section", "page", "extension"]
+    number = regex_search("url", "[0-9]+")
+    return match_fields(pages, "url", r"^/([^/?]+)/([^?]+)\.([a-z]+)(?:\?|\z)", parts).select(
+        "host",
+        "url",
+        join_strings(["host", "url"], "").alias("address"),
+        *parts,
+        number["text"].alias("first_number"),
+        number["start"].alias("number_at"),
+        F.array_remove(F.split("url", "[^A-Za-z0-9]+"), "").alias("terms"),
+        "hits",
+    )
+
+
 def custom_row_mappers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per query parameter of each request, made by plain Python functions of a value and a row."""
     with_query = _log(spark, data_dir).where(F.col("url").contains("?")).select("dt", "host", "url")
