@@ -48,7 +48,7 @@ def regex_search(column: ColumnOrName, pattern: str, *, anchored: bool = False)
     if anchored:
         pattern = rf"\A(?:{pattern})"
     text = F.regexp_extract(column, pattern, 0)
-    start = F.lit(0) if anchored else F.length(F.split(column, pattern, 2)[0])
+    start = F.length(F.split(column, pattern, 2)[0])
     span = F.struct(start.alias("start"), (start + F.length(text)).alias("end"), text.alias("text"))
     return F.when(as_column(column).rlike(pattern), span)
 

@@ -86,10 +86,12 @@ class LookupTable:
     def attach(self, df: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
         if self.is_small:
             return equi_join(df, F.broadcast(self.rows), self.keys, how, self.null_safe)
+        # Left alone, Spark would judge the table by its compressed files and might broadcast it anyway.
+        rows = self.rows.hint("merge")
         if df.isStreaming:
             # A stream cannot be counted ahead; adaptive execution splits the skewed keys of each batch.
-            return equi_join(df, self.rows, self.keys, how, self.null_safe)
-        return join(df, self.rows, self.keys, how, null_safe=self.null_safe)
+            return equi_join(df, rows, self.keys, how, self.null_safe)
+        return join(df, rows, self.keys, how, null_safe=self.null_safe)
 
 
 def attach_group_stats(df: DataFrame, by: Names, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -107,7 +109,7 @@ def attach_group_stats(df: DataFrame, by: Names, aggregates: Mapping[str, Column
     if stats.is_small:
         return stats.attach(df).drop("_work")
     hot = hot_keys(stats.rows.select(*keys, "_work", F.lit("right").alias("_copied_side")), "_work")
-    return _join_in_pieces(df, stats.rows.drop("_work"), keys, "left", True, hot)
+    return _join_in_pieces(df, stats.rows.drop("_work").hint("merge"), keys, "left", True, hot)
 
 
 def member_of(df: DataFrame, other: DataFrame, on: Names, name: str = "is_member") -> DataFrame:

@@ -47,10 +47,10 @@ def unstack(
     A cell that comes twice fails the job or, with ``on_duplicate='drop'``, costs its row; list such
     cells with :func:`duplicate_cells`.
     """
-    keys, values = as_list(index), as_list(values)
+    keys, values, conditions = as_list(index), as_list(values), _conditions(column, labels)
     measures = {name: (F.max, name) for name in values}
-    cells = _cells(column, labels, measures, "{label}" if len(values) == 1 else "{measure}_{label}")
-    clash = reduce(operator.or_, [F.count_if(F.col(column).eqNullSafe(value)) > 1 for value in labels])
+    cells = _cells(conditions, measures, "{label}" if len(values) == 1 else "{measure}_{label}")
+    clash = reduce(operator.or_, [F.count_if(condition) > 1 for condition in conditions.values()])
     wide = df.groupBy(*keys).agg(*aliased(cells), clash.alias("_clash"))
     if on_duplicate == "drop":
         return wide.where(~F.col("_clash")).drop("_clash")
@@ -60,7 +60,7 @@ def unstack(
 
 def duplicate_cells(df: DataFrame, index: Names, column: str, labels: Mapping[Any, str]) -> DataFrame:
     """The cells that :func:`unstack` refuses, each with its ``n_entries``."""
-    wanted = df.where(reduce(operator.or_, [F.col(column).eqNullSafe(value) for value in labels]))
+    wanted = df.where(reduce(operator.or_, _conditions(column, labels).values()))
     return wanted.groupBy(*as_list(index), column).agg(F.count("*").alias("n_entries")).where("n_entries > 1")
 
 
@@ -81,14 +81,22 @@ def pivot_table(
     both computed from the rows themselves rather than from cells. In that row the index reads 'All' and
     ``is_margin`` is true, which tells it from a real value 'All'.
     """
-    keys = as_list(index)
-    cells = _cells(column, labels, measures, names, margins)
+    keys, conditions = as_list(index), _conditions(column, labels)
+    if margins:
+        # Grouping sets give nothing at all for an empty table, so add a row that counts for no cell.
+        stand_in = df.sparkSession.range(0, 1, numPartitions=1).select(F.lit(False).alias("_counts"))
+        df = df.withColumn("_counts", F.lit(True)).unionByName(stand_in, allowMissingColumns=True)
+        conditions = {label: condition & F.col("_counts") for label, condition in conditions.items()}
+        conditions[MARGIN_LABEL.lower()] = F.col("_counts")
+    cells = _cells(conditions, measures, names)
     if fill is not None:
         cells = {name: F.coalesce(cell, F.lit(fill)) for name, cell in cells.items()}
     if not margins:
         return df.groupBy(*keys).agg(*aliased(cells))
-    wide = df.groupingSets([keys, []], *keys).agg((F.grouping_id() > 0).alias("is_margin"), *aliased(cells))
-    shown = {key: F.when(F.col("is_margin"), MARGIN_LABEL).otherwise(F.col(key).cast("string")) for key in keys}
+    flags = {"is_margin": F.grouping_id() > 0, "_occurs": F.bool_or("_counts")}
+    wide = df.groupingSets([keys, []], *keys).agg(*aliased(flags | cells)).where("is_margin OR _occurs")
+    margin_label = F.when(F.col("is_margin"), MARGIN_LABEL)
+    shown = {key: margin_label.otherwise(F.col(key).cast("string")) for key in keys}
     return wide.select("is_margin", *aliased(shown), *cells)
 
 
@@ -119,16 +127,11 @@ def flatten_records(df: DataFrame, records: ColumnOrName, keep: Names, *, outer:
     return df.select(*as_list(keep), F.inline_outer(records) if outer else F.inline(records))
 
 
-def _cells(
-    column: ColumnOrName,
-    labels: Mapping[Any, str],
-    measures: Mapping[str, Measure],
-    names: str,
-    margin: bool = False,
-) -> dict[str, Column]:
-    conditions = {label: as_column(column).eqNullSafe(value) for value, label in labels.items()}
-    if margin:
-        conditions[MARGIN_LABEL.lower()] = F.lit(True)
+def _conditions(column: ColumnOrName, labels: Mapping[Any, str]) -> dict[str, Column]:
+    return {label: as_column(column).eqNullSafe(value) for value, label in labels.items()}
+
+
+def _cells(conditions: Mapping[str, Column], measures: Mapping[str, Measure], names: str) -> dict[str, Column]:
     return {
         names.format(measure=measure, label=label): function(F.when(condition, as_column(value)))
         for measure, (function, value) in measures.items()

@@ -13,8 +13,11 @@ PIECES = "_pieces"
 SLICE = "_slice"
 
 # Session setting: a key with fewer rows than this is never split, whatever its share.
-MIN_PIECE_ROWS_SETTING = "spark.tallymill.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 10_000
+MIN_HOT_ROWS_SETTING = "spark.tallymill.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 10_000
+
+# Pieces reach their tasks by hash, which evens out only if each task gets several.
+_FINENESS = 4
 
 
 def hot_keys(sizes: DataFrame, size: str) -> DataFrame | None:
@@ -25,10 +28,10 @@ def hot_keys(sizes: DataFrame, size: str) -> DataFrame | None:
     makes it safe to broadcast them. Returns None if no key is hot.
     """
     spark = sizes.sparkSession
-    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    smallest = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     half_share = sizes.agg(F.sum(size)).scalar() / (2 * shuffle_width(spark))
-    pieces = F.ceil(F.col(size) / F.greatest(half_share, F.lit(smallest))).cast("int")
-    hot = sizes.withColumn(PIECES, pieces).where(F.col(PIECES) > 1).drop(size).toArrow()
+    pieces = F.ceil(F.col(size) / F.greatest(half_share, F.lit(smallest)) * _FINENESS).cast("int")
+    hot = sizes.withColumn(PIECES, pieces).where(F.col(PIECES) > _FINENESS).drop(size).toArrow()
     return spark.createDataFrame(hot) if hot.num_rows else None
 
 

@@ -82,3 +82,8 @@ def _assert_same_values(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
     elif not actual.equals(expected):
         differing = [pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0] != pair[1]]
         raise AssertionError(f"{name} differs in {len(differing)} rows (actual, expected): {differing[:3]}")
+
+
+def ad_line(kind: str = "win", ad: str = "a", time: str = "2017-03-14 05:01:00", idea: str = "7") -> str:
+    """A made-up line of the advertising log."""
+    return "\t".join([time, "10.0.0.1", kind, ad, idea, 'App/1 "beta'])
