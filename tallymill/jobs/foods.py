@@ -1,26 +1,29 @@
 """Food records: nested JSON documents, each with a list of nutrient entries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json import json_number
+from tallymill.columns import bind, with_column_once
+from tallymill.functions.json import json_number, parse_json
 from tallymill.operators.joins import cogroup_metrics
-from tallymill.operators.parsing import decode_json
 from tallymill.operators.reshape import flatten_records
 from tallymill.operators.sets import dedupe_by_key
-from tallymill.operators.skew import spread_narrow_scan
 
-# Only a bad id rejects a document, so its list is taken as it comes and narrowed entry by entry.
-FOOD_TYPE = "struct<id bigint, description string, manufacturer string, group string, nutrients variant>"
-ENTRIES_TYPE = "array<struct<value variant, units string, description string, group string>>"
+_FOOD_TYPE = "struct<id bigint, description string, manufacturer string, group string, nutrients {}>"
+_ENTRIES_TYPE = "array<struct<value {}, units string, description string, group string>>"
 
 FOOD_COLUMNS = ("doc_no", "id", "food", "fgroup", "manufacturer")
 
 
 def decode_docs(docs: DataFrame) -> DataFrame:
-    """One row per document; ``id`` is null unless it is a JSON object with an integer id."""
-    decoded = decode_json(spread_narrow_scan(docs, "doc_no"), "doc", FOOD_TYPE, "record")
-    return decoded.select(
+    """One row per document; ``id`` is null unless it is a JSON object with an integer id.
+
+    Nearly all documents fit the nested schema as it stands. Only the others take the slower way, which
+    salvages what it can of a flawed list.
+    """
+    typed = parse_json("doc", _FOOD_TYPE.format(_ENTRIES_TYPE.format("double")))
+    salvaged = bind(parse_json("doc", _FOOD_TYPE.format("variant")), _with_salvaged_entries)
+    return with_column_once(docs, "record", F.coalesce(typed, salvaged)).select(
         "doc_no",
         "record.id",
         F.col("record.description").alias("food"),
@@ -30,23 +33,24 @@ def decode_docs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_salvaged_entries(record: Column) -> Column:
+    """A list that is no list, and a value that is no number, become null."""
+    entries = F.try_variant_get(record["nutrients"], "$", _ENTRIES_TYPE.format("variant"))
+    narrowed = F.transform(entries, lambda entry: entry.withField("value", json_number(entry["value"])))
+    return record.withField("nutrients", narrowed)
+
+
 def nutrient_entries(decoded: DataFrame) -> DataFrame:
     """The distinct entries of each food's latest document, with the number of ``copies`` of each.
 
-    A food without entries gives one row in which they are null, and a value that is no number is null.
-    Documents are deduplicated before they are flattened, and both steps share one shuffle by food.
+    A food without entries gives one row in which they are null. Documents are deduplicated before they
+    are flattened, and both steps share one shuffle by food.
     """
     foods = dedupe_by_key(decoded.where(F.isnotnull("id")), "id", "doc_no")
-    listed = F.try_variant_get("nutrients", "$", ENTRIES_TYPE)
     return (
-        flatten_records(foods, listed, FOOD_COLUMNS, outer=True)
-        .groupBy(
-            *FOOD_COLUMNS,
-            F.col("description").alias("nutrient"),
-            F.col("group").alias("nutgroup"),
-            "units",
-            json_number("value").alias("value"),
-        )
+        flatten_records(foods, "nutrients", FOOD_COLUMNS, outer=True)
+        .withColumnsRenamed({"description": "nutrient", "group": "nutgroup"})
+        .groupBy(*FOOD_COLUMNS, "nutrient", "nutgroup", "units", "value")
         .agg(F.count("*").alias("copies"))
     )
 

@@ -43,9 +43,9 @@ def clean_bars(delivered: DataFrame) -> DataFrame:
     return bars.select("symbol", "trade_date", F.weekday("trade_date").alias("weekday"), *PRICES, "volume")
 
 
-def read_bar_files(spark: SparkSession, paths: Paths, null: str = "") -> DataFrame:
+def read_bar_files(spark: SparkSession, paths: Paths, *, null: str = "", multiline: bool = False) -> DataFrame:
     """Clean bars from headerless CSV deliveries; a bad date or number rejects only its row."""
-    return clean_bars(read_csv(spark, paths, DELIVERY_SCHEMA, header=False, null=null))
+    return clean_bars(read_csv(spark, paths, DELIVERY_SCHEMA, header=False, null=null, multiline=multiline))
 
 
 def summarise(bars: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallymill.columns import ColumnOrName
 from tallymill.operators.callbacks import flat_map_rows
 from tallymill.operators.sampling import holdout_split
-from tallymill.operators.skew import spread_narrow_scan
 from tallymill.tensors import from_matrix
 
 # The IDX layout: a header, then one unsigned byte per pixel or per label.
@@ -45,7 +44,7 @@ def read_shard_files(spark: SparkSession, folder: str) -> DataFrame:
 def decode_shards(shards: DataFrame) -> DataFrame:
     """Unzip and check each shard. A sound one gives a row per image, a damaged one a row with a ``problem``."""
     files = shards.select("shard_id", "split_name", "image_file", "label_file")
-    return flat_map_rows(spread_narrow_scan(files, "shard_id"), _decode_shard, _DECODED_SCHEMA)
+    return flat_map_rows(files, _decode_shard, _DECODED_SCHEMA)
 
 
 def _decode_shard(shard: dict) -> Iterator[dict]:

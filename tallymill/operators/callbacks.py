@@ -9,19 +9,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from tallymill.columns import ColumnOrName, Names, as_list
 from tallymill.operators.skew import PIECES, hot_keys, piece_of_row, tag_hot_rows
+from tallymill.session import shuffle_width
 
 Condense = Callable[[pd.DataFrame], pd.DataFrame]
+Summaries = Mapping[str, tuple[Callable[[pd.DataFrame], Any], str]]
 
 _OUTPUT_BATCH_ROWS = 10_000
 
 
 def map_value(column: ColumnOrName, function: Callable[[Any], Any], result_type: str) -> Column:
-    """Call ``function`` on each filled value; null stays null."""
-    return F.udf(lambda value: None if value is None else function(value), result_type, useArrow=True)(column)
+    """Map each filled value of a plain column through ``function``; null stays null.
+
+    Equal values in a batch share one call, so the function must depend on nothing but its argument.
+    """
+    arrow_type = to_arrow_type(T.DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def mapped(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        return pa.array(map(function, encoded.dictionary.to_pylist()), arrow_type).take(encoded.indices)
+
+    return mapped(column)
 
 
 def flat_map_rows(
@@ -45,7 +57,7 @@ def flat_map_rows(
         state = setup() if setup else None
         try:
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in _as_dicts(batch):
                     yield from function(row, state) if setup else function(row)
         finally:
             last_rows = list(cleanup(state) or ()) if cleanup else []
@@ -60,31 +72,37 @@ def flat_map_rows(
 
 
 def apply_groups(
-    df: DataFrame, by: Names, function: Callable[..., pd.DataFrame], schema: str, *args: Any, **kwargs: Any
+    df: DataFrame,
+    by: Names,
+    function: Callable[..., pd.DataFrame],
+    schema: str,
+    *args: Any,
+    summaries: Summaries | None = None,
+    **kwargs: Any,
 ) -> DataFrame:
     """Call ``function(group, *args, **kwargs)`` on each group as a pandas frame and stack the results.
 
+    ``summaries`` names further columns, each a pair of a function from the group to one value and that
+    value's type, to be repeated on the group's result rows. All functions share one shuffle.
+
     A group must fit in a worker's memory; pass tables with hot keys through :func:`condense_hot_groups`.
     """
-    return df.groupBy(*as_list(by)).applyInPandas(lambda group: function(group, *args, **kwargs), schema)
+    summaries = summaries or {}
 
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        values = {name: summarise(group) for name, (summarise, _) in summaries.items()}
+        return function(group, *args, **kwargs).assign(**values)
 
-def aggregate_groups(
-    df: DataFrame, by: Names, aggregates: Mapping[str, tuple[Callable[[pd.DataFrame], Any], str]]
-) -> DataFrame:
-    """One row per group with a value from each named pair of a function and its result type.
+    columns = [schema, *(f"{name} {data_type}" for name, (_, data_type) in summaries.items())]
+    # The cost is per group rather than per byte, so state the width instead of letting small shuffles merge.
+    dealt = df.repartition(shuffle_width(df.sparkSession), *as_list(by))
+    return dealt.groupBy(*as_list(by)).applyInPandas(run, ", ".join(columns))
 
-    A group must fit in a worker's memory; pass tables with hot keys through :func:`condense_hot_groups`.
-    """
-    keys = as_list(by)
-    results = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, (_, kind) in aggregates.items()))
-    schema = T.StructType([*(df.schema[key] for key in keys), *results])
-
-    def summarise(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        values = [function(group) for function, _ in aggregates.values()]
-        return pd.DataFrame([(*key, *values)], columns=schema.names)
 
-    return df.groupBy(*keys).applyInPandas(summarise, schema)
+def aggregate_groups(df: DataFrame, by: Names, summaries: Summaries) -> DataFrame:
+    """One row per group with its keys and ``summaries``, as in :func:`apply_groups`."""
+    keys = as_list(by)
+    return apply_groups(df, keys, lambda group: group[keys][:1], df.select(*keys).schema.toDDL(), summaries=summaries)
 
 
 def condense_hot_groups(df: DataFrame, by: Names, condense: Condense) -> DataFrame:
@@ -102,3 +120,13 @@ def condense_hot_groups(df: DataFrame, by: Names, condense: Condense) -> DataFra
     pieces = tagged.where(F.isnotnull(PIECES)).withColumn("_piece", piece_of_row(df)).groupBy(*keys, "_piece")
     condensed = pieces.applyInPandas(lambda piece: condense(piece[names]), df.schema.toNullable())
     return tagged.where(F.isnull(PIECES)).select(*names).unionByName(condensed)
+
+
+def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+    """The rows of a batch. Text goes by way of NumPy, which is many times faster than ``to_pylist``."""
+    columns = [
+        column.to_numpy(zero_copy_only=False) if pa.types.is_string(column.type) else column.to_pylist()
+        for column in batch.columns
+    ]
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*columns))

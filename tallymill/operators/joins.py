@@ -41,7 +41,7 @@ def join(
 
     One pre-aggregated pass over the keys finds those whose matches would swamp a task. For each, the
     larger side is cut into pieces and the smaller side is copied to every piece. Adaptive execution
-    alone does not cover this: it judges by input bytes, and it cannot split a full join.
+    alone does not cover this: it goes by input bytes, and it cannot split a full join.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"how must be inner, left, right or full, not {how!r}")
@@ -86,7 +86,7 @@ class LookupTable:
     def attach(self, df: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
         if self.is_small:
             return equi_join(df, F.broadcast(self.rows), self.keys, how, self.null_safe)
-        # Left alone, Spark would judge the table by its compressed files and might broadcast it anyway.
+        # Left alone, Spark would size the table by its compressed files and might broadcast it anyway.
         rows = self.rows.hint("merge")
         if df.isStreaming:
             # A stream cannot be counted ahead; adaptive execution splits the skewed keys of each batch.

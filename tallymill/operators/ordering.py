@@ -8,13 +8,14 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.columns import ColumnOrName, Names, Ordering, as_column, as_list
 from tallymill.operators.joins import equi_join
 from tallymill.operators.skew import SLICE, slice_by_range
 from tallymill.scratch import materialize
+from tallymill.session import shuffle_width
 
 Accumulation = tuple[Literal["sum", "product", "min", "max"], ColumnOrName]
 
@@ -26,6 +27,9 @@ ACCUMULATORS: dict[str, tuple[Callable, Callable]] = {
     "max": (F.max, F.greatest),
 }
 
+# The most rows that one task merges to find the top of a whole table.
+MAX_MERGED_ROWS = 2_000_000
+
 # monotonically_increasing_id holds the row's number within its partition in the lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
@@ -109,11 +113,16 @@ class SortedRows:
 def top_n(df: DataFrame, order: Ordering, n: int, by: Names = (), rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of the table or of each group, ranked from 1.
 
-    Spark keeps only ``n`` rows per group in each task before the shuffle, which defuses hot groups. It
-    does so up to a configured ``n``; beyond that, all rows are numbered in slices instead.
+    For a small ``n``, each task keeps only that many rows per group before the shuffle, which defuses hot
+    groups. For a large one even those would swamp the task that merges them, so all rows are numbered in
+    slices instead.
     """
-    keys, order = as_list(by), as_list(order)
-    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    spark, keys, order = df.sparkSession, as_list(by), as_list(order)
+    if keys:
+        is_small = n <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    else:
+        is_small = n * shuffle_width(spark) <= MAX_MERGED_ROWS
+    if not is_small:
         first = number_rows(df, order, keys, rank).where(F.col(rank) < n)
         return first.withColumn(rank, (F.col(rank) + 1).cast("int"))
     if not keys:

@@ -42,5 +42,5 @@ def holdout_split(df: DataFrame, order: Names, n: int, among: Column | None = No
     Only the key of the last such row is looked for, so the table itself is neither sorted nor shuffled.
     """
     keys, eligible = as_list(order), F.lit(True) if among is None else among
-    last_key = df.where(eligible).select(*keys).orderBy(*keys).limit(n).agg(F.max(F.struct(*keys))).scalar()
+    last_key = top_n(df.where(eligible).select(*keys), keys, n).agg(F.max(F.struct(*keys))).scalar()
     return df.withColumn("held_out", F.coalesce(eligible & (F.struct(*keys) <= last_key), F.lit(False)))

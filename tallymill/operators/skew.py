@@ -61,9 +61,11 @@ def slice_by_range(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the sorted table into slices of about equal size and add each row's rising ``SLICE`` number.
 
     A large group then spans several slices, which can be worked on side by side and stitched together.
-    The cuts are sampled anew each time the plan runs, so materialize the result before using it twice.
+    Windows and aggregations that include ``SLICE`` in their keys get exactly one slice per task. The
+    cuts are sampled anew each time the plan runs, so materialize the result before using it twice.
     """
-    return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    numbered = df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return numbered.repartitionById(shuffle_width(df.sparkSession), SLICE)
 
 
 def spread_narrow_scan(df: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -10,6 +10,7 @@ from tallymill.functions.text import slice_text
 from tallymill.jobs import foods
 from tallymill.operators.quantiles import quantiles
 from tallymill.operators.reshape import duplicate_cells, unstack
+from tallymill.operators.skew import spread_narrow_scan
 from tallymill.scratch import materialize, scratch_path
 from tallymill.sources.tables import load_table, save_table
 
@@ -19,7 +20,7 @@ KEY_NUTRIENTS = {"Protein": "protein", "Fat": "fat", "Water": "water", "Zinc": "
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return foods.decode_docs(load_table(spark, data_dir, "food_docs"))
+    return foods.decode_docs(spread_narrow_scan(load_table(spark, data_dir, "food_docs"), "doc_no"))
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

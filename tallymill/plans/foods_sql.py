@@ -42,11 +42,6 @@ FROM ({ENTRIES}) WHERE nutrient IS NOT NULL AND nutgroup IS NOT NULL AND "value"
 QUALIFY row_number() OVER (PARTITION BY nutgroup, nutrient ORDER BY "value" DESC, doc_no) = 1
 """
 
-NUTRIENT_CONFLICTS = f"""
-SELECT id, nutrient, count(*) AS n_entries
-FROM ({ENTRIES}) WHERE nutrient IN ('Protein', 'Fat', 'Water', 'Zinc') GROUP BY 1, 2 HAVING count(*) > 1
-"""
-
 NUTRIENT_WIDE_TABLE = f"""
 SELECT id, max("value") FILTER (nutrient = 'Protein') AS protein, max("value") FILTER (nutrient = 'Fat') AS fat,
        max("value") FILTER (nutrient = 'Water') AS water, max("value") FILTER (nutrient = 'Zinc') AS zinc

@@ -86,7 +86,10 @@ def amount_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     scoped = amounts.withColumn("is_overall", F.explode(F.lit([False, True]))).withColumn(
         "cand_nm", F.when(F.col("is_overall"), MARGIN_LABEL).otherwise(F.col("cand_nm"))
     )
-    described = describe(scoped.where(F.isnotnull("cand_nm")), ["is_overall", "cand_nm"], AMOUNT)
+    # One row without an amount keeps the overall row in the result even if there are no amounts at all.
+    overall = spark.range(0, 1, numPartitions=1).select(F.lit(True), F.lit(MARGIN_LABEL), F.lit(None))
+    keys = ["is_overall", "cand_nm"]
+    described = describe(scoped.select(*keys, AMOUNT).dropna().union(overall), keys, AMOUNT)
     return described.withColumnsRenamed({"min": "min_amount", "max": "max_amount"})
 
 

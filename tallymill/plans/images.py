@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.models import images
 from tallymill.models.image_classifier import train_classifier
 from tallymill.models.scoring import ImageModel, classification_metrics, fit_templates, score_images
+from tallymill.operators.skew import spread_narrow_scan
 from tallymill.scratch import materialize, scratch_path
 from tallymill.sources.tables import load_table, save_table
 
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def _shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "image_shards")
+    return spread_narrow_scan(load_table(spark, data_dir, "image_shards"), "shard_id")
 
 
 def image_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

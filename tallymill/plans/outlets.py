@@ -15,7 +15,7 @@ from tallymill.functions.recode import replace_values
 from tallymill.jobs import outlets
 from tallymill.jobs.outlets import DAY_KEYS, MEASURES
 from tallymill.operators.binning import bucket_stats, equal_width_edges
-from tallymill.operators.callbacks import aggregate_groups, apply_groups, condense_hot_groups
+from tallymill.operators.callbacks import apply_groups, condense_hot_groups
 from tallymill.operators.cleaning import fill_mean, fit_scalers
 from tallymill.operators.joins import combine_first, reindex
 from tallymill.operators.sets import dedupe_by_key, latest_present
@@ -109,7 +109,8 @@ def reading_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter readings without their markers, and with gaps filled by the district's and the overall mean."""
     reading = replace_values(finite("energy_in"), outlets.METER_MARKERS)
     readings = _reports(spark, data_dir).select("report_id", "district", reading.alias("reading"))
-    filled = fill_mean(fill_mean(readings, "reading", name="filled_overall"), "reading", "district", "filled_by_district")
+    filled = fill_mean(readings, "reading", name="filled_overall")
+    filled = fill_mean(filled, "reading", by="district", name="filled_by_district")
     is_missing = F.isnull("reading").alias("is_missing")
     return filled.select("report_id", "reading", is_missing, "filled_by_district", "filled_overall")
 
@@ -148,13 +149,13 @@ def equal_width_bucket_stats(spark: SparkSession, data_dir: str, bins: int = 4)
 
 def custom_group_callbacks(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Each outlet's best days, sales range and energy-weighted mean sales, from plain pandas functions."""
-    sales = _reports(spark, data_dir).where(is_finite("sold"))
     weight = numbers.positive("energy_in")
-    rows = sales.select("outlet_id", "report_id", "sold", weight.alias("weight"), (weight * F.col("sold")).alias("load"))
-    groups = condense_hot_groups(rows, "outlet_id", lambda piece: _telling_days(piece, n))
-    best = apply_groups(groups, "outlet_id", _best_days, "outlet_id long, rank int, report_id long, sold double", n=n)
+    sales = _reports(spark, data_dir).where(is_finite("sold"))
+    days = sales.select("outlet_id", "report_id", "sold", weight.alias("weight"), (weight * sales.sold).alias("load"))
+    groups = condense_hot_groups(days, "outlet_id", lambda piece: _telling_days(piece, n))
+    schema = "outlet_id long, rank int, report_id long, sold double"
     figures = {"sold_range": (_sales_range, "double"), "weighted_sold": (_weighted_sales, "double")}
-    return best.join(aggregate_groups(groups, "outlet_id", figures), "outlet_id")
+    return apply_groups(groups, "outlet_id", _best_days, schema, n=n, summaries=figures)
 
 
 def _by_falling_sales(days: pd.DataFrame) -> pd.DataFrame:

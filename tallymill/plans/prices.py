@@ -30,8 +30,9 @@ def weekly_price_summary(spark: SparkSession, data_dir: str, output_dir: str | N
     """Weekly open, high, low and close per symbol, written as CSV without a header and read back."""
     weeks = prices.weekly_bars(_bars(spark, data_dir))
     path = f"{output_dir or scratch_path(spark, 'output')}/weekly_prices.csv"
-    write_csv(weeks, path, header=False, null=r"\N")
-    return read_csv(spark, [path], weeks.schema, header=False, null=r"\N")
+    write_csv(weeks, path, header=False)
+    # No cell is null, so no printable symbol, not even an empty one, may be taken for a null marker.
+    return read_csv(spark, [path], weeks.schema, header=False, null="\0", multiline=True)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def host_traffic_backfill(
     newest = spark.table(table).select("dt").distinct().orderBy(F.desc("dt")).take(open_days)
     if newest:
         traffic.backfill_host_traffic(spark, source, table, first_dt=newest[-1].dt)
-    return spark.table(table).select("dt", "name", "pv", "citycount")
+    # A partition whose value is the empty text reads back as null.
+    return spark.table(table).fillna("", ["dt"]).select("dt", "name", "pv", "citycount")
 
 
 def approx_host_reach(spark: SparkSession, data_dir: str) -> DataFrame:

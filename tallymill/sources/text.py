@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.columns import ColumnOrName, Names, as_list
+from tallymill.columns import ColumnOrName, Names, as_list, require_columns
 from tallymill.functions.text import is_blank
 from tallymill.operators.parsing import name_fields
 from tallymill.scratch import materialize
+from tallymill.session import session_setting
 
 Paths = str | Sequence[str]
 
@@ -36,8 +37,12 @@ def scan_text(
 
     ``folder_keys`` names folder levels like ``hh=05``, whose values are kept as text.
     """
-    schema = ", ".join(f"{name} string" for name in ("line_text", *folder_keys))
-    lines = spark.read.schema(schema).text(path_list(paths), lineSep=line_end)
+    with session_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        files = spark.read.text(path_list(paths), lineSep=line_end)
+    if not set(folder_keys) <= set(files.columns) and files.isEmpty():
+        files = files.withColumns(dict.fromkeys(folder_keys, F.lit("")))
+    require_columns(files, folder_keys, f"the folder tree at {paths}")
+    lines = files.select(F.col("value").alias("line_text"), *folder_keys)
     return lines if keep_blank else lines.where(~is_blank("line_text"))
 
 

@@ -10,7 +10,6 @@ from tallymill.jobs.ad_events import EVENT_FIELDS, SLOT_KEYS
 from tallymill.jobs.ad_warehouse import BEHAVIOR_SCHEMA
 from tallymill.operators.cleaning import conform
 from tallymill.scratch import materialize
-from tallymill.sources.axes import from_records
 from tallymill.sources.catalog import compacted
 from tallymill.sources.snapshots import Progress, SnapshotTable
 from tallymill.streaming import runner
@@ -44,7 +43,7 @@ def start_last_events(
     No event is too late, so no watermark could ever retire state. The table itself is the state
     instead, and a batch rewrites only the hours for which it has events.
     """
-    table.create(from_records(lines.sparkSession, [], _LAST_EVENT_SCHEMA), part_by=_HOUR_OF_SLOT)
+    table.create_empty(_LAST_EVENT_SCHEMA, part_by=_HOUR_OF_SLOT)
 
     def latest(events: DataFrame) -> DataFrame:
         return ad_events.last_events(events, ["slot"])

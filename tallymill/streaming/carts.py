@@ -7,7 +7,6 @@ from tallymill.jobs import carts
 from tallymill.operators.joins import LookupTable
 from tallymill.scratch import materialize
 from tallymill.session import shuffle_width
-from tallymill.sources.axes import from_records
 from tallymill.sources.snapshots import Progress, SnapshotTable
 from tallymill.streaming import runner
 
@@ -34,7 +33,7 @@ def start_cart_state(
     start = SnapshotTable(spark, f"{checkpoint}/opening_lines")
     start.create(carts.opening_lines(saved), f"pmod(xxhash64(user_id, item_id), {shuffle_width(spark)})")
     history = SnapshotTable(spark, f"{checkpoint}/requests")
-    history.create(from_records(spark, [], _CHANGE_SCHEMA), start.part_by)
+    history.create_empty(_CHANGE_SCHEMA, start.part_by)
     if table.create(start.read(), start.part_by).part_by != start.part_by:
         raise ValueError(f"{table.path} was not started by the stream at {checkpoint}")
 

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.dates import utc_wall_time
 from tallymill.jobs.traffic import TRAFFIC_SCHEMA, city_views, traffic_from_city_views
 from tallymill.scratch import materialize
-from tallymill.sources.axes import from_records
 from tallymill.sources.snapshots import Progress, SnapshotTable
 from tallymill.streaming import runner
 
@@ -24,10 +23,9 @@ def start_host_traffic(
     Views per city are kept beside the checkpoint, so that a city seen in two batches counts once. A
     batch rewrites only the days for which it has requests.
     """
-    spark = requests.sparkSession
-    table.create(from_records(spark, [], f"day date, {TRAFFIC_SCHEMA}"), part_by=_DAY_NUMBER)
-    views = SnapshotTable(spark, f"{checkpoint}/city_views")
-    views.create(from_records(spark, [], "day date, name string, city int, pv bigint"), part_by=_DAY_NUMBER)
+    table.create_empty(f"day date, {TRAFFIC_SCHEMA}", part_by=_DAY_NUMBER)
+    views = SnapshotTable(requests.sparkSession, f"{checkpoint}/city_views")
+    views.create_empty("day date, name string, city int, pv bigint", part_by=_DAY_NUMBER)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "name", "city").agg(F.sum("pv").alias("pv"))

@@ -57,7 +57,8 @@ def test_files_in_a_folder_pair_up_into_shards(spark, tmp_path):
     for name, content in {"train-07-images": pixels, "train-07-labels": labels, "test-8-images": pixels}.items():
         (tmp_path / f"{name}.gz").write_bytes(content)
     decoded = images.decode_shards(images.read_shard_files(spark, str(tmp_path)))
-    assert rows(images.labelled_images(decoded), "shard_id", "split_name", "label") == [(7, "train", 3), (7, "train", 4)]
+    paired = rows(images.labelled_images(decoded), "shard_id", "split_name", "label")
+    assert paired == [(7, "train", 3), (7, "train", 4)]
     assert rows(images.damaged_shards(decoded)) == [(8, "a file is missing")]
 
 

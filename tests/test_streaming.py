@@ -4,7 +4,6 @@ from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tallymill.jobs import shop
 from tallymill.sources.snapshots import SnapshotTable
