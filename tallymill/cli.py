@@ -7,57 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tallymill.jobs import carts, traffic
-from tallymill.jobs.ad_events import SLOT_KEYS
-from tallymill.jobs.ad_warehouse import AdWarehouse, slot
+from tallymill.commands import JOBS
 from tallymill.plans.registry import REPORTS
 from tallymill.session import build_session
-from tallymill.sources.snapshots import SnapshotTable
-from tallymill.sources.text import read_mapping, scan_text
 
 log = logging.getLogger(__name__)
 
 
-def host_traffic(spark: SparkSession, dt: str, input_table: str = "access_log", database: str = "default") -> None:
-    """Write one day's page views and distinct cities per host to both traffic tables."""
-    traffic.write_host_traffic(spark, input_table, dt, [f"{database}.{name}" for name in traffic.TRAFFIC_TABLES])
-
-
-def ingest_slot(
-    spark: SparkSession, paths: str, mapping: str, database: str, date: str, hour: str, minute: str
-) -> None:
-    """Parse one slot's advertising logs, from comma-separated paths, into the event tables."""
-    AdWarehouse(spark, database).ingest_files(paths, mapping, date, hour, minute)
-
-
-def behavior_slot(spark: SparkSession, database: str, date: str, hour: str, minute: str) -> None:
-    """Merge one slot of the event tables into the wide behaviour table."""
-    AdWarehouse(spark, database).build_behavior([slot(date, hour, minute)])
-
-
-def process_slots(spark: SparkSession, root: str, mapping: str, database: str) -> None:
-    """Ingest and merge every unfinished slot under a root of ds=/hh=/mi= folders."""
-    lines = scan_text(spark, [root], keep_blank=True, folder_keys=SLOT_KEYS)
-    AdWarehouse(spark, database).process_pending(lines, read_mapping(spark, mapping))
-
-
-def merge_carts(spark: SparkSession, snapshots: str, requests: str, payloads: str) -> None:
-    """Apply the requests that the cart snapshots have not seen yet."""
-    carts.merge_requests(SnapshotTable(spark, snapshots), spark.read.parquet(requests), spark.read.parquet(payloads))
-
-
-# Each job's parameters after the session become its options.
-JOBS: dict[str, Callable[..., None]] = {
-    "host-counts": traffic.write_host_counts,
-    "host-traffic": host_traffic,
-    "backfill-traffic": traffic.backfill_host_traffic,
-    "ingest-slot": ingest_slot,
-    "behavior-slot": behavior_slot,
-    "process-slots": process_slots,
-    "merge-carts": merge_carts,
-}
-
-
 def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None, settings: Sequence[str]) -> None:
     """Run a report and write it as Parquet, or show its first rows."""
     parameters, arguments = inspect.signature(REPORTS[name]).parameters, {}
@@ -93,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the reports.")
     report = commands.add_parser("report", help=_summary(run_report))
     report.add_argument("name", choices=REPORTS, metavar="name")

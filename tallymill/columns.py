@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 Names = str | Sequence[str]
 Ordering = ColumnOrName | Sequence[ColumnOrName]
+Schema = T.StructType | str
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -19,6 +21,10 @@ def as_list(columns: Ordering) -> list:
     return [columns] if isinstance(columns, (str, Column)) else list(columns)
 
 
+def as_struct(schema: Schema) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

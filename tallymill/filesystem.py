@@ -46,10 +46,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a fresh name under ``parent``; it is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    store, location = _resolve(spark, path)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder that this object makes, under a fresh name, and that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._store, self._location = _resolve(spark, self.path)
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder ahead of time."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)

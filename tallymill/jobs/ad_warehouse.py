@@ -11,6 +11,7 @@ from tallymill.jobs.ad_events import EVENT_FIELDS, EVENT_TYPES, SLOT_KEYS
 from tallymill.operators.cleaning import conform
 from tallymill.operators.joins import cogroup_metrics
 from tallymill.operators.sets import union_all
+from tallymill.scratch import materialize
 from tallymill.sources import catalog
 from tallymill.sources.axes import from_records
 from tallymill.sources.catalog import Partition
@@ -78,15 +79,16 @@ class AdWarehouse:
         """Parse the lines of the given slots, add targets, route events by type, and audit every line."""
         wanted = lines.where(catalog.in_partitions(slots)).select(*SLOT_KEYS, "line_text")
         classified = ad_events.with_targets(ad_events.classify_lines(wanted), mapping)
-        staged = catalog.write_routed(classified, "route", self.event_tables, slots)
-        self.write_audit(ad_events.route_counts(staged), slots)
+        audit = {self.audit_table: ad_events.route_counts}
+        catalog.write_routed(classified, "route", self.event_tables, slots, summaries=audit)
 
-    def write_audit(self, route_counts: DataFrame, slots: Sequence[Partition]) -> None:
-        """Record how many lines of the given slots went to each table, and how many to none."""
-        catalog.replace_partitions({self.audit_table: route_counts}, slots)
+    def audit(self, lines: DataFrame) -> None:
+        """Record for every slot of ``lines`` how many would go to each table, without ingesting them."""
+        counts = materialize(ad_events.route_counts(ad_events.classify_lines(lines)))
+        catalog.replace_partitions({self.audit_table: counts}, slots_of(counts))
 
-    def build_behavior(self, slots: Sequence[Partition]) -> None:
-        """Merge the given slots of the event tables into the wide table: the last event per slot and id."""
+    def build_behavior(self, slots: Sequence[Partition], *, dedupe: bool = True) -> None:
+        """Merge the given slots of the event tables into the wide table: each id's last event, or all events."""
 
         def widen(events: DataFrame) -> DataFrame:
             schema = f"{SLOT_SCHEMA}, {BEHAVIOR_SCHEMA}"
@@ -94,7 +96,7 @@ class AdWarehouse:
 
         wanted = catalog.in_partitions(slots)
         events = catalog.union_tables(self.spark, [(t, wanted, widen) for t in self.event_tables.values()])
-        wide = ad_events.last_events(events, SLOT_KEYS).withColumn("type", F.lit(CHANNEL))
+        wide = (ad_events.last_events(events, SLOT_KEYS) if dedupe else events).withColumn("type", F.lit(CHANNEL))
         catalog.replace_partitions({self.behavior_table: wide}, [{**one, "type": CHANNEL} for one in slots])
 
     def process_pending(

@@ -4,7 +4,7 @@ Null keys match nothing, as in SQL, unless ``null_safe`` is set. Key columns app
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any, Literal
 
@@ -53,8 +53,10 @@ def join(
     left = left.toDF(*[n + suffixes[0] if n in clashes and n not in keys else n for n in left.columns])
     right_names = {name: name + suffixes[1] for name in clashes} | dict(zip(right_keys, keys))
     right = right.toDF(*[right_names.get(name, name) for name in right.columns])
-    hot = hot_keys(_work_per_key(left, right, keys, null_safe), "_work")
-    return _join_in_pieces(left, right, keys, how, null_safe, hot)
+    hot = _hot_join_keys(left, right, keys, null_safe)
+    if hot is None:
+        return equi_join(left, right, keys, how, null_safe)
+    return _shuffled_join(left, right, keys, how, null_safe, hot)
 
 
 def lookup(
@@ -86,12 +88,9 @@ class LookupTable:
     def attach(self, df: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
         if self.is_small:
             return equi_join(df, F.broadcast(self.rows), self.keys, how, self.null_safe)
-        # Left alone, Spark would size the table by its compressed files and might broadcast it anyway.
-        rows = self.rows.hint("merge")
-        if df.isStreaming:
-            # A stream cannot be counted ahead; adaptive execution splits the skewed keys of each batch.
-            return equi_join(df, rows, self.keys, how, self.null_safe)
-        return join(df, rows, self.keys, how, null_safe=self.null_safe)
+        # A stream cannot be counted ahead; adaptive execution splits the skewed keys of each batch.
+        hot = None if df.isStreaming else _hot_join_keys(df, self.rows, self.keys, self.null_safe)
+        return _shuffled_join(df, self.rows, self.keys, how, self.null_safe, hot)
 
 
 def attach_group_stats(df: DataFrame, by: Names, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -109,7 +108,7 @@ def attach_group_stats(df: DataFrame, by: Names, aggregates: Mapping[str, Column
     if stats.is_small:
         return stats.attach(df).drop("_work")
     hot = hot_keys(stats.rows.select(*keys, "_work", F.lit("right").alias("_copied_side")), "_work")
-    return _join_in_pieces(df, stats.rows.drop("_work").hint("merge"), keys, "left", True, hot)
+    return _shuffled_join(df, stats.rows.drop("_work"), keys, "left", null_safe=True, hot=hot)
 
 
 def member_of(df: DataFrame, other: DataFrame, on: Names, name: str = "is_member") -> DataFrame:
@@ -179,7 +178,7 @@ def equi_join(
     return joined.drop(*private.values())
 
 
-def _combine_cells(left: DataFrame, right: DataFrame, keys: list[str], combine) -> DataFrame:
+def _combine_cells(left: DataFrame, right: DataFrame, keys: list[str], combine: Callable) -> DataFrame:
     def cell(side: DataFrame, alias: str, name: str) -> Column:
         return F.col(f"{alias}.{quoted(name)}") if name in side.columns else F.lit(None)
 
@@ -199,24 +198,26 @@ def _measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(size)).first()[0] or 0
 
 
-def _work_per_key(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    """Per key, the rows that joining it reads or writes, and the side to copy if it has to be split."""
+def _hot_join_keys(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame | None:
+    """The keys that are hot by the rows that joining them reads or writes, each with the side to copy."""
     counts = cogroup_metrics([(left, {"_left": F.lit(1.0)}), (right, {"_right": F.lit(1.0)})], keys)
     left_rows, right_rows = F.col("_left"), F.col("_right")
     can_match = F.lit(True) if null_safe else reduce(operator.and_, map(F.isnotnull, keys))
     smaller_side = F.when(left_rows < right_rows, "left").otherwise("right")
-    return counts.select(
+    work = counts.select(
         *keys,
         F.greatest(F.when(can_match, left_rows * right_rows), left_rows + right_rows).alias("_work"),
         F.when(can_match, smaller_side).alias("_copied_side"),
     )
+    return hot_keys(work, "_work")
 
 
-def _join_in_pieces(
+def _shuffled_join(
     left: DataFrame, right: DataFrame, keys: list[str], how: JoinKind, null_safe: bool, hot: DataFrame | None
 ) -> DataFrame:
+    """Join by key and, for hot keys, by piece. Neither side is broadcast, however well its files compress."""
     if hot is None:
-        return equi_join(left, right, keys, how, null_safe)
+        return equi_join(left, right.hint("merge"), keys, how, null_safe)
 
     def in_pieces(df: DataFrame, side: str) -> DataFrame:
         copied = F.col("_copied_side").eqNullSafe(side)
@@ -227,13 +228,12 @@ def _join_in_pieces(
             .withColumn("_piece", F.explode("_piece"))
             .drop(PIECES, "_copied_side")
         )
-        if not null_safe:
-            # This is the join's own shuffle with a stated width, which keeps small inputs with large
-            # outputs from being merged into few tasks. A null-safe join shuffles on other expressions.
-            dealt = dealt.repartition(shuffle_width(df.sparkSession), *keys, "_piece")
-        return dealt.hint("merge")
+        # This is the join's own shuffle with a stated width, which keeps small inputs with large outputs
+        # from being merged into few tasks. A null-safe join shuffles on other expressions.
+        return dealt if null_safe else dealt.repartition(shuffle_width(df.sparkSession), *keys, "_piece")
 
-    joined = equi_join(in_pieces(left, "left"), in_pieces(right, "right"), [*keys, "_piece"], how, null_safe)
+    sides = in_pieces(left, "left"), in_pieces(right, "right").hint("merge")
+    joined = equi_join(*sides, [*keys, "_piece"], how, null_safe)
     # A copy that found no partner in its piece has one in another piece, so it is not an unmatched row.
     is_original = ~F.col("_left_is_copy") | ~F.col("_right_is_copy")
     return joined.where(is_original).drop("_piece", "_left_is_copy", "_right_is_copy")

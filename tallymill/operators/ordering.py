@@ -180,7 +180,8 @@ def _stitch(
     ``pieces`` has one row per slice and group. Only the first and the last group of a slice can reach
     into another slice, so the table that is broadcast has at most two rows per slice.
     """
-    group = Window.partitionBy(*keys).orderBy(SLICE)
+    # Without a key Spark would warn of a window over a whole table, though this one has a row per slice.
+    group = Window.partitionBy(keys or [F.isnotnull(SLICE)]).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried, stitched = {}, {}

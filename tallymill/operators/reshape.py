@@ -4,10 +4,8 @@ A wide table's columns are part of its schema, so the values that become columns
 ``labels``, a mapping from value to column label. Each pivot is then one pre-aggregated shuffle.
 """
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from typing import Any, Literal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,33 +33,26 @@ def stack(
 
 
 def unstack(
-    df: DataFrame,
-    index: Names,
-    column: str,
-    labels: Mapping[Any, str],
-    values: Names,
-    on_duplicate: Literal["error", "drop"] = "error",
+    df: DataFrame, index: Names, column: str, labels: Mapping[Any, str], values: Names, clashes: str | None = None
 ) -> DataFrame:
     """Long to wide without aggregating. Columns are the labels, or ``<value>_<label>`` for several values.
 
-    A cell that comes twice fails the job or, with ``on_duplicate='drop'``, costs its row; list such
-    cells with :func:`duplicate_cells`.
+    A cell that comes twice is never picked from or averaged. It fails the job, unless ``clashes`` names a
+    column in which to list the labels of such cells; the cells themselves are then null.
     """
     keys, values, conditions = as_list(index), as_list(values), _conditions(column, labels)
-    measures = {name: (F.max, name) for name in values}
-    cells = _cells(conditions, measures, "{label}" if len(values) == 1 else "{measure}_{label}")
-    clash = reduce(operator.or_, [F.count_if(condition) > 1 for condition in conditions.values()])
-    wide = df.groupBy(*keys).agg(*aliased(cells), clash.alias("_clash"))
-    if on_duplicate == "drop":
-        return wide.where(~F.col("_clash")).drop("_clash")
+    repeated = {label: F.count_if(condition) > 1 for label, condition in conditions.items()}
+    cells = {
+        label if len(values) == 1 else f"{value}_{label}": F.when(~repeated[label], F.max(F.when(own, F.col(value))))
+        for value in values
+        for label, own in conditions.items()
+    }
+    listed = F.array_compact(F.array(*[F.when(condition, label) for label, condition in repeated.items()]))
+    wide = df.groupBy(*keys).agg(*aliased(cells), listed.alias(clashes or "_clashes"))
+    if clashes:
+        return wide
     complaint = F.concat(F.lit("a cell comes twice in row "), F.to_json(F.struct(*keys)))
-    return wide.where(F.assert_true(~F.col("_clash"), complaint).isNull()).drop("_clash")
-
-
-def duplicate_cells(df: DataFrame, index: Names, column: str, labels: Mapping[Any, str]) -> DataFrame:
-    """The cells that :func:`unstack` refuses, each with its ``n_entries``."""
-    wanted = df.where(reduce(operator.or_, _conditions(column, labels).values()))
-    return wanted.groupBy(*as_list(index), column).agg(F.count("*").alias("n_entries")).where("n_entries > 1")
+    return wide.where(F.assert_true(F.size("_clashes") == 0, complaint).isNull()).drop("_clashes")
 
 
 def pivot_table(

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import whole_quotient
 from tallymill.operators.joins import attach_group_stats
 from tallymill.operators.ordering import ACCUMULATORS, Accumulation, cumulative, number_rows
 
@@ -36,16 +37,20 @@ class Series:
         """Put plain aggregates of the whole series on each of its rows."""
         return attach_group_stats(df, self.by, aggregates)
 
-    def framed(self, df: DataFrame, columns: WindowColumns, before: int, after: int = 0) -> DataFrame:
+    def framed(
+        self, df: DataFrame, columns: WindowColumns, before: int, after: int = 0, position: str | None = None
+    ) -> DataFrame:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
 
-        Rows near the end of a block are lent to the neighbouring blocks whose frames reach them.
+        Rows near the end of a block are lent to the neighbouring blocks whose frames reach them. Naming a
+        ``position`` column that already numbers each series' rows saves sorting them again.
         """
 
         def block(shift: int) -> Column:
-            return F.expr(f"greatest(_place + {shift}, 0) DIV {self.block_rows}")
+            return whole_quotient(F.greatest(F.col("_place") + shift, F.lit(0)), self.block_rows)
 
-        lent = self.numbered(df, "_place").withColumn("_block", F.explode(F.sequence(block(-after), block(before))))
+        placed = df.withColumn("_place", F.col(position)) if position else self.numbered(df, "_place")
+        lent = placed.withColumn("_block", F.explode(F.sequence(block(-after), block(before))))
         window = Window.partitionBy(*self.by, "_block").orderBy("_place")
         own_rows = lent.withColumns(dict(columns(window))).where(F.col("_block") == block(0))
         return own_rows.drop("_place", "_block")
@@ -73,7 +78,9 @@ class DailySeries(Series):
         whole = Window.partitionBy(*self.by)
         return df.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
 
-    def framed(self, df: DataFrame, columns: WindowColumns, before: int, after: int = 0) -> DataFrame:
+    def framed(
+        self, df: DataFrame, columns: WindowColumns, before: int, after: int = 0, position: str | None = None
+    ) -> DataFrame:
         return df.withColumns(dict(columns(self._window())))
 
     def _window(self) -> WindowSpec:

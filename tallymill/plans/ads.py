@@ -6,7 +6,6 @@ from tallymill.jobs import ad_events
 from tallymill.jobs.ad_events import SLOT_KEYS
 from tallymill.jobs.ad_warehouse import AdWarehouse, slots_of
 from tallymill.plans.inputs import feed_mapping
-from tallymill.scratch import materialize
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.tables import load_table
 
@@ -28,9 +27,8 @@ def behavior_wide_table(spark: SparkSession, data_dir: str, database: str | None
 def report_route_audit(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The audit table that accounts for every line of every slot: routed, unknown, malformed or blank."""
     warehouse = AdWarehouse(spark, database or scratch_database(spark))
-    counts = materialize(ad_events.route_counts(ad_events.classify_lines(_lines(spark, data_dir))))
-    warehouse.write_audit(counts, slots_of(counts))
-    return spark.table(warehouse.audit_table).select(*counts.columns)
+    warehouse.audit(_lines(spark, data_dir))
+    return spark.table(warehouse.audit_table).select(*SLOT_KEYS, "route", "type", "n_lines")
 
 
 def target_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

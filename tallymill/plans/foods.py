@@ -9,7 +9,7 @@ from tallymill.functions.aggregates import arg_max
 from tallymill.functions.text import slice_text
 from tallymill.jobs import foods
 from tallymill.operators.quantiles import quantiles
-from tallymill.operators.reshape import duplicate_cells, unstack
+from tallymill.operators.reshape import unstack
 from tallymill.operators.skew import spread_narrow_scan
 from tallymill.scratch import materialize, scratch_path
 from tallymill.sources.tables import load_table, save_table
@@ -62,7 +62,7 @@ def nutrient_wide_table(spark: SparkSession, data_dir: str, output_dir: str | No
     A food with two different entries for one of them gives no row. Its cells are stored in the table
     ``nutrient_conflicts`` for someone to put right.
     """
-    entries = materialize(_entries(spark, data_dir).select("id", "nutrient", "value"))
-    conflicts = duplicate_cells(entries, "id", "nutrient", KEY_NUTRIENTS)
+    wide = materialize(unstack(_entries(spark, data_dir), "id", "nutrient", KEY_NUTRIENTS, "value", "clashes"))
+    conflicts = wide.select("id", F.explode("clashes").alias("nutrient"))
     save_table(conflicts, output_dir or scratch_path(spark, "output"), "nutrient_conflicts")
-    return unstack(entries, "id", "nutrient", KEY_NUTRIENTS, "value", on_duplicate="drop")
+    return wide.where(F.size("clashes") == 0).drop("clashes")

@@ -150,8 +150,10 @@ def host_load_trend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     by_host = Series(by=["name"], order=["ts"])
     sized = _log(spark, data_dir).dropna(subset=["ts", "bytes_sent"])
     load = sized.groupBy(host_name(), "ts").agg(F.sum("bytes_sent").alias("bytes"))
-    so_far = by_host.accumulated(load, {"total_bytes": ("sum", "bytes"), "peak_bytes": ("max", "bytes")})
-    return by_host.framed(so_far, lambda window: {"recent_mean": sma("bytes", window, n)}, before=n - 1)
+    running = {"total_bytes": ("sum", "bytes"), "peak_bytes": ("max", "bytes"), "nth": ("sum", F.lit(1))}
+    so_far = by_host.accumulated(load, running)
+    trend = by_host.framed(so_far, lambda window: {"recent_mean": sma("bytes", window, n)}, n - 1, position="nth")
+    return trend.drop("nth")
 
 
 def traffic_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,18 @@ Intermediate results are written there rather than cached on executors, so losin
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill import filesystem
 from tallymill.columns import quoted
+from tallymill.filesystem import TemporaryFolder
 from tallymill.session import is_single_process
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[str, TemporaryFolder] = {}
+_step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,8 +35,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own working folder, which lasts until the application ends."""
     root = shared_root(spark)
     if root not in _run_folders:
-        _run_folders[root] = filesystem.make_temporary_folder(spark, root, "tallymill")
-    return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+        _run_folders[root] = TemporaryFolder(spark, root, "tallymill")
+    folder = _step_folder.get() or _run_folders[root]
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that a ``with`` block makes as soon as it ends.
+
+    This is for steps that store their results elsewhere, so that long runs and streams do not fill the disk.
+    """
+    folder = TemporaryFolder(spark, shared_root(spark), "tallymill-step")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.remove()
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tallymill.columns import quoted, require_columns
 from tallymill.operators.sets import union_all
-from tallymill.scratch import materialize, scratch_path
+from tallymill.scratch import materialize, scratch_path, short_lived_scratch
 from tallymill.session import session_setting
 
 Partition = Mapping[str, str]
 
+# For tables that others created. ``insertInto`` ignores the writer option of the same name.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -35,9 +36,13 @@ def scratch_database(spark: SparkSession) -> str:
 
 
 def create_table(spark: SparkSession, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-    """Create a Parquet table with text partition columns, unless it exists."""
+    """Create a Parquet table with text partition columns, unless it exists.
+
+    The table itself asks that overwrites spare the partitions that they bring no rows for, so no writer
+    depends on its session's settings for that.
+    """
     keys = ", ".join(f"{quoted(key)} string" for key in partition_by)
-    partitioning = f"PARTITIONED BY ({keys})" if keys else ""
+    partitioning = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({keys})" if keys else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema}) USING parquet {partitioning}", [name])
 
 
@@ -71,9 +76,8 @@ def union_tables(
 
 
 def write_table(df: DataFrame, table: str, *, overwrite: bool = False) -> None:
-    """Add rows to a table, or replace all that it holds, matching columns by name."""
-    with session_setting(df.sparkSession, _OVERWRITE_MODE, "static"):
-        _in_table_order(df, table).write.insertInto(table, overwrite)
+    """Add rows to a table, or replace those of an unpartitioned one, matching columns by name."""
+    _in_table_order(df, table).write.insertInto(table, overwrite)
 
 
 def write_static_partition(
@@ -96,8 +100,9 @@ def write_dynamic_partitions(df: DataFrame, table: str, keys: Sequence[str]) ->
 
 def write_fanout(df: DataFrame, tables: Sequence[str], partition: Partition) -> None:
     """Compute a result once and write it to the same partition of several tables."""
-    stored = materialize(df)
-    _side_by_side(df.sparkSession, [partial(write_static_partition, stored, t, partition) for t in tables])
+    with short_lived_scratch(df.sparkSession):
+        stored = materialize(df)
+        _side_by_side(df.sparkSession, [partial(write_static_partition, stored, table, partition) for table in tables])
 
 
 def replace_partitions(contents: Mapping[str, DataFrame], partitions: Sequence[Partition]) -> None:
@@ -124,17 +129,22 @@ def replace_partitions(contents: Mapping[str, DataFrame], partitions: Sequence[P
 
 
 def write_routed(
-    df: DataFrame, route: str, tables: Mapping[str, str], partitions: Sequence[Partition]
-) -> DataFrame:
+    df: DataFrame,
+    route: str,
+    tables: Mapping[str, str],
+    partitions: Sequence[Partition],
+    summaries: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> None:
     """Send each row to the table for its value of ``route``, replacing the listed partitions.
 
-    The input is computed once and staged by route, so each table's write reads only its own rows. Returns
-    the staged rows, those without a table included, so that they can be counted without a second pass.
+    The input is computed once and staged by route, so each table's write reads only its own rows.
+    ``summaries`` names further tables that are derived from all rows, those without a table included.
     """
-    staged = materialize(df, partition_by=[route])
-    routed = {table: staged.where(F.col(route) == value).drop(route) for value, table in tables.items()}
-    replace_partitions(routed, partitions)
-    return staged
+    with short_lived_scratch(df.sparkSession):
+        staged = materialize(df, partition_by=[route])
+        routed = {table: staged.where(F.col(route) == value).drop(route) for value, table in tables.items()}
+        derived = {table: summarise(staged) for table, summarise in (summaries or {}).items()}
+        replace_partitions(routed | derived, partitions)
 
 
 def compacted(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallymill.columns import Schema, as_struct
 from tallymill.functions.text import split_pieces
 from tallymill.operators.parsing import convert_fields, csv_fields, name_fields
 from tallymill.sources.text import Paths, path_list, read_numbered_lines, scan_text
@@ -37,7 +38,7 @@ def write_csv(
 def read_csv(
     spark: SparkSession,
     paths: Paths,
-    schema: str | T.StructType,
+    schema: Schema,
     *,
     separator: str = ",",
     null: str = "",
@@ -52,7 +53,7 @@ def read_csv(
     ``positions`` picks the fields, from 0, that the columns come from. Set ``multiline`` only if quoted
     fields may hold line breaks, because each file then goes to one task.
     """
-    wanted = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted = as_struct(schema)
     reader = spark.read.options(
         **_LOSSLESS, sep=separator, nullValue=null, header=header, multiLine=multiline, lineSep=line_end
     )
@@ -78,7 +79,7 @@ class TextLayout:
     and the ``header`` is the first line that is not among them.
     """
 
-    schema: str
+    schema: Schema
     separator: str = ","
     is_pattern: bool = False
     quoted: bool = False
@@ -105,7 +106,7 @@ class TextLayout:
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The rows of a table of ``line_text``, which needs ``line_no`` if any lines are to be ignored."""
-        schema = T.StructType.fromDDL(self.schema)
+        schema = as_struct(self.schema)
         if self.ignored_lines:
             lines = lines.where(~F.col("line_no").isin(self.ignored_lines))
         typed = convert_fields(

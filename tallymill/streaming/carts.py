@@ -6,10 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.jobs import carts
 from tallymill.operators.joins import LookupTable
 from tallymill.scratch import materialize
-from tallymill.session import shuffle_width
 from tallymill.sources.snapshots import Progress, SnapshotTable
 from tallymill.streaming import runner
 
+# The number of buckets is fixed at the first start, from the number of saved lines.
+LINES_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 4
+
 _LINE_KEYS = ["user_id", "item_id"]
 _CHANGE_SCHEMA = "user_id bigint, item_id bigint, ts timestamp, request_id bigint, op string, num int"
 
@@ -31,7 +34,9 @@ def start_cart_state(
     """
     spark = requests.sparkSession
     start = SnapshotTable(spark, f"{checkpoint}/opening_lines")
-    start.create(carts.opening_lines(saved), f"pmod(xxhash64(user_id, item_id), {shuffle_width(spark)})")
+    if not start.exists():
+        n_buckets = max(MIN_BUCKETS, saved.count() // LINES_PER_BUCKET)
+        start.create(carts.opening_lines(saved), f"pmod(xxhash64(user_id, item_id), {n_buckets})")
     history = SnapshotTable(spark, f"{checkpoint}/requests")
     history.create_empty(_CHANGE_SCHEMA, start.part_by)
     if table.create(start.read(), start.part_by).part_by != start.part_by:

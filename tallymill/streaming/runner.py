@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymill.scratch import short_lived_scratch
 from tallymill.sources.snapshots import Progress
 
 BATCH_BYTES = 64 * 2**30
@@ -37,6 +38,7 @@ def start_merging(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, {f"stream {query_id or checkpoint}": batch_id})
+        with short_lived_scratch(batch.sparkSession):
+            apply(batch, {f"stream {query_id or checkpoint}": batch_id})
 
     return start(stream.writeStream.foreachBatch(on_batch), checkpoint, interval)

@@ -70,6 +70,13 @@ def test_the_wide_table_keeps_the_latest_and_then_the_furthest_event(spark, data
     assert rows(wide, "id", "event_type", "idea_id", "type") == expected
 
 
+def test_the_wide_table_can_keep_every_event_that_has_an_id(spark, database, ingest):
+    ingest("00", [ad_line("win", "a"), ad_line("click", "a"), ad_line("win", "")])
+    warehouse = AdWarehouse(spark, database)
+    warehouse.build_behavior([slot(DAY, "05", "00")], dedupe=False)
+    assert rows(spark.table(warehouse.behavior_table), "event_type") == [("click",), ("win",)]
+
+
 def test_a_restart_redoes_only_unfinished_slots(spark, database):
     lines = [("00", ad_line()), ("05", ad_line()), ("05", ad_line("click")), ("10", "junk")]
     log = table(spark, "ds string, hh string, mi string, line_text string", [(DAY, "05", *line) for line in lines])

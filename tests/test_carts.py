@@ -39,9 +39,9 @@ def test_guest_carts_equal_a_request_by_request_run_and_so_do_their_cookies(spar
 
 def test_a_grown_log_applies_only_its_new_requests(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path / "carts"))
-    snapshots.create(carts.opening_lines(table(spark, carts.CART_LINE_SCHEMA, [])))
-    write_table(tmp_path, "goods", "item_id long, payload string", [(5, "{}")])
-    inputs = ["--requests", table_path(tmp_path, "requests"), "--payloads", table_path(tmp_path, "goods")]
+    write_table(tmp_path, "saved", carts.CART_LINE_SCHEMA, [])
+    write_table(tmp_path, "payloads", "item_id long, payload string", [(5, "{}")])
+    inputs = [f"--{name}={table_path(tmp_path, name)}" for name in ("saved", "requests", "payloads")]
     # The login token is made up.
     log = [(0, START, 1, "token", "login", None, None, 9, None)]
     for request_id in (1, 2):

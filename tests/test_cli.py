@@ -1,9 +1,14 @@
-"""Listing and running reports from the command line."""
+"""Listing and running reports and streams from the command line."""
 
 import pytest
 
 from tallymill.cli import main
 from tallymill.plans.registry import REPORTS
+from tallymill.sources.snapshots import SnapshotTable
+from tallymill.sources.tables import load_table, table_path
+from tallymill.streaming.ad_events import ingested_events
+from tests.helpers import ad_line, rows
+from tests.shop_cases import carts_request_by_request
 
 
 def test_every_report_is_listed_with_its_purpose(capsys):
@@ -30,3 +35,33 @@ def test_a_missing_or_blank_option_is_refused(hour):
     with pytest.raises(SystemExit) as stop:
         main(["behavior-slot", "--database", "ads", "--date", "2017-03-14", "--minute", "05", *hour])
     assert stop.value.code == 2
+
+
+def stream_options(folder, name: str) -> list[str]:
+    return [f"--inbox={folder}/inbox", f"--output={folder}/{name}", f"--checkpoint={folder}/{name}-checkpoint"]
+
+
+def test_the_log_streams_catch_up_and_end(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.log").write_text(f"{ad_line('win')}\n{ad_line('click')}\n")
+    (tmp_path / "ideas.tsv").write_text("7\tgame\n")
+    assert main(["stream-events", *stream_options(tmp_path, "events"), f"--mapping={tmp_path}/ideas.tsv"]) == 0
+    assert main(["stream-last-events", *stream_options(tmp_path, "last")]) == 0
+    assert rows(ingested_events(spark, f"{tmp_path}/events"), "type", "target") == [("click", "game"), ("win", "game")]
+    assert rows(SnapshotTable(spark, f"{tmp_path}/last").read(), "event_type") == [("click",)]
+
+
+def test_the_traffic_stream_counts_every_timed_request(spark, tiny_data_dir, tmp_path):
+    log = load_table(spark, tiny_data_dir, "access_log")
+    log.write.parquet(f"{tmp_path}/inbox")
+    assert main(["stream-traffic", *stream_options(tmp_path, "traffic")]) == 0
+    stored = SnapshotTable(spark, f"{tmp_path}/traffic").read()
+    assert stored.groupBy().sum("pv").first()[0] == log.where("ts IS NOT NULL").count()
+
+
+def test_the_cart_stream_equals_a_request_by_request_run(spark, tiny_data_dir, tmp_path):
+    load_table(spark, tiny_data_dir, "cart_requests").write.parquet(f"{tmp_path}/inbox")
+    tables = {"saved": "cart_lines", "logins": "cart_requests", "payloads": "goods_payloads"}
+    inputs = [f"--{option}={table_path(tiny_data_dir, name)}" for option, name in tables.items()]
+    assert main(["stream-carts", *stream_options(tmp_path, "carts"), *inputs]) == 0
+    assert rows(SnapshotTable(spark, f"{tmp_path}/carts").read()) == carts_request_by_request(tiny_data_dir)[0]

@@ -51,4 +51,4 @@ def test_medians_and_richest_foods(spark, food_dir):
 def test_conflicting_cells_cost_their_row_and_are_reported(spark, food_dir):
     wide = foods.nutrient_wide_table(spark, food_dir, output_dir=food_dir)
     assert rows(wide, "id", "fat") == [(1, 4), (2, 4), (4, None), (5, None)]
-    assert read_records(food_dir, "nutrient_conflicts") == [{"id": 3, "nutrient": "Fat", "n_entries": 2}]
+    assert read_records(food_dir, "nutrient_conflicts") == [{"id": 3, "nutrient": "fat"}]

@@ -70,6 +70,13 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, records):
         assert rows(ordering.top_n(records, "id", 3, by="k"), "id", "rank") == sorted(expected)
 
 
+def test_a_large_top_is_not_merged_in_one_task(records, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 100)
+    top = ordering.top_n(records, "id", 50)
+    assert rows(top, "id", "rank") == [(i, i + 1) for i in range(50)]
+    assert "TakeOrdered" not in plan_of(top) and "SinglePartition" not in plan_of(top)
+
+
 def test_top_totals_from_either_end(spark):
     df = table(spark, "name string, x int", [("a", 1), ("a", 4), ("b", 5), ("c", 2), (None, 9)])
     assert rows(ordering.top_totals(df, [], "name", "x", 2), "rank", "name") == [(1, "a"), (2, "b")]

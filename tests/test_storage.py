@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill import scratch
+from tallymill import filesystem, scratch
 from tallymill.jobs import outlets
 from tallymill.sources import catalog
 from tallymill.sources.jdbc import DatabaseTable
@@ -53,6 +53,14 @@ def test_a_dynamic_write_keeps_other_partitions_and_the_session_setting(spark, d
     assert spark.conf.get(OVERWRITE_MODE) == before
 
 
+def test_no_overwrite_wipes_other_partitions_whoever_made_the_table_or_the_write(spark, daily):
+    new, foreign = table(spark, "a int, b string, dt string", [(3, "z", "02")]), f"{daily}_foreign"
+    spark.table(daily).write.partitionBy("dt").saveAsTable(foreign)
+    catalog.write_dynamic_partitions(new, foreign, ["dt"])
+    new.write.insertInto(daily, overwrite=True)
+    assert rows(spark.table(daily)) == rows(spark.table(foreign)) == [(1, "x", "01"), (3, "z", "02")]
+
+
 def test_a_replaced_partition_without_rows_is_emptied(spark, daily):
     new = table(spark, "a int, b string, dt string", [(3, "z", "03")])
     catalog.replace_partitions({daily: new}, [{"dt": "02"}, {"dt": "03"}])
@@ -91,6 +99,16 @@ def test_a_merge_rewrites_only_touched_parts_and_happens_once(spark, tmp_path):
     assert (rows(snapshots.read()), rows(snapshots.read([2]))) == ([(-1, 5)], [])
 
 
+def test_appends_do_not_pile_up_files_and_other_readers_follow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.snapshots.MAX_FOLDERS_PER_PART", 2)
+    writer, reader = SnapshotTable(spark, str(tmp_path)).create_empty("id long"), SnapshotTable(spark, str(tmp_path))
+    assert rows(reader.read()) == []
+    for batch in range(4):
+        writer.append(spark.range(batch, batch + 1, numPartitions=1), {"feed": batch})
+    assert rows(reader.read()) == [(0,), (1,), (2,), (3,)]
+    assert len({path.rpartition("/")[0] for path in reader.read().inputFiles()}) == 2
+
+
 def test_the_loss_rate_is_added_in_place_and_only_once(spark, tmp_path):
     readings = [(1, 100, 90), (2, 100, 110), (3, 100, 0), (4, 0, 5), (5, -999, 5), (6, 5, -1000), (7, NAN, 1)]
     stored = table(spark, "report_id int, energy_in double, energy_out double", readings)
@@ -117,6 +135,14 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_removes_its_own_working_tables_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        passing = scratch.materialize(lasting).inputFiles()
+    assert passing and not any(filesystem.exists(spark, path) for path in passing)
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

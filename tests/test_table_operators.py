@@ -53,8 +53,7 @@ def test_unstack_refuses_a_cell_that_comes_twice(spark):
     long = table(spark, "k int, item string, v int", [(1, "a", 1), (1, "a", None), (2, "a", 3)])
     with pytest.raises(Exception, match="comes twice"):
         reshape.unstack(long, "k", "item", {"a": "a"}, "v").collect()
-    assert rows(reshape.unstack(long, "k", "item", {"a": "a"}, "v", on_duplicate="drop")) == [(2, 3)]
-    assert rows(reshape.duplicate_cells(long, "k", "item", {"a": "a"})) == [(1, "a", 2)]
+    assert rows(reshape.unstack(long, "k", "item", {"a": "a"}, "v", clashes="twice")) == [(1, None, ["a"]), (2, 3, [])]
 
 
 def test_margins_come_from_rows_and_stay_apart_from_a_real_all(spark):
