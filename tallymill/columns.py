@@ -34,6 +34,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def renamed(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Rename columns all at once (``withColumnsRenamed`` goes one by one, so a new name can be renamed again)."""
+    return df.toDF(*[names.get(name, name) for name in df.columns])
+
+
 def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail early, and in plain words, if ``df`` lacks a column that a job depends on."""
     missing = [name for name in names if name not in df.columns]

@@ -1,6 +1,7 @@
 """Functions of numeric arrays: matrix rows and class scores. Arithmetic is in double precision."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,31 +29,28 @@ def dot(vector: ColumnOrName, other: ColumnOrName | Sequence[float]) -> Column:
     return vector_sum(F.zip_with(vector, weights, lambda value, weight: value.cast("double") * weight))
 
 
+def running_sum(vector: ColumnOrName) -> Column:
+    """At each place, the sum of the elements up to and including it, in the elements' own type."""
+    return _running(as_column(vector), operator.add)
+
+
 def running_product(vector: ColumnOrName) -> Column:
     """At each place, the product of the elements up to and including it."""
-    products = F.aggregate(
-        vector,
-        F.array(F.lit(1.0)),
-        lambda so_far, value: F.concat(so_far, F.array(F.element_at(so_far, -1) * value)),
-    )
-    return F.slice(products, 2, F.array_size(vector))
+    return _running(as_column(vector).cast("array<double>"), operator.mul)
 
 
-def running_sum(vector: ColumnOrName) -> Column:
-    """At each place, the sum of the elements up to and including it.
-
-    Every pass adds the element twice as far back as the pass before, so n elements take log n passes.
-    """
+def _running(vector: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every pass takes in the element twice as far back as the pass before, so n elements take log n passes."""
 
-    def add_earlier(sums: Column, level: Column) -> Column:
+    def one_pass(values: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(values, lambda own, i: F.when(i < reach, own).otherwise(combine(values[i - reach], own)))
 
-    def accumulate(values: Column) -> Column:
-        last_level = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_level), values, add_earlier)
+    def all_passes(values: Column) -> Column:
+        last_level = F.log2(F.greatest(F.size(values) - 1, F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_level), values, one_pass)
 
-    return bind(as_column(vector), accumulate)
+    return bind(vector, all_passes)
 
 
 def first_maximum(scores: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import from_epoch_millis
 from tallymill.functions.json import format_json
 from tallymill.jobs import carts, shop
+from tallymill.operators.joins import reindex
 from tallymill.operators.ordering import collect_by_key, number_rows
 from tallymill.operators.parsing import decode_json
 from tallymill.operators.sets import dedupe_by_key
@@ -36,10 +37,10 @@ def decode_cookies(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def encode_cookies(lines: DataFrame) -> DataFrame:
+def encode_cookies(lines: DataFrame, browsers: DataFrame) -> DataFrame:
     """Each browser's lines as one ``cart_cookie``, in order of ``position`` and with null fields kept.
 
-    A browser without lines has no row, which stands for an empty cart.
+    Every ``browser_id`` in ``browsers`` gets a row, so that the cookie of an emptied cart is overwritten too.
     """
     line = F.struct(
         F.lit(None).cast("long").alias("id"),
@@ -53,7 +54,8 @@ def encode_cookies(lines: DataFrame) -> DataFrame:
         F.unix_millis("updated").alias("updated"),
     )
     gathered = collect_by_key(lines, "browser_id", "position", line, "lines")
-    return gathered.select("browser_id", format_json("lines").alias("cart_cookie"))
+    cookies = gathered.select("browser_id", format_json("lines").alias("cart_cookie"))
+    return reindex(cookies, browsers.select("browser_id").distinct(), "browser_id").fillna("[]")
 
 
 def opening_lines(requests: DataFrame) -> DataFrame:

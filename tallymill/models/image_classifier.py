@@ -6,13 +6,16 @@ do nearly as well as learned ones; see Saxe et al., "On Random Weights and Unsup
 matrix of fixed size, which tasks add up independently.
 """
 
+import json
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import filesystem
 from tallymill.models.images import CLASSES, SIDE, pixel_matrix
-from tallymill.models.scoring import ImageModel
 from tallymill.operators.matrices import gram_rows
 from tallymill.tensors import from_matrix
 
@@ -22,7 +25,27 @@ _CELLS_PER_SIDE = (SIDE - KERNEL_SIDE + 1) // POOL_SIDE
 _IMAGES_PER_STEP = 64
 
 
-def train_classifier(images: DataFrame, seed: int, filters: int = 16, shrinkage: float = 0.05) -> ImageModel:
+@dataclass(frozen=True, eq=False)
+class ImageClassifier:
+    """A trained model, to be called on a matrix of scaled images for one score per class."""
+
+    kernels: np.ndarray
+    weights: np.ndarray
+    biases: np.ndarray
+
+    def __call__(self, pixels: np.ndarray) -> np.ndarray:
+        return _features(pixels.astype(np.float32), self.kernels.astype(np.float32)) @ self.weights + self.biases
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one small new JSON file."""
+        filesystem.publish_text(spark, path, json.dumps({name: part.tolist() for name, part in vars(self).items()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImageClassifier":
+        return cls(**{name: np.array(part) for name, part in json.loads(filesystem.read_text(spark, path)).items()})
+
+
+def train_classifier(images: DataFrame, seed: int, filters: int = 16, shrinkage: float = 0.05) -> ImageClassifier:
     """Learn from the ``image`` and ``label`` of every row.
 
     ``shrinkage`` pulls the features' covariance towards a sphere, which keeps small training sets from
@@ -40,8 +63,7 @@ def train_classifier(images: DataFrame, seed: int, filters: int = 16, shrinkage:
     moments = np.zeros((width, width))
     for i, row in gram_rows(images, features_and_class("image", "label"), width).collect():
         moments[i] = row
-    weights, biases = _discriminant(moments, shrinkage)
-    return lambda pixels: _features(pixels.astype(np.float32), kernels) @ weights + biases
+    return ImageClassifier(kernels, *_discriminant(moments, shrinkage))
 
 
 def _features(pixels: np.ndarray, kernels: np.ndarray) -> np.ndarray:

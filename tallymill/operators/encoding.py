@@ -26,9 +26,7 @@ def categories(df: DataFrame, column: ColumnOrName, limit: int = DEFAULT_MAX_CAT
 
 def flag_array(tags: ColumnOrName, values: Sequence[Any]) -> Column:
     """One 0 or 1 per value, telling whether the array ``tags`` holds it."""
-    if not values:
-        return F.array().cast("array<int>")
-    return F.transform(F.lit(list(values)), lambda value: indicator(F.array_contains(tags, value)))
+    return F.array(*[indicator(F.array_contains(tags, value)) for value in values]).cast("array<int>")
 
 
 def multi_hot(tags: ColumnOrName, values: Sequence[Any], prefix: str) -> list[Column]:

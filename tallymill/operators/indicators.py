@@ -132,6 +132,7 @@ def bollinger(
 
 
 def _with_forward_spread(windows: DataFrame, series: Series, n: int) -> DataFrame:
+    """The root mean square distance of a window from any centre follows from its own mean and deviation."""
     stats, from_end = F.struct("middle", "_spread"), F.col("_length") - F.col("_row")
     ends = {"_last": F.max(F.when(from_end == 1, stats)), "_next_to_last": F.max(F.when(from_end == 2, stats))}
     shifted = series.framed(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallymill.columns import Names, aliased, as_list, quoted
+from tallymill.columns import Names, aliased, as_list, quoted, renamed
 from tallymill.operators.skew import PIECES, hot_keys, piece_of_row, tag_hot_rows
 from tallymill.scratch import materialize
 from tallymill.session import shuffle_width
@@ -50,9 +50,8 @@ def join(
     if not keys or len(keys) != len(right_keys):
         raise ValueError("both sides need the same number of keys, and at least one")
     clashes = [name for name in right.columns if name in left.columns and name not in right_keys]
-    left = left.toDF(*[n + suffixes[0] if n in clashes and n not in keys else n for n in left.columns])
-    right_names = {name: name + suffixes[1] for name in clashes} | dict(zip(right_keys, keys))
-    right = right.toDF(*[right_names.get(name, name) for name in right.columns])
+    left = renamed(left, {name: name + suffixes[0] for name in clashes if name not in keys})
+    right = renamed(right, {name: name + suffixes[1] for name in clashes} | dict(zip(right_keys, keys)))
     hot = _hot_join_keys(left, right, keys, null_safe)
     if hot is None:
         return equi_join(left, right, keys, how, null_safe)
@@ -93,18 +92,18 @@ class LookupTable:
         return _shuffled_join(df, self.rows, self.keys, how, self.null_safe, hot)
 
 
-def attach_group_stats(df: DataFrame, by: Names, aggregates: Mapping[str, Column]) -> DataFrame:
+def attach_group_stats(df: DataFrame, by: Names, aggregates: Mapping[str, Column], min_rows: int = 1) -> DataFrame:
     """Put aggregates of each group on every row of that group; null is a key like any other.
 
     A window would move a whole group to one task. Here groups are aggregated before the shuffle and the
-    results are looked up.
+    results are looked up. Groups of fewer than ``min_rows`` rows are left out of the lookup and get nulls.
     """
     keys = as_list(by)
     if not keys:
-        overall = df.agg(F.struct(*aliased(aggregates))).scalar()
+        overall = df.agg(F.when(F.count("*") >= min_rows, F.struct(*aliased(aggregates)))).scalar()
         return df.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
     per_group = df.groupBy(*keys).agg(*aliased(aggregates), F.count("*").alias("_work"))
-    stats = LookupTable(per_group, keys, null_safe=True)
+    stats = LookupTable(per_group.where(F.col("_work") >= min_rows), keys, null_safe=True)
     if stats.is_small:
         return stats.attach(df).drop("_work")
     hot = hot_keys(stats.rows.select(*keys, "_work", F.lit("right").alias("_copied_side")), "_work")
@@ -121,7 +120,7 @@ def join_many(tables: Mapping[str, DataFrame], on: Names, how: JoinKind = "full"
     """Line up tables that have one row per key; each table's columns get its name as a prefix."""
     keys = as_list(on)
     labelled = [
-        table.toDF(*[name if name in keys else f"{label}_{name}" for name in table.columns])
+        renamed(table, {name: f"{label}_{name}" for name in table.columns if name not in keys})
         for label, table in tables.items()
     ]
     return reduce(lambda joined, table: joined.join(table, keys, how), labelled)

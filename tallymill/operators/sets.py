@@ -67,9 +67,15 @@ def flag_duplicates(df: DataFrame, keys: Names, row_id: str) -> DataFrame:
     Adds the group's lowest ``first_id``, its number of ``copies``, ``is_duplicate`` for all but its
     first row, and ``is_last`` for its last.
     """
-    stats = {"first_id": F.min(row_id), "copies": F.count("*"), "_last_id": F.max(row_id)}
-    flags = {
-        "is_duplicate": F.col(row_id) != F.col("first_id"),
-        "is_last": F.col(row_id) == F.col("_last_id"),
-    }
-    return attach_group_stats(df, keys, stats).withColumns(flags).drop("_last_id")
+    own = F.col(row_id)
+    stats = {"first_id": F.min(own), "copies": F.count("*"), "_last_id": F.max(own)}
+    # Most rows have no copy, and leaving those out keeps the lookup small.
+    marked = attach_group_stats(df, keys, stats, min_rows=2)
+    return marked.withColumns(
+        {
+            "first_id": F.coalesce("first_id", own),
+            "copies": F.coalesce("copies", F.lit(1)),
+            "is_duplicate": own != F.coalesce("first_id", own),
+            "is_last": own == F.coalesce("_last_id", own),
+        }
+    ).drop("_last_id")

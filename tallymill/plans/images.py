@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.models import images
-from tallymill.models.image_classifier import train_classifier
+from tallymill.models.image_classifier import ImageClassifier, train_classifier
 from tallymill.models.scoring import ImageModel, classification_metrics, fit_templates, score_images
 from tallymill.operators.skew import spread_narrow_scan
 from tallymill.scratch import materialize, scratch_path
@@ -27,30 +27,46 @@ def image_dataset_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return dataset.select("shard_id", "position", "split", "label", images.scale_pixels("image").alias("pixels"))
 
 
-def image_classifier_training(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
-    """Predictions for the validation and test images by a freshly trained classifier, whose errors are logged."""
+def image_classifier_training(
+    spark: SparkSession, data_dir: str, seed: int = 12345, output_dir: str | None = None
+) -> DataFrame:
+    """Predictions for the validation and test images by a freshly trained classifier.
+
+    The classifier is stored as ``classifier.json``, and its errors are logged and stored in ``classifier_errors``.
+    """
+    output_dir = output_dir or scratch_path(spark, "output")
     decoded = materialize(images.decode_shards(_shards(spark, data_dir)))
     dataset = images.with_splits(images.labelled_images(decoded))
     model = train_classifier(dataset.where(F.col("split") == "train"), seed)
+    model.save(spark, f"{output_dir}/classifier.json")
     scored = materialize(score_images(dataset.where(F.col("split").isin("validation", "test")), model))
-    for row in classification_metrics(scored, "split").collect():
+    for row in save_table(classification_metrics(scored, "split"), output_dir, "classifier_errors").collect():
         log.info("Error on %d %s images: %.2f%%", row.n_images, row.split, row.error_rate)
     return scored.select("shard_id", "position", "split", "label", "predicted", "probabilities")
 
 
-def _scored(spark: SparkSession, data_dir: str, model: ImageModel | None) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, model: ImageModel | str | None) -> DataFrame:
     shards = _shards(spark, data_dir)
     if model is None:
         training = images.decode_shards(shards.where(F.col("split_name") == "train"))
         model = fit_templates(images.labelled_images(training))
+    elif isinstance(model, str):
+        model = ImageClassifier.load(spark, model)
     return score_images(images.labelled_images(images.decode_shards(shards)), model)
 
 
-def image_batch_scoring(spark: SparkSession, data_dir: str, model: ImageModel | None = None) -> DataFrame:
-    """Class probabilities and a prediction for every image, by the given model or by class templates."""
+def image_batch_scoring(spark: SparkSession, data_dir: str, model: ImageModel | str | None = None) -> DataFrame:
+    """Class probabilities and a prediction for every image.
+
+    ``model`` is a function or the path of a stored classifier. Without one, the mean training image of
+    each class serves as its template.
+    """
     return _scored(spark, data_dir, model).select("shard_id", "position", "label", "predicted", "probabilities")
 
 
-def image_model_metrics(spark: SparkSession, data_dir: str, model: ImageModel | None = None) -> DataFrame:
-    """Error rate and mean cross-entropy per split, of the given model or of class templates."""
+def image_model_metrics(spark: SparkSession, data_dir: str, model: ImageModel | str | None = None) -> DataFrame:
+    """A model's error rate and mean cross-entropy on each split.
+
+    ``model`` is as for :func:`image_batch_scoring`.
+    """
     return classification_metrics(_scored(spark, data_dir, model), "split_name")

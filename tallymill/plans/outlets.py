@@ -158,17 +158,18 @@ def custom_group_callbacks(spark: SparkSession, data_dir: str, n: int = 5) -> Da
     return apply_groups(groups, "outlet_id", _best_days, schema, n=n, summaries=figures)
 
 
-def _by_falling_sales(days: pd.DataFrame) -> pd.DataFrame:
-    return days.take(np.lexsort((days["report_id"], -days["sold"])))
+def _by_falling_sales(days: pd.DataFrame) -> np.ndarray:
+    return np.lexsort((days["report_id"].to_numpy(), -days["sold"].to_numpy()))
 
 
 def _best_days(days: pd.DataFrame, n: int) -> pd.DataFrame:
-    best = _by_falling_sales(days).head(n)
-    return best[["outlet_id", "report_id", "sold"]].assign(rank=range(1, len(best) + 1))
+    best = _by_falling_sales(days)[:n]
+    columns = {name: days[name].to_numpy()[best] for name in ("outlet_id", "report_id", "sold")}
+    return pd.DataFrame(columns | {"rank": np.arange(1, len(best) + 1)})
 
 
 def _sales_range(days: pd.DataFrame) -> float:
-    return days["sold"].max() - days["sold"].min()
+    return np.ptp(days["sold"].to_numpy())
 
 
 def _weighted_sales(days: pd.DataFrame) -> float | None:
@@ -179,5 +180,5 @@ def _weighted_sales(days: pd.DataFrame) -> float | None:
 def _telling_days(days: pd.DataFrame, n: int) -> pd.DataFrame:
     """The best ``n`` days and the worst of a piece of a huge outlet, sharing the piece's totals evenly."""
     ranked = _by_falling_sales(days)
-    kept = pd.concat([ranked.head(n), ranked.iloc[n:].tail(1)])
+    kept = days.take(np.union1d(ranked[:n], ranked[-1:]))
     return kept.assign(weight=days["weight"].sum() / len(kept), load=days["load"].sum() / len(kept))

@@ -35,6 +35,7 @@ def test_guest_carts_equal_a_request_by_request_run_and_so_do_their_cookies(spar
     assert rows(guest_carts.decode_cookies(cookies, ["browser_id"]), *merged.columns) == expected
     fields = ["id", "userId", "itemId", "itemTitle", "itemImage", "itemPrice", "num", "created", "updated"]
     assert all(list(line) == fields for _, cookie in cookies.collect() for line in json.loads(cookie))
+    assert rows(cookies, "browser_id") == rows(load_table(spark, shop_dir, "cart_requests")[["browser_id"]].distinct())
 
 
 def test_a_grown_log_applies_only_its_new_requests(spark, tmp_path):

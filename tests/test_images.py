@@ -116,6 +116,13 @@ def test_the_classifier_is_accurate_on_images_whose_labels_it_never_saw(spark, d
     assert [row[4] for row in again] == [row[4] for row in predictions]
 
 
+def test_a_stored_classifier_scores_as_it_did_when_trained(spark, tiny_data_dir, tmp_path):
+    reports.image_classifier_training(spark, tiny_data_dir, output_dir=str(tmp_path))
+    (reported,) = [row for row in read_records(str(tmp_path), "classifier_errors") if row["split"] == "test"]
+    metrics = reports.image_model_metrics(spark, tiny_data_dir, model=f"{tmp_path}/classifier.json")
+    assert metrics.where("split_name = 'test'").first()[1:] == pytest.approx(tuple(reported.values())[1:])
+
+
 def test_a_classifier_without_training_images_has_no_preference(spark):
     model = train_classifier(table(spark, "image binary, label long", []), seed=1)
     assert np.ptp(model(np.zeros((1, images.PIXELS)))) == 0
