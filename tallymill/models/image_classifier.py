@@ -2,7 +2,7 @@
 
 A seeded convolution layer with rectification and pooling turns each image into features (random filters
 do nearly as well as learned ones; see Saxe et al., "On Random Weights and Unsupervised Feature Learning",
-2011). The output layer is a regularised linear discriminant. All that it needs from the data is one
+2011). The output layer is a ridge regression on the classes. All that it needs from the data is one
 matrix of fixed size, which tasks add up independently.
 """
 
@@ -21,6 +21,11 @@ from tallymill.tensors import from_matrix
 
 KERNEL_SIDE = 5
 POOL_SIDE = 6
+
+# The regression aims at this score for the right class and at 0 for the others, which the softmax turns
+# into a probability of 0.999.
+TARGET_SCORE = 9.0
+
 _CELLS_PER_SIDE = (SIDE - KERNEL_SIDE + 1) // POOL_SIDE
 _IMAGES_PER_STEP = 64
 
@@ -48,8 +53,8 @@ class ImageClassifier:
 def train_classifier(images: DataFrame, seed: int, filters: int = 16, shrinkage: float = 0.05) -> ImageClassifier:
     """Learn from the ``image`` and ``label`` of every row.
 
-    ``shrinkage`` pulls the features' covariance towards a sphere, which keeps small training sets from
-    being learned by heart.
+    ``shrinkage`` is the penalty on the weights, relative to the features' mean variance. It keeps small
+    training sets from being learned by heart.
     """
     kernels = np.random.default_rng(seed).standard_normal((KERNEL_SIDE**2, filters), np.float32)
     kernels -= kernels.mean(axis=0)
@@ -63,7 +68,7 @@ def train_classifier(images: DataFrame, seed: int, filters: int = 16, shrinkage:
     moments = np.zeros((width, width))
     for i, row in gram_rows(images, features_and_class("image", "label"), width).collect():
         moments[i] = row
-    return ImageClassifier(kernels, *_discriminant(moments, shrinkage))
+    return ImageClassifier(kernels, *_output_layer(moments, shrinkage))
 
 
 def _features(pixels: np.ndarray, kernels: np.ndarray) -> np.ndarray:
@@ -78,13 +83,12 @@ def _features(pixels: np.ndarray, kernels: np.ndarray) -> np.ndarray:
     return np.sqrt(np.vstack(pooled))
 
 
-def _discriminant(moments: np.ndarray, shrinkage: float) -> tuple[np.ndarray, np.ndarray]:
+def _output_layer(moments: np.ndarray, shrinkage: float) -> tuple[np.ndarray, np.ndarray]:
     """Weights and biases from the Gram matrix of features followed by one-hot classes."""
-    products, class_sums = moments[:-CLASSES, :-CLASSES], moments[:-CLASSES, -CLASSES:]
-    counts = np.diag(moments)[-CLASSES:]
-    means = class_sums / np.maximum(counts, 1)
-    covariance = (products - class_sums @ means.T) / max(counts.sum(), 1)
-    ridge = max(shrinkage * np.diag(covariance).mean(), 1e-6)
-    weights = np.linalg.solve(covariance + ridge * np.eye(len(covariance)), means)
-    priors = (counts + 1) / (counts + 1).sum()
-    return weights, np.log(priors) - 0.5 * (means * weights).sum(axis=0)
+    means = moments / max(np.trace(moments[-CLASSES:, -CLASSES:]), 1)
+    with_features, with_classes = means[:-CLASSES, :-CLASSES], means[:-CLASSES, -CLASSES:]
+    centre, priors = with_classes.sum(axis=1), np.diag(means)[-CLASSES:]
+    covariance = with_features - np.outer(centre, centre)
+    ridge = max(shrinkage * np.diag(covariance).mean(), 1e-6) * np.eye(len(covariance))
+    weights = np.linalg.solve(covariance + ridge, with_classes - np.outer(centre, priors))
+    return TARGET_SCORE * weights, TARGET_SCORE * (priors - centre @ weights)

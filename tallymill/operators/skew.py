@@ -64,8 +64,9 @@ def slice_by_range(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     Windows and aggregations that include ``SLICE`` in their keys get exactly one slice per task. The
     cuts are sampled anew each time the plan runs, so materialize the result before using it twice.
     """
-    numbered = df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    return numbered.repartitionById(shuffle_width(df.sparkSession), SLICE)
+    slices = shuffle_width(df.sparkSession)
+    numbered = df.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
+    return numbered.repartitionById(slices, SLICE)
 
 
 def spread_narrow_scan(df: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -43,7 +43,8 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_single_process(spark: SparkSession) -> bool:

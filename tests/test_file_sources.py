@@ -97,7 +97,7 @@ def test_csv_columns_can_be_picked_by_position(spark, file_of):
 
 def test_strict_fields_agree_with_the_csv_module(spark):
     texts = awkward_texts('a," \\', 300)
-    records = [texts[i : i + 3] for i in range(0, len(texts), 3)]
+    records = [texts[i : i + 3] for i in range(0, len(texts), 3)] + [['x"' * 50_000], ["a,"] * 20_000]
     written = io.StringIO()
     csv.writer(written).writerows(records)
     broken = ['a,"b', 'a,"b"c', 'a"b,c', '"a"" ,b']

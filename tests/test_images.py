@@ -105,6 +105,7 @@ def test_the_classifier_is_accurate_on_images_whose_labels_it_never_saw(spark, d
     assert np.mean([label != predicted for *_, label, predicted, _ in predictions]) < 0.05
     shares = np.array([row[5] for row in predictions])
     assert np.allclose(shares.sum(axis=1), 1) and list(shares.argmax(axis=1)) == [row[4] for row in predictions]
+    assert np.mean([-np.log(row[5][row[3]]) for row in predictions]) < 0.3
 
     shards = {shard["shard_id"]: shard for shard in read_records(data_dir, "image_shards")}
     for shard_id, position, *_ in predictions:
