@@ -110,6 +110,7 @@ class AdWarehouse:
 
         Spark cannot commit several tables together, so slots are marked finished only after all their
         writes. After a stop, the next run redoes the unmarked slots and leaves the others untouched.
+        A finished slot is never looked at again, so pass only slots whose files have all arrived.
         ``on_step`` hears of each completed step: 'events', 'behavior' or 'finished'.
         """
         pending = slots_of(lines.select(*SLOT_KEYS).distinct().subtract(self.spark.table(self.finished_table)))

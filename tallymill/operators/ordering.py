@@ -178,8 +178,10 @@ def _stitch(
     """Combine per-slice results in ``rows`` with what the other slices of the same group came to.
 
     ``pieces`` has one row per slice and group. Only the first and the last group of a slice can reach
-    into another slice, so the table that is broadcast has at most two rows per slice.
+    into another slice, so what is shuffled and broadcast here has at most two rows per slice.
     """
+    piece = F.struct(*keys, *kinds)
+    outermost = pieces.groupBy(SLICE).agg(F.inline(F.array_distinct(F.array(F.min(piece), F.max(piece)))))
     # Without a key Spark would warn of a window over a whole table, though this one has a row per slice.
     group = Window.partitionBy(keys or [F.isnotnull(SLICE)]).orderBy(SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -193,7 +195,7 @@ def _stitch(
         carried[f"_carried_{name}"] = ACCUMULATORS[kinds[source]][0](source).over(whole)
         stitched[name] = F.coalesce(f"_carried_{name}", name)
     spanning = (
-        pieces.withColumns(carried | {"_spans": F.count("*").over(whole) > 1})
+        outermost.withColumns(carried | {"_spans": F.count("*").over(whole) > 1})
         .where("_spans")
         .select(SLICE, *keys, *carried)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tallymill.operators.joins import BROADCAST_BYTES_SETTING
 from tallymill.operators.skew import MIN_HOT_ROWS_SETTING
 from tallymill.session import build_session, session_setting
+from tests.damage import write_damaged_copy
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -60,6 +61,11 @@ def odd_data_dir(data_root: Path, tiny_data_dir: str) -> str:
     return str(data_root / "odd") if (data_root / "odd").is_dir() else tiny_data_dir
 
 
+@pytest.fixture(scope="session")
+def damaged_data_dir(odd_data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_damaged_copy(odd_data_dir, tmp_path_factory.mktemp("damaged"), seed=1)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send small inputs down the paths that large ones take."""

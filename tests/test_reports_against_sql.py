@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
@@ -18,16 +19,26 @@ def sql_beside(name: str) -> str | None:
 
 WITH_SQL = [name for name in REPORTS if sql_beside(name)]
 
+WITH_PYTHON_TASKS = {
+    "custom_row_mappers",
+    "custom_group_callbacks",
+    "gram_matrix",
+    "corpus_token_ids",
+    "token_embedding_lookup",
+    "corpus_perplexity",
+}
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_report_matches_sql(spark, data_dir, name):
-    assert_matches_sql(REPORTS[name](spark, data_dir), data_dir, sql_beside(name))
+    result = REPORTS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, sql_beside(name))
+    assert bool(re.search("EvalPython|InArrow|InPandas", plan_of(result))) == (name in WITH_PYTHON_TASKS)
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_report_matches_sql_on_odd_rows_by_the_paths_for_large_data(spark, odd_data_dir, name):
-    result = REPORTS[name](spark, odd_data_dir)
-    assert_matches_sql(result, odd_data_dir, sql_beside(name))
-    assert "CartesianProduct" not in plan_of(result)
-    assert "BroadcastNestedLoopJoin" not in plan_of(result)
+def test_report_matches_sql_on_damaged_rows_by_the_paths_for_large_data(spark, damaged_data_dir, name):
+    result = REPORTS[name](spark, damaged_data_dir)
+    assert_matches_sql(result, damaged_data_dir, sql_beside(name))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
