@@ -30,9 +30,7 @@ def words(column: ColumnOrName) -> Column:
     return F.regexp_extract_all(column, F.lit(r"\S+"), 0)
 
 
-def split_pieces(
-    column: ColumnOrName, separator: str, *, trim: bool = False, drop_empty: bool = False
-) -> Column:
+def split_pieces(column: ColumnOrName, separator: str, *, trim: bool = False, drop_empty: bool = False) -> Column:
     """Split at every occurrence of a literal separator, optionally trimming or dropping empty pieces."""
     pieces = F.split(column, literal_pattern(separator))
     if trim:

@@ -41,9 +41,7 @@ def gifts_to(contributions: DataFrame, candidates: Sequence[str] | None = None)
     return gifts if candidates is None else gifts.where(F.col("cand_nm").isin(*candidates))
 
 
-def party_totals(
-    contributions: DataFrame, parties: DataFrame, labels: Mapping[str, str], above: int
-) -> DataFrame:
+def party_totals(contributions: DataFrame, parties: DataFrame, labels: Mapping[str, str], above: int) -> DataFrame:
     """Gifts by occupation, with a column per party, for occupations that gave more than ``above`` in all.
 
     ``parties`` maps ``cand_nm`` to ``party``.

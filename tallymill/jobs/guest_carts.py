@@ -21,9 +21,7 @@ COOKIE_TYPE = """array<struct<itemId bigint, itemTitle string, itemImage string,
 def decode_cookies(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line of each ``cart_cookie``, with its ``position``; an unreadable cookie is empty."""
     decoded = decode_json(df.where(F.isnotnull("cart_cookie")), "cart_cookie", COOKIE_TYPE, "lines")
-    lines = decoded.where(F.forall("lines", F.isnotnull)).select(
-        *keep, F.posexplode("lines").alias("position", "line")
-    )
+    lines = decoded.where(F.forall("lines", F.isnotnull)).select(*keep, F.posexplode("lines").alias("position", "line"))
     return lines.select(
         *keep,
         "position",

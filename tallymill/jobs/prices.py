@@ -101,9 +101,7 @@ def weekday_means(bars: DataFrame, tolerance: float = 1e-9) -> DataFrame:
 
     labels, measures = dict(enumerate(WEEKDAYS)), {"mean": (F.avg, "close_px")}
     wide = pivot_table(_on_weekdays(bars), "symbol", "weekday", labels, measures)
-    return wide.withColumns(
-        {"best_day": first_day_at(F.greatest(*means)), "worst_day": first_day_at(F.least(*means))}
-    )
+    return wide.withColumns({"best_day": first_day_at(F.greatest(*means)), "worst_day": first_day_at(F.least(*means))})
 
 
 def yearly_correlation(bars: DataFrame, index_symbol: str) -> DataFrame:

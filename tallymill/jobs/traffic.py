@@ -25,9 +25,7 @@ def city_views(log: DataFrame, by: Ordering = ()) -> DataFrame:
 
 
 def traffic_from_city_views(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return views.groupBy(*by, "name").agg(
-        F.sum("pv").alias("pv"), F.count("*").cast("int").alias("citycount")
-    )
+    return views.groupBy(*by, "name").agg(F.sum("pv").alias("pv"), F.count("*").cast("int").alias("citycount"))
 
 
 def traffic_per_host(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -51,9 +51,7 @@ def bin_axis(spark: SparkSession, edges: Sequence[Any], edge_type: str = "double
     )
 
 
-def bucket_stats(
-    df: DataFrame, column: str, edges: Sequence[float], aggregates: Mapping[str, Column]
-) -> DataFrame:
+def bucket_stats(df: DataFrame, column: str, edges: Sequence[float], aggregates: Mapping[str, Column]) -> DataFrame:
     """One row per bin of ``column`` with its edges, ``n_rows`` and the aggregates, null in an empty bin."""
     number = cut(column, edges) if edges else F.lit(None).cast("int")
     stats = df.groupBy(number.alias("bin")).agg(F.count("*").alias("n_rows"), *aliased(aggregates))

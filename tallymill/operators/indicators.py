@@ -234,8 +234,6 @@ def first_passage(df: DataFrame, series: Series, step: ColumnOrName, levels: Seq
     at which it is that far from zero; null if it never is.
     """
     walks = series.accumulated(df, {"_walk": ("sum", step), "_steps": ("sum", F.lit(1))})
-    reached = [
-        F.min(F.when(F.abs("_walk") >= level, F.col("_steps") - 1)).alias(f"first_{level}") for level in levels
-    ]
+    reached = [F.min(F.when(F.abs("_walk") >= level, F.col("_steps") - 1)).alias(f"first_{level}") for level in levels]
     extremes = [F.min("_walk").alias("walk_min"), F.max("_walk").alias("walk_max")]
     return walks.groupBy(*series.by).agg(*extremes, *reached)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.series import Series
+from tallymill.session import shuffle_width
 
 # Every fill in a run of gaps extrapolates from the fills before it, which magnifies rounding errors.
 _WORKING_DIGITS = 50
@@ -51,8 +52,9 @@ def interpolate_lagrange(df: DataFrame, series: Series, column: str, reach: int
     # Gaps within reach of each other form a chain that must be filled in order; chains are independent.
     starts_chain = ~F.exists("_before", F.isnan)
     chained = series.accumulated(gaps, {"_chain": ("sum", starts_chain.cast("int"))})
-    in_order = chained.repartition(*series.by, "_chain").sortWithinPartitions(*series.by, *series.order)
-    return flagged.where(~F.col("was_gap")).unionByName(in_order.mapInArrow(fill, flagged.schema))
+    dealt = chained.repartition(shuffle_width(df.sparkSession), *series.by, "_chain")
+    filled = dealt.sortWithinPartitions(*series.by, *series.order).mapInArrow(fill, flagged.schema)
+    return flagged.where(~F.col("was_gap")).unionByName(filled)
 
 
 def _fill_gap(before: list, after: list, latest_fills: Iterator[Decimal | None]) -> Decimal | None:

@@ -163,9 +163,7 @@ def combine_first(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     return _combine_cells(left, right, as_list(on), F.coalesce)
 
 
-def equi_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind, null_safe: bool
-) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind, null_safe: bool) -> DataFrame:
     """A plain join on columns of the same name, for sides that are known to have no hot key."""
     if not null_safe:
         return left.join(right, list(keys), how)

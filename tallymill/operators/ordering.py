@@ -131,18 +131,14 @@ def top_n(df: DataFrame, order: Ordering, n: int, by: Names = (), rank: str = "r
     return ranked.where(F.col(rank) <= n)
 
 
-def top_totals(
-    df: DataFrame, by: Names, key: str, amount: ColumnOrName, n: int, *, largest: bool = True
-) -> DataFrame:
+def top_totals(df: DataFrame, by: Names, key: str, amount: ColumnOrName, n: int, *, largest: bool = True) -> DataFrame:
     """Per group, the ``n`` values of ``key`` with the largest (or smallest) ``total``, with a ``rank``."""
     totals = df.where(F.isnotnull(key)).groupBy(*as_list(by), key).agg(F.sum(amount).alias("total"))
     first = F.desc_nulls_last("total") if largest else F.asc_nulls_last("total")
     return top_n(totals, [first, key], n, by)
 
 
-def top_lists(
-    df: DataFrame, by: Names, order: Ordering, n: int, value: ColumnOrName, name: str
-) -> DataFrame:
+def top_lists(df: DataFrame, by: Names, order: Ordering, n: int, value: ColumnOrName, name: str) -> DataFrame:
     """One row per group with an array of ``value`` from its first ``n`` rows, in order."""
     ranked = F.collect_list(F.struct("_rank", as_column(value).alias("value")))
     first = top_n(df, order, n, by, "_rank")

@@ -30,9 +30,7 @@ def keys_in_all(df: DataFrame, keys: Names, conditions: Iterable[Column]) -> Dat
     return df.groupBy(*as_list(keys)).agg(*aliased(seen)).where(" AND ".join(seen)).drop(*seen)
 
 
-def dedupe_by_key(
-    df: DataFrame, keys: Names, order: Ordering, keep: Literal["first", "last"] = "last"
-) -> DataFrame:
+def dedupe_by_key(df: DataFrame, keys: Names, order: Ordering, keep: Literal["first", "last"] = "last") -> DataFrame:
     """The first or last whole row per key by ``order``, which must be filled if it is a single column.
 
     Each task keeps one row per key before the shuffle, so many copies of a key cost nothing extra.

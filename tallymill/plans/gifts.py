@@ -44,9 +44,7 @@ def occupation_party_totals(spark: SparkSession, data_dir: str, above: int = 2_0
     return gifts.party_totals(_contributions(spark, data_dir), parties, PARTIES, above)
 
 
-def top_donor_groups(
-    spark: SparkSession, data_dir: str, candidates: Mapping[str, str] = MAIN_CANDIDATES
-) -> DataFrame:
+def top_donor_groups(spark: SparkSession, data_dir: str, candidates: Mapping[str, str] = MAIN_CANDIDATES) -> DataFrame:
     """The seven occupations and ten employers that gave most to each main candidate."""
     return gifts.top_donor_groups(_contributions(spark, data_dir), list(candidates), occupations=7, employers=10)
 

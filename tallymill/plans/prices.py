@@ -92,9 +92,7 @@ def forward_bollinger_bands(spark: SparkSession, data_dir: str, n: int = 5) -> D
     return bands.select(*_BAR_KEYS, *_BAND_COLUMNS)
 
 
-def lag_model_forecast(
-    spark: SparkSession, data_dir: str, lags: int = 5, output_dir: str | None = None
-) -> DataFrame:
+def lag_model_forecast(spark: SparkSession, data_dir: str, lags: int = 5, output_dir: str | None = None) -> DataFrame:
     """Each symbol's next close by a linear model of its latest ones. The models go to ``lag_models``."""
     fitted = indicators.lag_forecast(_bars(spark, data_dir), BY_SYMBOL, "close_px", lags)
     return save_table(fitted, output_dir or scratch_path(spark, "output"), "lag_models").drop("coefficients")

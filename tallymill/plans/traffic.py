@@ -49,9 +49,7 @@ def host_counts(
     return spark.table(table).where(F.col("dt") == last_dt)
 
 
-def host_traffic(
-    spark: SparkSession, data_dir: str, dt: str = "2013-06-25", database: str | None = None
-) -> DataFrame:
+def host_traffic(spark: SparkSession, data_dir: str, dt: str = "2013-06-25", database: str | None = None) -> DataFrame:
     """One day's page views and distinct cities per host, stored in two tables and read back from both."""
     database = database or scratch_database(spark)
     tables = {name: f"{database}.{name}" for name in traffic.TRAFFIC_TABLES}

@@ -80,9 +80,7 @@ def write_table(df: DataFrame, table: str, *, overwrite: bool = False) -> None:
     _in_table_order(df, table).write.insertInto(table, overwrite)
 
 
-def write_static_partition(
-    df: DataFrame, table: str, partition: Partition, *, overwrite: bool = True
-) -> None:
+def write_static_partition(df: DataFrame, table: str, partition: Partition, *, overwrite: bool = True) -> None:
     """Replace, or add to, one named partition. With no rows, replacing empties it."""
     verb = "OVERWRITE" if overwrite else "INTO"
     keys = ", ".join(f"{quoted(key)} = ?" for key in partition)
