@@ -39,9 +39,10 @@ CORPUS_PERPLEXITY = f"""{_TOKENS_OF_TRAINING_WORDS}, pairs AS (
     SELECT split, token_id AS a, lead(token_id) OVER (PARTITION BY doc_id ORDER BY place) AS b
     FROM tokens QUALIFY b IS NOT NULL
 ), losses AS (
-    SELECT split, ln(count(*) FILTER (split = 'train') OVER (PARTITION BY a) + 10000)
-                  - ln(count(*) FILTER (split = 'train') OVER (PARTITION BY a, b) + 1) AS loss
+    SELECT split, ln(coalesce(word_count, 0) + 10000) - ln(coalesce(pair_count, 0) + 1) AS loss
     FROM pairs
+    LEFT JOIN (SELECT a, b, count(*) AS pair_count FROM pairs WHERE split = 'train' GROUP BY 1, 2) USING (a, b)
+    LEFT JOIN (SELECT a, count(*) AS word_count FROM pairs WHERE split = 'train' GROUP BY 1) USING (a)
 )
 SELECT split, count(*) AS n_pairs, avg(loss) AS mean_loss, exp(mean_loss) AS perplexity FROM losses GROUP BY 1
 """
