@@ -65,9 +65,10 @@ def lookup(
     how: Literal["left", "inner"] = "left",
     *,
     null_safe: bool = False,
+    one_pass: bool = False,
 ) -> DataFrame:
     """Add the columns of a lookup table to every row of ``df``; see :class:`LookupTable`."""
-    return LookupTable(table, on, null_safe=null_safe).attach(df, how)
+    return LookupTable(table, on, null_safe=null_safe).attach(df, how, one_pass=one_pass)
 
 
 class LookupTable:
@@ -84,11 +85,14 @@ class LookupTable:
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = _measured_bytes(self.rows) <= limit
 
-    def attach(self, df: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
+    def attach(self, df: DataFrame, how: Literal["left", "inner"] = "left", *, one_pass: bool = False) -> DataFrame:
+        """With ``one_pass``, the keys of a costly ``df`` are not counted ahead, as those of a stream cannot be.
+
+        Adaptive execution then splits the hot ones by their bytes, which is enough because rows are not multiplied.
+        """
         if self.is_small:
             return equi_join(df, F.broadcast(self.rows), self.keys, how, self.null_safe)
-        # A stream cannot be counted ahead; adaptive execution splits the skewed keys of each batch.
-        hot = None if df.isStreaming else _hot_join_keys(df, self.rows, self.keys, self.null_safe)
+        hot = None if one_pass or df.isStreaming else _hot_join_keys(df, self.rows, self.keys, self.null_safe)
         return _shuffled_join(df, self.rows, self.keys, how, self.null_safe, hot)
 
 

@@ -114,8 +114,8 @@ def top_n(df: DataFrame, order: Ordering, n: int, by: Names = (), rank: str = "r
     """The first ``n`` rows of the table or of each group, ranked from 1.
 
     For a small ``n``, each task keeps only that many rows per group before the shuffle, which defuses hot
-    groups. For a large one even those would swamp the task that merges them, so all rows are numbered in
-    slices instead.
+    groups. Without groups, a middle level of tasks thins those rows out again, so the last merge does not grow
+    with the number of input splits. For a large ``n`` all rows are numbered in slices instead.
     """
     spark, keys, order = df.sparkSession, as_list(by), as_list(order)
     if keys:
@@ -126,7 +126,8 @@ def top_n(df: DataFrame, order: Ordering, n: int, by: Names = (), rank: str = "r
         first = number_rows(df, order, keys, rank).where(F.col(rank) < n)
         return first.withColumn(rank, (F.col(rank) + 1).cast("int"))
     if not keys:
-        df = df.orderBy(*order).limit(n)
+        finalists = _first_in_each_task(_first_in_each_task(df, order, n).repartition(shuffle_width(spark)), order, n)
+        df = finalists.orderBy(*order).limit(n)
     ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= n)
 
@@ -168,6 +169,10 @@ def collect_by_key(df: DataFrame, by: Names, order: Names, value: ColumnOrName,
     return paged.groupBy(*as_list(by)).agg(F.flatten(pages[name]).alias(name))
 
 
+def _first_in_each_task(df: DataFrame, order: list[ColumnOrName], n: int) -> DataFrame:
+    return df.sortWithinPartitions(*order).where(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) < n)
+
+
 def _stitch(
     rows: DataFrame, pieces: DataFrame, keys: list[str], kinds: Mapping[str, str], finals: Mapping[str, str]
 ) -> DataFrame:

@@ -59,6 +59,13 @@ def test_identical_copies_of_a_row_are_spread_too(spark):
     assert largest_task_share(joins.lookup(copies, table(spark, "k int, v int", [(1, 2)]), "k")) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_one_pass_lookup_does_not_compute_the_other_side_ahead(spark):
+    unreadable = spark.range(3).select(F.raise_error("computed").cast("int").alias("k"))
+    looked_up = joins.lookup(unreadable, table(spark, "k int, v int", [(1, 2)]), "k", one_pass=True)
+    assert "SortMergeJoin" in plan_of(looked_up)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_only_keys_above_their_share_are_hot(spark):
     even = spark.range(1_000).withColumn("n", F.lit(50))

@@ -77,6 +77,13 @@ def test_a_large_top_is_not_merged_in_one_task(records, monkeypatch):
     assert "TakeOrdered" not in plan_of(top) and "SinglePartition" not in plan_of(top)
 
 
+def test_the_last_merge_of_a_top_does_not_grow_with_the_input_splits(spark):
+    top = ordering.top_n(spark.range(6_400, numPartitions=64), F.desc("id"), 5)
+    assert rows(top, "rank", "id") == [(rank, 6_400 - rank) for rank in range(1, 6)]
+    plan = plan_of(top)
+    assert plan.index("TakeOrderedAndProject") < plan.index("RoundRobinPartitioning(8)") < plan.index("Range (")
+
+
 def test_top_totals_from_either_end(spark):
     df = table(spark, "name string, x int", [("a", 1), ("a", 4), ("b", 5), ("c", 2), (None, 9)])
     assert rows(ordering.top_totals(df, [], "name", "x", 2), "rank", "name") == [(1, "a"), (2, "b")]
