@@ -43,6 +43,8 @@ _TOKEN = re.compile(
 _END_OF_OPAQUE = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in OPAQUE_TAGS.split("|")}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -102,7 +104,7 @@ class _Stripper:
     def add_text(self, raw: str) -> None:
         element = self.open[-1]
         if not (element.is_furniture or element.seems_furniture):
-            self.pieces.append(html.unescape(raw))
+            self.pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)))
             if element.in_heading or not element.in_link:
                 self.own_chars += len(self.pieces[-1].strip())
 
