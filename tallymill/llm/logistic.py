@@ -83,7 +83,7 @@ class CalibratedClassifier:
         fitted = fit_logistic(design, labels, weights, ridge)
         fold, margins = np.arange(n_real) % CALIBRATION_FOLDS, np.zeros(n_real)
         for hidden in (np.flatnonzero(fold == number) for number in range(CALIBRATION_FOLDS)):
-            without = weights.copy()
+            without = weights * CALIBRATION_FOLDS / (CALIBRATION_FOLDS - 1)
             without[hidden] = 0
             margins[hidden] = design[hidden] @ fit_logistic(design, labels, without, ridge, fitted)
         margins = np.clip(margins, -_WIDEST_MARGIN, _WIDEST_MARGIN)
