@@ -107,9 +107,11 @@ class ShardTree:
     def manifest(self, docs: DataFrame, order: Sequence[ColumnOrName] = ("doc_id",)) -> DataFrame:
         """``docs`` with ``shard`` and ``slot``, which replace columns of those names.
 
-        The slot is the place in the shard by ``order``, from 0 and without gaps, also among rows that tie.
+        The slot is the place in the shard by ascending ``order``, from 0 and without gaps, also among rows that tie.
         """
-        return number_rows(docs.withColumn("shard", self.shard()), order, "shard", "slot")
+        row = F.struct(*map(quoted, docs.drop("shard", "slot").columns))
+        packed = docs.select(*aliased({"row": row, "order": F.struct(*order), "shard": self.shard()}))
+        return number_rows(packed, "order", "shard", "slot").select("row.*", "shard", "slot")
 
     def write(self, docs: DataFrame, path: str, order: Sequence[ColumnOrName] = ("doc_id",)) -> None:
         """Write one Parquet file per shard, in ``order``, to the new folder ``path``. Texts are shuffled once."""
