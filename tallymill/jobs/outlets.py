@@ -25,6 +25,12 @@ METER_MARKERS = {-999.0: None, -1000.0: 0.0}
 BY_OUTLET = DailySeries(by=["outlet_id"], order=["report_date"])
 
 
+def real_measures(reports: DataFrame) -> DataFrame:
+    """The reports with null for implausible sales, for the meters' markers and for whatever is not finite."""
+    readings = {name: F.when(~F.col(name).isin(*METER_MARKERS), finite(name)) for name in ("energy_in", "energy_out")}
+    return reports.withColumns(readings | {"sold": null_outside("sold", *PLAUSIBLE_SALES)})
+
+
 def latest_sales(reports: DataFrame) -> DataFrame:
     """The ``sold`` of each outlet's last report for each day."""
     return dedupe_by_key(reports, DAY_KEYS, "report_id").select(*DAY_KEYS, "sold")

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from tallymill.columns import ColumnOrName, Names, as_list
-from tallymill.operators.skew import PIECES, hot_keys, piece_of_row, tag_hot_rows
 from tallymill.session import shuffle_width
 
 Condense = Callable[[pd.DataFrame], pd.DataFrame]
@@ -85,7 +84,8 @@ def apply_groups(
     ``summaries`` names further columns, each a pair of a function from the group to one value and that
     value's type, to be repeated on the group's result rows. All functions share one shuffle.
 
-    A group must fit in a worker's memory; pass tables with hot keys through :func:`condense_hot_groups`.
+    The functions see the whole group at every size, so it must fit in a worker's memory. Code that does not
+    need all its rows can be given :func:`condense_groups` of the table.
     """
     summaries = summaries or {}
 
@@ -105,21 +105,19 @@ def aggregate_groups(df: DataFrame, by: Names, summaries: Summaries) -> DataFram
     return apply_groups(df, keys, lambda group: group[keys][:1], df.select(*keys).schema.toDDL(), summaries=summaries)
 
 
-def condense_hot_groups(df: DataFrame, by: Names, condense: Condense) -> DataFrame:
-    """Shrink the groups that are too large for one task; all other groups stay as they are.
+def condense_groups(df: DataFrame, by: Names, condense: Condense) -> DataFrame:
+    """A combiner, for per-group code that can work from partial results and so from groups of any size.
 
-    ``condense`` plays the part of a combiner. It gets a piece of a hot group and returns a few rows with
-    the same columns that stand for that piece in whatever the per-group code computes.
+    Before any shuffle, ``condense`` gets each batch's piece of every group, large or small, and returns a few
+    rows with the same columns that stand for that piece.
     """
     keys = as_list(by)
-    hot = hot_keys(df.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows")
-    if hot is None:
-        return df
-    names = df.columns
-    tagged = tag_hot_rows(df, hot, keys)
-    pieces = tagged.where(F.isnotnull(PIECES)).withColumn("_piece", piece_of_row(df)).groupBy(*keys, "_piece")
-    condensed = pieces.applyInPandas(lambda piece: condense(piece[names]), df.schema.toNullable())
-    return tagged.where(F.isnull(PIECES)).select(*names).unionByName(condensed)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.concat(condense(piece) for _, piece in batch.groupby(keys, dropna=False, sort=False))
+
+    return df.mapInPandas(run, df.schema.toNullable())
 
 
 def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:

@@ -15,7 +15,7 @@ from tallymill.functions.recode import replace_values
 from tallymill.jobs import outlets
 from tallymill.jobs.outlets import DAY_KEYS, MEASURES
 from tallymill.operators.binning import bucket_stats, equal_width_edges
-from tallymill.operators.callbacks import apply_groups, condense_hot_groups
+from tallymill.operators.callbacks import apply_groups
 from tallymill.operators.cleaning import fill_mean, fit_scalers
 from tallymill.operators.joins import combine_first, reindex
 from tallymill.operators.sets import dedupe_by_key, latest_present
@@ -33,6 +33,10 @@ def _finite_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports(spark, data_dir).withColumns({name: finite(name) for name in MEASURES})
 
 
+def _real_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlets.real_measures(_reports(spark, data_dir))
+
+
 def sales_gap_interpolation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily sales with missing and implausible values interpolated, stored as the table ``clean_sales``."""
     cleaned = outlets.clean_sales(_reports(spark, data_dir))
@@ -75,21 +79,24 @@ def outlet_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, sample variance and population deviation of every measure in each district."""
-    reports = _finite_reports(spark, data_dir).drop("report_id", "outlet_id")
+    """The mean, sample variance and population deviation of every measure in each district.
+
+    Meter markers and implausible sales are not measurements, and are left out here and in the next three reports.
+    """
+    reports = _real_reports(spark, data_dir).drop("report_id", "outlet_id")
     return aggregate_numeric(reports, "district", ["mean", "var", "std_pop"])
 
 
 def district_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and month, how closely each electricity reading goes with sales."""
     by = ["district", F.trunc("report_date", "month").alias("month")]
-    return correlate_with(_finite_reports(spark, data_dir), by, ["energy_in", "energy_out"], "sold")
+    return correlate_with(_real_reports(spark, data_dir), by, ["energy_in", "energy_out"], "sold")
 
 
 def sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features per report: elementary functions of sales in thousands, and the mean meter reading."""
     functions = numbers.math_columns(F.col("sold") / 1000)
-    return _finite_reports(spark, data_dir).select(
+    return _real_reports(spark, data_dir).select(
         "report_id",
         *[column.alias(f"sold_{name}") for name, column in functions.items()],
         numbers.row_mean(["energy_in", "energy_out"]).alias("energy_mean"),
@@ -100,7 +107,7 @@ def sales_energy_grid(spark: SparkSession, data_dir: str, step: int = 250, point
     """A heat map: the reports nearest to every point of an even grid of sales by supplied electricity."""
     axes, last = ["sold", "energy_in"], step * (points - 1)
     nearest = {name: F.greatest(F.least(F.round(F.col(name) / step) * step, F.lit(last)), F.lit(0)) for name in axes}
-    measured = _finite_reports(spark, data_dir).dropna(subset=axes)
+    measured = _real_reports(spark, data_dir).dropna(subset=axes)
     counts = measured.groupBy(*aliased(nearest)).agg(F.count("*").alias("n_reports"))
     return reindex(counts, grid(spark, dict.fromkeys(axes, (0, last, points))), axes).fillna(0)
 
@@ -149,10 +156,7 @@ def equal_width_bucket_stats(spark: SparkSession, data_dir: str, bins: int = 4)
 
 def custom_group_callbacks(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Each outlet's best days, sales range and energy-weighted mean sales, from plain pandas functions."""
-    weight = numbers.positive("energy_in")
-    sales = _reports(spark, data_dir).where(is_finite("sold"))
-    days = sales.select("outlet_id", "report_id", "sold", weight.alias("weight"), (weight * sales.sold).alias("load"))
-    groups = condense_hot_groups(days, "outlet_id", lambda piece: _telling_days(piece, n))
+    groups = _reports(spark, data_dir).where(is_finite("sold")).select("outlet_id", "report_id", "sold", "energy_in")
     schema = "outlet_id long, rank int, report_id long, sold double"
     figures = {"sold_range": (_sales_range, "double"), "weighted_sold": (_weighted_sales, "double")}
     return apply_groups(groups, "outlet_id", _best_days, schema, n=n, summaries=figures)
@@ -173,12 +177,6 @@ def _sales_range(days: pd.DataFrame) -> float:
 
 
 def _weighted_sales(days: pd.DataFrame) -> float | None:
-    weight = days["weight"].sum()
-    return days["load"].sum() / weight if weight else None
-
-
-def _telling_days(days: pd.DataFrame, n: int) -> pd.DataFrame:
-    """The best ``n`` days and the worst of a piece of a huge outlet, sharing the piece's totals evenly."""
-    ranked = _by_falling_sales(days)
-    kept = days.take(np.union1d(ranked[:n], ranked[-1:]))
-    return kept.assign(weight=days["weight"].sum() / len(kept), load=days["load"].sum() / len(kept))
+    energy = days["energy_in"].to_numpy()
+    counts = np.isfinite(energy) & (energy > 0)
+    return np.average(days["sold"].to_numpy()[counts], weights=energy[counts]) if counts.any() else None

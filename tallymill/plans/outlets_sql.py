@@ -8,6 +8,12 @@ SELECT report_id, outlet_id, district, report_date,
 FROM outlet_days
 """
 
+REAL_REPORTS = f"""
+SELECT report_id, outlet_id, district, report_date, CASE WHEN sold BETWEEN 400 AND 5000 THEN sold END AS sold,
+       CASE WHEN COLUMNS('energy') NOT IN (-999, -1000) THEN COLUMNS('energy') END
+FROM ({FINITE_REPORTS})
+"""
+
 OUTLET_CALENDAR = f"""
 WITH days AS (
     SELECT outlet_id, unnest(range(100))::INT AS day_no FROM (SELECT DISTINCT outlet_id FROM outlet_days)
@@ -47,12 +53,12 @@ _MOMENTS = ", ".join(
     f"avg({x}) AS {x}_mean, var_samp({x}) AS {x}_var, stddev_pop({x}) AS {x}_std_pop" for x in MEASURES
 )
 
-DISTRICT_MEASURES = f"SELECT district, {_MOMENTS} FROM ({FINITE_REPORTS}) GROUP BY 1"
+DISTRICT_MEASURES = f"SELECT district, {_MOMENTS} FROM ({REAL_REPORTS}) GROUP BY 1"
 
 DISTRICT_SALES_CORRELATION = f"""
 SELECT district, date_trunc('month', report_date)::DATE AS "month",
        nullif(corr(energy_in, sold), 'NaN') AS energy_in, nullif(corr(energy_out, sold), 'NaN') AS energy_out
-FROM ({FINITE_REPORTS}) GROUP BY 1, 2
+FROM ({REAL_REPORTS}) GROUP BY 1, 2
 """
 
 SALES_FEATURES = f"""
@@ -60,13 +66,13 @@ SELECT report_id, CASE WHEN x >= 0 THEN sqrt(x) END AS sold_sqrt, nullif(x * x,
        nullif(exp(x), 'Infinity') AS sold_exp, CASE WHEN x > 0 THEN ln(x) END AS sold_log,
        CASE WHEN x > 0 THEN log10(x) END AS sold_log10, abs(x) AS sold_abs, sign(x)::DOUBLE AS sold_sign,
        ceil(x) AS sold_ceil, list_avg([energy_in, energy_out]) AS energy_mean
-FROM (SELECT *, sold / 1000 AS x FROM ({FINITE_REPORTS}))
+FROM (SELECT *, sold / 1000 AS x FROM ({REAL_REPORTS}))
 """
 
 SALES_ENERGY_GRID = f"""
 WITH reports AS (
     SELECT greatest(least(round(sold / 250), 20), 0) * 21 + greatest(least(round(energy_in / 250), 20), 0) AS cell
-    FROM ({FINITE_REPORTS}) WHERE sold IS NOT NULL AND energy_in IS NOT NULL
+    FROM ({REAL_REPORTS}) WHERE sold IS NOT NULL AND energy_in IS NOT NULL
 )
 SELECT (point // 21 * 250)::DOUBLE AS sold, (point % 21 * 250)::DOUBLE AS energy_in, count(cell) AS n_reports
 FROM range(441) points(point) LEFT JOIN reports ON cell = point GROUP BY point

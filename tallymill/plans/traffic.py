@@ -193,9 +193,8 @@ def page_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_row_mappers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per query parameter of each request, made by plain Python functions of a value and a row."""
-    with_query = _log(spark, data_dir).where(F.col("url").contains("?")).select("dt", "host", "url")
     site = map_value("host", _site_of, "string").alias("site")
-    requests = spread_narrow_scan(with_query).select("dt", site, "url")
+    requests = spread_narrow_scan(_log(spark, data_dir).select("dt", "host", "url")).select("dt", site, "url")
     schema = "dt string, site string, position int, param string, value string"
     return flat_map_rows(requests, _query_parameters, schema)
 
@@ -205,7 +204,7 @@ def _site_of(host: str) -> str:
 
 
 def _query_parameters(request: dict) -> Iterator[dict]:
-    pieces = filter(None, request["url"].partition("?")[2].split("&"))
+    pieces = filter(None, (request["url"] or "").partition("?")[2].split("&"))
     for position, piece in enumerate(pieces):
         param, equals, value = piece.partition("=")
         yield request | {"position": position, "param": param, "value": value if equals else None}

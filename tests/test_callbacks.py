@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import callbacks
-from tests.helpers import rows, table
+from tallymill.plans import outlets, traffic
+from tests.helpers import rows, table, write_table
 
 
 @pytest.fixture
@@ -55,9 +56,25 @@ def test_group_functions_see_whole_groups_and_their_arguments(words):
     assert rows(callbacks.aggregate_groups(words, "k", {"n": (len, "int")})) == [(None, 1), (1, 2), (2, 1)]
 
 
-def test_only_hot_groups_are_condensed(spark):
-    df = spark.range(90_000).select(F.greatest(F.col("id") - 89_990, F.lit(0)).alias("k"), F.lit(1).alias("n"), "id")
-    condensed = callbacks.condense_hot_groups(df, "k", lambda piece: piece.head(1).assign(n=len(piece)))
-    assert rows(condensed.groupBy("k").sum("n")) == rows(df.groupBy("k").sum("n"))
+def test_a_combiner_sees_small_and_large_groups_alike(spark):
+    df = spark.range(90_000).selectExpr("IF(id < 4, NULL, id DIV 89990) AS k", "1 AS n", "false AS combined")
+    condensed = callbacks.condense_groups(df, "k", lambda piece: piece.head(1).assign(n=len(piece), combined=True))
+    assert rows(condensed.groupBy("k", "combined").sum("n")) == [(None, True, 4), (0, True, 89_986), (1, True, 10)]
     assert condensed.agg(F.max("n")).first()[0] < 15_000
     assert condensed.count() < 100
+
+
+def test_the_group_report_shows_a_hot_outlet_whole(spark, tmp_path, monkeypatch):
+    days = [(i, int(i < 50_000), 500.0, 1.0) for i in range(50_001)]
+    data_dir = write_table(tmp_path, "outlet_days", "report_id long, outlet_id long, sold double, energy_in double", days)
+    monkeypatch.setattr(outlets, "_sales_range", lambda group: float(len(group)))
+    sizes = outlets.custom_group_callbacks(spark, data_dir, n=1)
+    assert rows(sizes, "outlet_id", "sold_range") == [(0, 1), (1, 50_000)]
+
+
+def test_the_row_report_shows_its_mapper_every_row(spark, tmp_path, monkeypatch):
+    log = [("d", "a", "/?x=1"), ("d", "b", "/plain"), ("d", "c", None)]
+    data_dir = write_table(tmp_path, "access_log", "dt string, host string, url string", log)
+    assert rows(traffic.custom_row_mappers(spark, data_dir)) == [("d", "a", 0, "x", "1")]
+    monkeypatch.setattr(traffic, "_query_parameters", lambda request: [request])
+    assert rows(traffic.custom_row_mappers(spark, data_dir), "site") == [("a",), ("b",), ("c",)]
