@@ -20,11 +20,17 @@ def parse_json(column: ColumnOrName, data_type: str) -> Column:
     :func:`json_integer` or :func:`json_number`.
 
     On its own ``from_json`` overlooks whatever follows the first value and takes a lone object for an
-    array. Decoding the text as the first of two list elements rules out both.
+    array. The text is therefore decoded between two keys that hold its own checksum. No text can forge
+    those, so they are the only two keys only if all that lies between them is one value.
     """
-    wrapped = F.concat(F.lit('{"items":['), column, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, damage string", _STRICT)
-    return bind(parsed, lambda doc: F.when(doc.damage.isNull() & (F.size(doc.items) == 2), doc.items[0]))
+
+    def between_seals(seal: Column) -> Column:
+        wrapped = F.concat(F.lit('{"items":{"'), seal, F.lit('":'), column, F.lit(',"/'), seal, F.lit('":null}}'))
+        parsed = F.from_json(wrapped, f"items map<string, {data_type}>, damage string", _STRICT)
+        seals = F.array(seal, F.concat(F.lit("/"), seal))
+        return bind(parsed, lambda doc: F.when(doc.damage.isNull() & (F.map_keys(doc.items) == seals), doc.items[seal]))
+
+    return bind(F.md5(column), between_seals)
 
 
 def json_integer(variant: ColumnOrName) -> Column:

@@ -58,16 +58,18 @@ def dated_figures(rows: DataFrame) -> DataFrame:
     return stack(dated.where(F.isnotnull("quarter_end")), ["area", "quarter_end"], MACRO_FIGURES)
 
 
-def load_pairs(spark: SparkSession, paths: Paths, table: str, *, overwrite: bool = False) -> None:
+def load_pairs(
+    spark: SparkSession, paths: Paths, table: str, *, overwrite: bool = False, line_end: str | None = None
+) -> None:
     """Load warehouse text files into a key-value table, which is created if absent."""
     catalog.create_table(spark, table, PAIRS_SCHEMA)
-    rows = read_warehouse_text(spark, paths, spark.table(table).schema)
+    rows = read_warehouse_text(spark, paths, spark.table(table).schema, line_end)
     catalog.write_table(rows, table, overwrite=overwrite)
 
 
-def read_people(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_people(spark: SparkSession, paths: Paths, line_end: str | None = None) -> DataFrame:
     """People from JSON-lines files. A person whose age is no integer is kept, with a null age."""
-    return read_json_lines(spark, paths, "name string, age variant").withColumn("age", json_integer("age"))
+    return read_json_lines(spark, paths, "name string, age variant", line_end).withColumn("age", json_integer("age"))
 
 
 def age_counts(people: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.columns import bind, with_column_once
 from tallymill.functions.json import json_number, parse_json
-from tallymill.operators.joins import cogroup_metrics
+from tallymill.operators.joins import attach_group_stats, cogroup_metrics
 from tallymill.operators.reshape import flatten_records
 from tallymill.operators.sets import dedupe_by_key
+from tallymill.scratch import materialize
 
 _FOOD_TYPE = "struct<id bigint, description string, manufacturer string, group string, nutrients {}>"
 _ENTRIES_TYPE = "array<struct<value {}, units string, description string, group string>>"
@@ -60,3 +61,28 @@ def load_audit(decoded: DataFrame, entries: DataFrame) -> DataFrame:
     documents = {"n_docs": F.lit(1), "n_rejected_docs": F.isnull("id").cast("int")}
     duplicates = {"n_duplicate_entries": F.col("copies") - 1}
     return cogroup_metrics([(decoded, documents), (entries, duplicates)], [])
+
+
+def catalog_entries(records: DataFrame) -> DataFrame:
+    """One row per record of an inferred schema, with the lengths of its lists and the size of its food group.
+
+    A field that no record has is null, and a list that is absent or is no list has the length 0.
+    """
+    types = dict(records.dtypes)
+
+    def field(name: str, kind: str = "string") -> Column:
+        return (F.col(name) if name in types else F.lit(None)).try_cast(kind)
+
+    def length(name: str) -> Column:
+        is_list = types.get(name, "").startswith("array")
+        return F.zeroifnull(F.array_size(name) if is_list else F.json_array_length(field(name)))
+
+    entries = records.select(
+        field("id", "bigint").alias("id"),
+        field("description").alias("food"),
+        field("group").alias("fgroup"),
+        field("manufacturer").alias("manufacturer"),
+        length("portions").alias("n_portions"),
+        length("nutrients").alias("n_nutrients"),
+    )
+    return attach_group_stats(materialize(entries), "fgroup", {"group_size": F.nullifzero(F.count("fgroup"))})

@@ -1,12 +1,13 @@
 """Daily price bars: cleaning the deliveries, and summaries by symbol, week and weekday."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.columns import with_column_once
+from tallymill.columns import aliased, with_column_once
 from tallymill.functions.aggregates import correlation, value_range, variance, weighted_mean
 from tallymill.functions.dates import parse_date, week_start
 from tallymill.functions.numbers import finite, positive
@@ -23,6 +24,11 @@ PRICES = ("open_px", "high_px", "low_px", "close_px")
 DELIVERY_SCHEMA = """line_id bigint, symbol string, trade_date string,
                      open_px double, high_px double, low_px double, close_px double, volume double"""
 DELIVERY_DATE_LAYOUT = "dd-MM-yyyy"
+
+# What turnover needs of an exchange's price file, and where those fields stand in it.
+TRADE_SCHEMA = "symbol string, trade_date date, line_id bigint, close_px double, volume double"
+TRADE_POSITIONS = (0, 1, 2, 6, 7)
+
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri")
 
 # Clean bars have one row per symbol and day.
@@ -43,9 +49,26 @@ def clean_bars(delivered: DataFrame) -> DataFrame:
     return bars.select("symbol", "trade_date", F.weekday("trade_date").alias("weekday"), *PRICES, "volume")
 
 
-def read_bar_files(spark: SparkSession, paths: Paths, *, null: str = "", multiline: bool = False) -> DataFrame:
+def read_bar_files(spark: SparkSession, paths: Paths, *, null: str = "") -> DataFrame:
     """Clean bars from headerless CSV deliveries; a bad date or number rejects only its row."""
-    return clean_bars(read_csv(spark, paths, DELIVERY_SCHEMA, header=False, null=null, multiline=multiline))
+    return clean_bars(read_csv(spark, paths, DELIVERY_SCHEMA, header=False, null=null))
+
+
+def read_trades(spark: SparkSession, paths: Paths, positions: Sequence[int] = TRADE_POSITIONS) -> DataFrame:
+    """The columns of ``TRADE_SCHEMA``, picked from headerless price files; a bad one rejects only its record."""
+    return read_csv(spark, paths, TRADE_SCHEMA, header=False, positions=positions, date_layout=DELIVERY_DATE_LAYOUT)
+
+
+def daily_turnover(trades: DataFrame) -> DataFrame:
+    """Each day's volume, turnover and volume-weighted close over all symbols.
+
+    Per symbol and day, the last record counts that has a finite positive close and a finite volume of 0 or more.
+    """
+    is_valid = (F.col("symbol") != "") & F.isnotnull("trade_date") & (finite("close_px") > 0) & (finite("volume") >= 0)
+    volume, turnover = F.sum("volume"), F.sum(F.col("close_px") * F.col("volume"))
+    figures = {"n_symbols": F.count("*"), "volume": volume, "turnover": turnover, "vwap": F.try_divide(turnover, volume)}
+    latest = dedupe_by_key(trades.where(is_valid), ["symbol", "trade_date"], "line_id")
+    return latest.groupBy("trade_date").agg(*aliased(figures))
 
 
 def summarise(bars: DataFrame) -> DataFrame:

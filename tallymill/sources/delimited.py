@@ -1,13 +1,16 @@
 """Delimited text: well-formed CSV, hand-kept files with remarks and markers, and warehouse dumps."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallymill.columns import Schema, as_struct
+from tallymill.columns import Schema, as_struct, quoted, with_column_once
+from tallymill.functions.dates import parse_date
 from tallymill.functions.text import split_pieces
 from tallymill.operators.parsing import convert_fields, csv_fields, name_fields
 from tallymill.sources.text import Paths, path_list, read_numbered_lines, scan_text
@@ -46,26 +49,53 @@ def read_csv(
     positions: Sequence[int] | None = None,
     date_layout: str = "yyyy-MM-dd",
     multiline: bool = False,
-    line_end: str = "\n",
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read CSV files by position into the given names and types; a row that does not fit them is dropped.
+    """Read CSV files into the given names and types; a record that does not fit them is dropped.
+
+    Columns are taken from the ``positions``, from 0, whatever else a record holds. Without those they are matched
+    by the names in the ``header``, and without that they are all the fields in order. Files whose headers differ
+    are refused; :func:`tallymill.sources.inferred.read_inferred_csv` reads such a mix.
 
-    ``positions`` picks the fields, from 0, that the columns come from. Set ``multiline`` only if quoted
-    fields may hold line breaks, because each file then goes to one task.
+    Any line end is accepted unless one is named. Set ``multiline`` only if quoted fields may hold line breaks,
+    because each file then goes to one task; name the ``line_end`` as well to keep those breaks exactly as written.
     """
-    wanted = as_struct(schema)
-    reader = spark.read.options(
-        **_LOSSLESS, sep=separator, nullValue=null, header=header, multiLine=multiline, lineSep=line_end
-    )
+    wanted, files = as_struct(schema), path_list(paths)
+    reader = csv_reader(spark, separator, multiline, line_end).options(nullValue=null, header=header)
+    if positions is not None:
+        fields, places = [f"_{place}" for place in range(max(positions) + 1)], positions
+    else:
+        fields = (reader.csv(files).columns if header else None) or wanted.names
+        if missing := [name for name in wanted.names if name not in fields]:
+            raise ValueError(f"the header of {paths} lacks the column(s) {', '.join(missing)}")
+        reader, places = reader.option("enforceSchema", False), [fields.index(name) for name in wanted.names]
+
+    # Spark notices a wrong number of fields only while it reads all of them, so none is left to column pruning.
+    raw = reader.csv(files, text_schema([*fields, "_misfit"]), columnNameOfCorruptRecord="_misfit")
+    records = with_column_once(raw, "_fields", F.array(*map(quoted, raw.columns))).select("_fields")
     if positions is None:
-        return reader.csv(path_list(paths), wanted, dateFormat=date_layout, mode="DROPMALFORMED")
-    # Spark calls a row with further fields malformed, so picked fields are read as text and checked here.
-    raw = reader.csv(path_list(paths), ", ".join(f"_field_{i} string" for i in range(max(positions) + 1)))
-    sources = {name: F.col(f"_field_{i}") for name, i in zip(wanted.names, positions, strict=True)}
-    typed = convert_fields(raw.withColumns(sources), wanted, date_layout=date_layout)
-    for name, text in sources.items():
-        typed = typed.where(text.isNull() | F.isnotnull(name))
-    return typed.select(*wanted.names)
+        records = records.where(F.element_at("_fields", -1).isNull())
+    texts = [F.col("_fields")[place] for place in places]
+    values = [typed_field(text, column, date_layout) for text, column in zip(texts, wanted, strict=True)]
+    fits = [text.isNull() | F.col("_values")[name].isNotNull() for text, name in zip(texts, wanted.names)]
+    typed = with_column_once(records, "_values", F.struct(*values))
+    return typed.where(reduce(operator.and_, fits)).select("_values.*")
+
+
+def typed_field(text: Column, column: T.StructField, date_layout: str) -> Column:
+    """A field's text under the name and as the type of ``column``; null if it does not fit."""
+    is_date = column.dataType == T.DateType()
+    return (parse_date(text, date_layout) if is_date else text.try_cast(column.dataType)).alias(column.name)
+
+
+def csv_reader(spark: SparkSession, separator: str, multiline: bool, line_end: str | None) -> DataFrameReader:
+    """Spark's reader, set to standard quoting and to trim nothing."""
+    reader = spark.read.options(**_LOSSLESS, sep=separator, multiLine=multiline)
+    return reader.option("lineSep", line_end) if line_end else reader
+
+
+def text_schema(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
 @dataclass(frozen=True)
@@ -88,7 +118,7 @@ class TextLayout:
     null_markers: Sequence[str] = ()
     column_null_markers: Mapping[str, Sequence[str]] = field(default_factory=dict)
     date_layout: str = "yyyy-MM-dd"
-    line_end: str = "\n"
+    line_end: str | None = None
 
     @property
     def ignored_lines(self) -> list[int]:
@@ -127,9 +157,11 @@ class TextLayout:
         return split_pieces("line_text", self.separator)
 
 
-def read_warehouse_text(spark: SparkSession, paths: Paths, schema: T.StructType) -> DataFrame:
+def read_warehouse_text(
+    spark: SparkSession, paths: Paths, schema: T.StructType, line_end: str | None = None
+) -> DataFrame:
     """Read Hive's default text format as Hive does: missing fields are null and further ones ignored."""
-    lines = scan_text(spark, paths, keep_blank=True).where(F.col("line_text") != "")
+    lines = scan_text(spark, paths, keep_blank=True, line_end=line_end).where(F.col("line_text") != "")
     fields = F.split("line_text", WAREHOUSE_SEPARATOR)
     texts = lines.select(*[F.get(fields, place).alias(name) for place, name in enumerate(schema.names)])
     return convert_fields(texts, schema, null_markers=[WAREHOUSE_NULL])

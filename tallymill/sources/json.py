@@ -11,19 +11,28 @@ from tallymill.sources.text import Paths, path_list, scan_text
 log = logging.getLogger(__name__)
 
 
-def read_json_lines(spark: SparkSession, paths: Paths, schema: str | None = None) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, paths: Paths, schema: str | None = None, line_end: str | None = None
+) -> DataFrame:
     """One row per line that is a JSON object of the given fields; other lines are left out.
 
     Without a ``schema`` it is inferred, which costs a further pass over the files. The schema is logged.
     """
     if schema is None:
         schema = spark.read.json(path_list(paths), mode="DROPMALFORMED").schema.toDDL()
-    records = decode_json(scan_text(spark, paths), "line_text", f"struct<{schema}>", "record")
+    records = decode_json(scan_text(spark, paths, line_end=line_end), "line_text", f"struct<{schema}>", "record")
     rows = records.where(F.isnotnull("record")).select("record.*")
     log.info("Reading JSON lines as\n%s", rows.schema.treeString())
     return rows
 
 
 def read_json_documents(spark: SparkSession, paths: Paths, schema: str | None = None) -> DataFrame:
-    """Read files that each hold one JSON object or one array of objects, over any number of lines."""
-    return spark.read.json(path_list(paths), schema, multiLine=True, mode="DROPMALFORMED")
+    """Read files that each hold one JSON object or one array of objects, over any number of lines.
+
+    Each file goes to one task. Without a ``schema`` it is inferred from all records, a field of mixed kinds
+    becomes text, and a file that is not JSON is an error. A value that does not fit is null. The schema is logged.
+    """
+    found = schema or spark.read.json(path_list(paths), multiLine=True, mode="FAILFAST").schema
+    rows = spark.read.json(path_list(paths), found, multiLine=True)
+    log.info("Reading JSON documents as\n%s", rows.schema.treeString())
+    return rows

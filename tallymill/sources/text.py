@@ -1,17 +1,19 @@
 """Text files as tables of lines, in the column ``line_text``.
 
-A line ends at a line feed, and a carriage return is data, unless another ``line_end`` is given.
+A line ends at LF, CRLF or a lone CR, also mixed in one file. With a ``line_end``, only that ends a line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.columns import ColumnOrName, Names, as_list, require_columns
 from tallymill.functions.text import is_blank
+from tallymill.operators.joins import lookup
 from tallymill.operators.parsing import name_fields
-from tallymill.scratch import materialize
 from tallymill.session import session_setting
 
 Paths = str | Sequence[str]
@@ -31,7 +33,7 @@ def scan_text(
     *,
     keep_blank: bool = False,
     folder_keys: Sequence[str] = (),
-    line_end: str = "\n",
+    line_end: str | None = None,
 ) -> DataFrame:
     """The lines of all files under ``paths``; a missing path is an error.
 
@@ -47,28 +49,33 @@ def scan_text(
 
 
 def read_numbered_lines(
-    spark: SparkSession, paths: Paths, *, folder_keys: Sequence[str] = (), line_end: str = "\n"
+    spark: SparkSession, paths: Paths, *, folder_keys: Sequence[str] = (), line_end: str | None = None
 ) -> DataFrame:
     """Every line, blank ones too, with its ``file_path`` and its physical ``line_no`` from 0.
 
-    A large file is still read by many tasks. Each numbers its own block, and the blocks' sizes then
-    give their offsets, so the lines themselves are neither sorted nor gathered by file.
+    A large file is still read by many tasks. Each numbers its own blocks as they stream by, and a first pass
+    that only counts gives the blocks' offsets, so the lines are neither copied, sorted nor gathered by file.
     """
     lines = scan_text(spark, paths, keep_blank=True, folder_keys=folder_keys, line_end=line_end)
-    stored = materialize(
-        lines.select(
-            "*",
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    )
+    placed = lines.select("*", "_metadata.file_path", F.col("_metadata.file_block_start").alias("_block"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("_serial")
-    blocks = stored.groupBy("file_path", "_block").agg(shift.alias("_shift"))
-    return stored.join(blocks, ["file_path", "_block"], "left").select(
-        *lines.columns, "file_path", (F.col("_serial") + F.col("_shift")).alias("line_no")
-    )
+    offsets = placed.groupBy("file_path", "_block").agg(F.sum(F.count("*")).over(earlier).alias("_offset")).dropna()
+    marked = placed.withColumn("line_no", F.xxhash64("file_path", "_block"))
+    numbered = marked.mapInArrow(_number_runs, marked.schema.toDDL())
+    shifted = lookup(numbered, offsets, ["file_path", "_block"], one_pass=True)
+    return shifted.select(*lines.columns, "file_path", (F.col("line_no") + F.zeroifnull("_offset")).alias("line_no"))
+
+
+def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column by each row's place in its run of equal values."""
+    last_mark, carried = None, 0
+    for batch in filter(len, batches):
+        last, place = batch.num_columns - 1, np.arange(len(batch))
+        marks = batch[last].to_numpy()
+        first_start = -carried if marks[0] == last_mark else 0
+        numbers = place - np.maximum.accumulate(np.where(np.r_[False, marks[1:] != marks[:-1]], place, first_start))
+        last_mark, carried = marks[-1], numbers[-1] + 1
+        yield batch.set_column(last, batch.schema.field(last), pa.array(numbers))
 
 
 def parse_mapping(lines: DataFrame, order: ColumnOrName, by: Names = ()) -> DataFrame:
@@ -84,7 +91,7 @@ def parse_mapping(lines: DataFrame, order: ColumnOrName, by: Names = ()) -> Data
     )
 
 
-def read_mapping(spark: SparkSession, paths: Paths, line_end: str = "\n") -> DataFrame:
+def read_mapping(spark: SparkSession, paths: Paths, line_end: str | None = None) -> DataFrame:
     """Mapping files, taken in order of their paths, as a lookup. They may be empty but not missing."""
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     lines = scan_text(spark, paths, keep_blank=True, line_end=line_end)

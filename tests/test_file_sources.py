@@ -10,14 +10,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
-from tallymill.jobs import feeds, prices
+from tallymill.jobs import feeds, foods, prices
 from tallymill.operators.parsing import csv_fields
 from tallymill.session import session_setting
 from tallymill.sources import axes
 from tallymill.sources.delimited import TextLayout, read_csv, read_warehouse_text, write_csv
+from tallymill.sources.inferred import read_inferred_csv
 from tallymill.sources.json import read_json_documents, read_json_lines
 from tallymill.sources.text import read_mapping, read_numbered_lines, scan_text
-from tests.helpers import in_order, rows, table
+from tests.helpers import INF, in_order, plan_of, rows, table
 
 
 @pytest.fixture
@@ -38,7 +39,8 @@ def tiny_blocks(spark):
 
 def test_several_paths_are_scanned_without_blank_lines(spark, file_of):
     paths = file_of("a", " \t", "", name="one") + "," + file_of("b\rc", name="two")
-    assert rows(scan_text(spark, paths)) == [("a",), ("b\rc",)]
+    assert rows(scan_text(spark, paths)) == [("a",), ("b",), ("c",)]
+    assert rows(scan_text(spark, paths, line_end="\n")) == [("a",), ("b\rc",)]
     with pytest.raises(ValueError, match="blank"):
         scan_text(spark, paths + ", ")
 
@@ -49,7 +51,9 @@ def test_lines_keep_their_physical_numbers_across_blocks(spark, file_of, tmp_pat
     file_of(*lines)
     (tmp_path / "zipped.txt.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     numbered = read_numbered_lines(spark, str(tmp_path))
-    assert rows(numbered, "line_no", "line_text") == sorted(list(enumerate(lines)) * 2)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert rows(numbered, "line_no", "line_text") == sorted(list(enumerate(lines)) * 2)
+    assert "FileScan text" in plan_of(numbered)
 
 
 @pytest.mark.usefixtures("tiny_blocks")
@@ -76,7 +80,8 @@ def test_csv_survives_writing_and_reading(spark, tmp_path):
     records = list(zip(texts, reversed(texts), range(len(texts))))
     df, path = table(spark, "a string, b string, n int", records), str(tmp_path / "out")
     write_csv(df, path, separator="|", null="NULL")
-    assert rows(read_csv(spark, path, df.schema, separator="|", null="NULL", multiline=True)) == in_order(records)
+    back = read_csv(spark, path, df.schema, separator="|", null="NULL", multiline=True, line_end="\n")
+    assert rows(back) == in_order(records)
 
 
 def test_csv_is_written_with_the_chosen_dialect_and_never_over_a_folder(spark, tmp_path):
@@ -95,6 +100,45 @@ def test_csv_columns_can_be_picked_by_position(spark, file_of):
     assert rows(picked) == [(None, date(2011, 2, 2)), (344.17, date(2011, 1, 28))]
 
 
+def test_any_line_end_reads_alike(spark, file_of):
+    path = file_of("t,n\r", "a,1\r", "b,2")
+    assert rows(read_csv(spark, path, "t string, n int")) == [("a", 1), ("b", 2)]
+    assert rows(read_mapping(spark, file_of("7\tgame\r"))) == [("7", "game", 1)]
+
+
+def test_numbers_with_an_exponent_survive_picking(spark, tmp_path):
+    values = [(0.0001,), (5.0,), (21144800.0,)]
+    write_csv(table(spark, "x double", values), str(tmp_path / "out"))
+    assert rows(read_csv(spark, str(tmp_path / "out"), "y double", positions=[0])) == values
+
+
+def test_the_same_records_are_dropped_whichever_columns_are_used(spark, file_of):
+    records = read_csv(spark, file_of("a,b", "1,2", "3,x", "4", "5,6,7"), "a int, b int")
+    assert (records.count(), rows(records, "a"), rows(records)) == (1, [(1,)], [(1, 2)])
+
+
+def test_columns_are_matched_by_their_header_or_refused(spark, file_of, tmp_path):
+    path = file_of("b,other,a", "1,x,2")
+    assert rows(read_csv(spark, path, "a int, b int")) == [(2, 1)]
+    with pytest.raises(ValueError, match="lacks the column.* c"):
+        read_csv(spark, path, "a int, c int")
+    file_of("a,other,b", "1,x,2", name="swapped.txt")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
+def test_names_and_types_are_found_across_files_of_different_layouts(spark, file_of, tmp_path):
+    file_of("n,x,big,note,day,none", '1,2,1,"a\r\n""b"",",2015-01-02,NA', name="a.csv")
+    file_of("note,big,x,n\r", ' 7,9223372036854775808,-inf,"NaN"\r', '"c\r\nd\ne",,1e3,-4\r', name="b c.csv")
+    loaded = read_inferred_csv(spark, str(tmp_path), ["day"])
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "double", "string", "date", "string"]
+    assert rows(loaded) == [
+        (None, -INF, 2.0**63, " 7", None, None),
+        (-4, 1000.0, None, "c\r\nd\ne", None, None),
+        (1, 2.0, 1.0, 'a\r\n"b",', date(2015, 1, 2), None),
+    ]
+
+
 def test_strict_fields_agree_with_the_csv_module(spark):
     texts = awkward_texts('a," \\', 300)
     records = [texts[i : i + 3] for i in range(0, len(texts), 3)] + [['x"' * 50_000], ["a,"] * 20_000]
@@ -146,6 +190,11 @@ def test_a_bad_price_row_leaves_the_earlier_bar(spark, file_of):
     assert rows(prices.read_bar_files(spark, path)) == [("A", date(2011, 1, 3), 0, 1, 2, 3, 4, None)]
 
 
+def test_a_stray_quote_costs_only_its_own_bar(spark, file_of):
+    path = file_of("1,A,03-01-2011,1,1,1,1,1", '2,B,03-01-2011,"1,1,1,1,1', "3,C,03-01-2011,1,1,1,1,1")
+    assert rows(prices.read_bar_files(spark, path), "symbol") == [("A",), ("C",)]
+
+
 def test_json_lines_with_a_declared_or_an_inferred_schema(spark, file_of):
     sound = ['{"name":"Ana"}', '{"name":"Bo","age":30}', '{"name":"Cy","age":19}']
     inferred = read_json_lines(spark, file_of(*sound, '{"name":"cu'))
@@ -159,6 +208,13 @@ def test_a_json_document_may_be_one_array_over_many_lines(spark, file_of):
     assert rows(read_json_documents(spark, path)) == [(1, ["a"]), (2, None)]
 
 
+def test_food_records_of_mixed_and_missing_fields_all_stay(spark, file_of, tmp_path):
+    file_of('[{"id": 1, "group": "g", "portions": [{}, {}], "rare": 1.5},', '{"id": 1, "portions": "none", "rare": ""}]')
+    file_of("[]", name="empty.json")
+    entries = foods.catalog_entries(read_json_documents(spark, str(tmp_path)))
+    assert rows(entries) == [(1, None, None, None, 0, 0, None), (1, None, "g", None, 2, 0, 1)]
+
+
 def test_tables_from_code_and_grids(spark):
     assert rows(axes.from_records(spark, [{"a": 1, "other": 2}], "a int, b string")) == [(1, None)]
     keyed = axes.from_keyed_columns(spark, {"x": {1: 2.5}, "y": {1: 3.5, 2: 4.5}}, "year int, x double, y double")

@@ -183,6 +183,7 @@ def test_json_must_be_exactly_one_value_of_the_declared_type(each):
     assert each("string", sound, parse_json("x", "struct<a bigint>")) == [{"a": 1}, {"a": None}, {"a": None}]
     # Deliberately broken texts, made up for this test.
     broken = ['{"a":1}x', '{"a":1}{"a":2}', '{"a":1},{}', '{"a":"1"}', '{"a":1.5}', "{'a':1}", '{"a":', '[{"a":1}]']
+    broken += ['{"a":1},null]} <html>', '{"a":1}}} x', '{"a":1},"/":null}} x', '{}},"items":{"":{"a":1}', '{},"k":{}']
     assert set(each("string", [*broken, "null", "7", "", None], parse_json("x", "struct<a bigint>"))) == {None}
     assert each("string", ['{"a":1}', "[]"], parse_json("x", "array<struct<a bigint>>")) == [None, []]
 
