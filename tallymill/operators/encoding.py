@@ -9,39 +9,39 @@ from pyspark.sql import functions as F
 from tallymill.columns import ColumnOrName, as_column
 from tallymill.functions.recode import indicator
 
-DEFAULT_MAX_CATEGORIES = 10_000
 
-
-def categories(df: DataFrame, column: ColumnOrName, limit: int = DEFAULT_MAX_CATEGORIES) -> list:
+def categories(df: DataFrame, column: ColumnOrName, limit: int | None = None) -> list:
     """The sorted distinct filled values, for use as indicators or pivot labels.
 
-    Each value widens every row of the result, so more than ``limit`` of them is refused, never cut off.
+    Each value widens every row of the result. A caller who sets a ``limit`` gets an error beyond it, never a cut.
     """
     distinct = df.select(as_column(column).alias("value")).dropna().distinct()
-    values = [row.value for row in distinct.orderBy("value").limit(limit + 1).collect()]
-    if len(values) > limit:
+    values = sorted(row.value for row in (distinct if limit is None else distinct.limit(limit + 1)).collect())
+    if limit is not None and len(values) > limit:
         raise ValueError(f"more than {limit} distinct values: keep them in long form, or raise the limit")
     return values
 
 
 def flag_array(tags: ColumnOrName, values: Sequence[Any]) -> Column:
     """One 0 or 1 per value, telling whether the array ``tags`` holds it."""
-    return F.array(*[indicator(F.array_contains(tags, value)) for value in values]).cast("array<int>")
+    if not values:
+        return F.array().cast("array<int>")
+    return F.transform(F.lit(list(values)), lambda value: indicator(F.array_contains(tags, value)))
 
 
 def multi_hot(tags: ColumnOrName, values: Sequence[Any], prefix: str) -> list[Column]:
     """One column ``<prefix><value>`` per value, telling whether the array ``tags`` holds it."""
-    names = _column_names(values, prefix)
+    names = column_names(values, prefix)
     return [indicator(F.array_contains(tags, value)).alias(name) for value, name in zip(values, names)]
 
 
 def one_hot(column: ColumnOrName, values: Sequence[Any], prefix: str) -> list[Column]:
     """One column ``<prefix><value>`` per value, telling whether ``column`` equals it."""
-    names = _column_names(values, prefix)
+    names = column_names(values, prefix)
     return [indicator(as_column(column) == value).alias(name) for value, name in zip(values, names)]
 
 
-def _column_names(values: Sequence[Any], prefix: str) -> list[str]:
+def column_names(values: Sequence[Any], prefix: str = "") -> list[str]:
     """Spark and most catalogs ignore case in names, so 'drama' after 'Drama' becomes 'drama_2'."""
     names, taken = [], set()
     for value in values:

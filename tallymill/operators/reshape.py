@@ -1,7 +1,8 @@
 """Reshaping between long and wide tables.
 
-A wide table's columns are part of its schema, so the values that become columns are always passed in as
-``labels``, a mapping from value to column label. Each pivot is then one pre-aggregated shuffle.
+A wide table's columns are part of its schema, so the values that become columns are passed in as ``labels``, a
+mapping from value to column label. Each pivot is then one pre-aggregated shuffle. With None for ``labels`` they are
+found from the data by :func:`found_labels`, which costs a further pass.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,14 +11,23 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.columns import ColumnOrName, Names, aliased, as_column, as_list
+from tallymill.columns import ColumnOrName, Names, aliased, as_column, as_list, quoted
 from tallymill.functions.numbers import row_sum
+from tallymill.operators.encoding import categories, column_names
 
+Labels = Mapping[Any, str] | None
 Measure = tuple[Callable[[Column], Column], ColumnOrName]
 
 MARGIN_LABEL = "All"
 
 
+def found_labels(df: DataFrame, column: ColumnOrName) -> dict[Any, str]:
+    """A label for each filled value, in ascending order: its text, numbered if it differs only in case from an
+    earlier label, from the margin's or from a column of ``df``."""
+    values, taken = categories(df, column), [MARGIN_LABEL, *df.columns]
+    return dict(zip(values, column_names([*taken, *values])[len(taken) :]))
+
+
 def stack(
     df: DataFrame,
     ids: Names,
@@ -33,14 +43,14 @@ def stack(
 
 
 def unstack(
-    df: DataFrame, index: Names, column: str, labels: Mapping[Any, str], values: Names, clashes: str | None = None
+    df: DataFrame, index: Names, column: str, labels: Labels, values: Names, clashes: str | None = None
 ) -> DataFrame:
     """Long to wide without aggregating. Columns are the labels, or ``<value>_<label>`` for several values.
 
     A cell that comes twice is never picked from or averaged. It fails the job, unless ``clashes`` names a
     column in which to list the labels of such cells; the cells themselves are then null.
     """
-    keys, values, conditions = as_list(index), as_list(values), _conditions(column, labels)
+    keys, values, conditions = as_list(index), as_list(values), _conditions(df, column, labels)
     repeated = {label: F.count_if(condition) > 1 for label, condition in conditions.items()}
     cells = {
         label if len(values) == 1 else f"{value}_{label}": F.when(~repeated[label], F.max(F.when(own, F.col(value))))
@@ -59,7 +69,7 @@ def pivot_table(
     df: DataFrame,
     index: Names,
     column: ColumnOrName,
-    labels: Mapping[Any, str],
+    labels: Labels,
     measures: Mapping[str, Measure],
     *,
     names: str = "{measure}_{label}",
@@ -72,7 +82,7 @@ def pivot_table(
     both computed from the rows themselves rather than from cells. In that row the index reads 'All' and
     ``is_margin`` is true, which tells it from a real value 'All'.
     """
-    keys, conditions = as_list(index), _conditions(column, labels)
+    keys, conditions = as_list(index), _conditions(df, column, labels)
     if margins:
         # Grouping sets give nothing at all for an empty table, so add a row that counts for no cell.
         stand_in = df.sparkSession.range(0, 1, numPartitions=1).select(F.lit(False).alias("_counts"))
@@ -88,11 +98,11 @@ def pivot_table(
     wide = df.groupingSets([keys, []], *keys).agg(*aliased(flags | cells)).where("is_margin OR _occurs")
     margin_label = F.when(F.col("is_margin"), MARGIN_LABEL)
     shown = {key: margin_label.otherwise(F.col(key).cast("string")) for key in keys}
-    return wide.select("is_margin", *aliased(shown), *cells)
+    return wide.select("is_margin", *aliased(shown), *map(quoted, cells))
 
 
 def crosstab(
-    df: DataFrame, index: Names, column: ColumnOrName, labels: Mapping[Any, str], *, margins: bool = False
+    df: DataFrame, index: Names, column: ColumnOrName, labels: Labels = None, *, margins: bool = False
 ) -> DataFrame:
     """Count rows per index row and label, in columns ``n_<label>``; an empty cell is 0."""
     return pivot_table(df, index, column, labels, {"n": (F.count, F.lit(1))}, margins=margins)
@@ -118,7 +128,8 @@ def flatten_records(df: DataFrame, records: ColumnOrName, keep: Names, *, outer:
     return df.select(*as_list(keep), F.inline_outer(records) if outer else F.inline(records))
 
 
-def _conditions(column: ColumnOrName, labels: Mapping[Any, str]) -> dict[str, Column]:
+def _conditions(df: DataFrame, column: ColumnOrName, labels: Labels) -> dict[str, Column]:
+    labels = found_labels(df, column) if labels is None else labels
     return {label: as_column(column).eqNullSafe(value) for value, label in labels.items()}
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.columns import quoted
 from tallymill.functions import patterns, text
 from tallymill.functions.recode import cut
 from tallymill.jobs import gifts
@@ -14,13 +15,13 @@ from tallymill.operators.cleaning import demean
 from tallymill.operators.encoding import categories, flag_array, one_hot
 from tallymill.operators.ordering import SortedRows, top_n
 from tallymill.operators.quantiles import quantiles
-from tallymill.operators.reshape import MARGIN_LABEL
+from tallymill.operators.reshape import MARGIN_LABEL, found_labels, pivot_table
 from tallymill.operators.sets import flag_duplicates, union_tagged
 from tallymill.operators.statistics import describe, profile
 from tallymill.plans.inputs import feed_mapping
 from tallymill.scratch import scratch_path
 from tallymill.sources.delimited import read_csv, write_csv
-from tallymill.sources.tables import load_table
+from tallymill.sources.tables import load_table, save_table
 
 # The candidates and parties that are compared, with the labels of their columns.
 MAIN_CANDIDATES = {"Velmoru, Tiskal": "velmoru", "Drazhun, Okkemi": "drazhun"}
@@ -145,6 +146,26 @@ def candidate_tail_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles(filings, "cand_nm", AMOUNT, {"low_amount": 0.05, "high_amount": 0.95}, method="rank")
 
 
+def employer_candidate_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The total and number of gifts for every employer and every candidate in the data; null names a margin.
+
+    The wide table, with two columns per candidate, is stored as ``employer_gifts``.
+    """
+    taken = gifts.gifts_to(_contributions(spark, data_dir))
+    named = taken.select(F.col("contbr_employer").alias("employer"), "cand_nm", AMOUNT).dropna()
+    labels, measures = found_labels(named, "cand_nm"), {"total": (F.sum, AMOUNT), "n_gifts": (F.count, AMOUNT)}
+    wide = pivot_table(named, "employer", "cand_nm", labels, measures, fill=0, margins=True).where("n_gifts_all > 0")
+    cells = [
+        F.struct(
+            F.lit(candidate).cast("string").alias("cand_nm"),
+            *[F.col(quoted(f"{measure}_{label}")).alias(measure) for measure in measures],
+        )
+        for candidate, label in (labels | {None: MARGIN_LABEL.lower()}).items()
+    ]
+    stored = save_table(wide, output_dir or scratch_path(spark, "output"), "employer_gifts")
+    return stored.select(F.when(~F.col("is_margin"), F.col("employer")).alias("employer"), F.inline(F.array(*cells)))
+
+
 def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund beside each gift that it might undo, and whether the two cancel out."""
     return gifts.refund_pairs(_contributions(spark, data_dir))
@@ -156,7 +177,7 @@ def contributions_csv_export(spark: SparkSession, data_dir: str, output_dir: str
     path = f"{output_dir or scratch_path(spark, 'output')}/contributions.csv"
     write_csv(contributions, path, separator="|", null="NULL", header=True, columns=EXPORT_COLUMNS)
     schema = contributions.select(*EXPORT_COLUMNS).schema
-    return read_csv(spark, [path], schema, separator="|", null="NULL", header=True, multiline=True)
+    return read_csv(spark, [path], schema, separator="|", null="NULL", header=True, multiline=True, line_end="\n")
 
 
 def email_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

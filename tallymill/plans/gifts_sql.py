@@ -196,3 +196,17 @@ SELECT contribution_id,
                  ELSE upper(name[i]) END FOR i IN range(1, length(name) + 1)], '') END AS title_case
 FROM (SELECT contribution_id, contbr_nm AS name FROM contributions)
 """
+
+EMPLOYER_CANDIDATE_PIVOT = """
+WITH cells AS (
+    SELECT contbr_employer AS employer, cand_nm, sum(contb_receipt_amt) AS total, count(*) AS n_gifts
+    FROM contributions WHERE contb_receipt_amt > 0 AND contbr_employer IS NOT NULL AND cand_nm IS NOT NULL
+    GROUP BY CUBE (1, 2) HAVING count(*) > 0
+), grid AS (
+    SELECT employer, unnest((SELECT list(cand_nm) FROM cells WHERE employer IS NULL)) AS cand_nm
+    FROM cells WHERE cells.cand_nm IS NULL
+)
+SELECT grid.*, coalesce(total, 0)::DECIMAL(22, 2) AS total, coalesce(n_gifts, 0) AS n_gifts
+FROM grid LEFT JOIN cells
+  ON grid.employer IS NOT DISTINCT FROM cells.employer AND grid.cand_nm IS NOT DISTINCT FROM cells.cand_nm
+"""

@@ -137,6 +137,20 @@ def test_indicators_keep_case_apart_and_refuse_too_many_values(spark):
         encoding.categories(df, "id", limit=3)
 
 
+def test_any_number_of_categories_is_encoded(spark):
+    names = spark.range(10_001).select(F.format_string("name %05d", "id").alias("name"))
+    flags = encoding.flag_array(F.array("name"), encoding.categories(names, "name"))
+    assert rows(names.where("name = 'name 10000'").select(flags)) == [([0] * 10_000 + [1],)]
+
+
+def test_pivots_find_their_own_labels(spark):
+    df = table(spark, "k int, c string, v int", [(1, "b", 1), (1, "B", 2), (2, "all", 3), (2, "x.y", 4), (2, None, 5)])
+    counts = reshape.crosstab(df, "k", "c", margins=True)
+    assert counts.columns == ["is_margin", "k", "n_B", "n_all_2", "n_b_2", "n_x.y", "n_all"]
+    assert rows(counts) == [(False, "1", 1, 0, 1, 0, 2), (False, "2", 0, 1, 0, 1, 3), (True, "All", 1, 1, 1, 1, 5)]
+    assert rows(reshape.unstack(df, "k", "c", None, "v")) == [(1, 2, None, 1, None), (2, None, 3, None, 4)]
+
+
 def test_describe_equals_pandas(spark):
     values = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, None]
     described = statistics.describe(table(spark, "x double", [(v,) for v in values]), [], "x").first()
