@@ -103,8 +103,8 @@ def bollinger(
     """Bands of ``width`` deviations on both sides of the moving average, and who lies strictly ``inside``.
 
     By default the deviation is that of the same trailing window. The ``forward`` alignment is for
-    looking back at history: it measures how far the *next* n values stray from the average of two rows
-    earlier, taking the last window near the end and wrapping to the end at the start.
+    looking back at history: it takes the deviation of the *next* n values. Rows that fewer than n follow
+    then have null bands and do not count in ``inside_share``.
     """
     if n < 2:
         raise ValueError("bands need a window of at least two rows")
@@ -118,9 +118,11 @@ def bollinger(
             "_earlier_vary": F.max(value).over(earlier) > F.min(value).over(earlier),
         }
 
-    windows = rolling(df, series, n, window_stats)
     if alignment == "forward":
-        windows = _with_forward_spread(windows, series, n)
+        windows = rolling(_with_forward_spread(df, series, value, n), series, n, window_stats)
+        windows = windows.drop("_spread").withColumnRenamed("_spread_ahead", "_spread")
+    else:
+        windows = rolling(df, series, n, window_stats)
     upper, lower = F.col("middle") + width * F.col("_spread"), F.col("middle") - width * F.col("_spread")
     # No member of a window is more than sqrt(n - 1) deviations from its mean, and it is that far only if
     # all others are equal. For that width the test is exact, where comparing doubles would be a toss-up.
@@ -131,20 +133,12 @@ def bollinger(
     return series.with_totals(bands.drop("_spread", "_earlier_vary"), share)
 
 
-def _with_forward_spread(windows: DataFrame, series: Series, n: int) -> DataFrame:
-    """The root mean square distance of a window from any centre follows from its own mean and deviation."""
-    stats, from_end = F.struct("middle", "_spread"), F.col("_length") - F.col("_row")
-    ends = {"_last": F.max(F.when(from_end == 1, stats)), "_next_to_last": F.max(F.when(from_end == 2, stats))}
-    shifted = series.framed(
-        series.with_totals(series.numbered(windows, "_row", "_length"), ends),
-        lambda window: {"_ahead": F.lead(stats, n - 1).over(window), "_behind": F.lag(stats, 2).over(window)},
-        before=2,
-        after=n - 1,
-    )
-    ahead = F.coalesce("_ahead", "_last")
-    centre = F.coalesce("_behind", F.when(F.col("_row") == 0, F.col("_next_to_last")), "_last")["middle"]
-    spread = F.hypot(ahead["_spread"], ahead["middle"] - centre)
-    return shifted.withColumn("_spread", spread).select(*windows.columns)
+def _with_forward_spread(df: DataFrame, series: Series, value: Column, n: int) -> DataFrame:
+    def spread_ahead(window: WindowSpec) -> dict[str, Column]:
+        ahead = window.rowsBetween(1, n)
+        return {"_spread_ahead": F.when(F.count(value).over(ahead) == n, F.stddev_pop(value).over(ahead))}
+
+    return series.framed(df, spread_ahead, before=0, after=n)
 
 
 def average_true_range(bars: DataFrame, series: Series, n: int = 20, *, gaps_down: bool = True) -> DataFrame:

@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import nan_to_null
 from tallymill.operators.series import Series
+from tallymill.scratch import materialize
 from tallymill.session import shuffle_width
 
 # Every fill in a run of gaps extrapolates from the fills before it, which magnifies rounding errors.
@@ -23,17 +25,17 @@ def interpolate_lagrange(df: DataFrame, series: Series, column: str, reach: int
     within ``reach`` rows on either side. Gaps are filled in order, so earlier fills count as known. A gap
     with no known neighbour stays null.
 
-    Only the gaps leave the JVM, each with its neighbours. They stream through the task in order, and
-    nothing but the last ``reach`` fills is held.
+    A gap whose neighbours are all known is a fixed weighted sum of them. Only the other gaps leave the JVM,
+    each with its neighbours. They stream through the task in order, and nothing but the last ``reach`` fills
+    is held. The input is computed once.
     """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         # Among the rows before a gap, NaN marks another gap and null a place before the series' start.
         marked = F.coalesce(column, F.lit(math.nan))
-        return {
-            "_before": F.array(*[F.lag(marked, distance).over(window) for distance in range(1, reach + 1)]),
-            "_after": F.array(*[F.lead(column, distance).over(window) for distance in range(1, reach + 1)]),
-        }
+        before = F.array(*[F.lag(marked, distance).over(window) for distance in range(1, reach + 1)])
+        after = F.array(*[F.lead(column, distance).over(window) for distance in range(1, reach + 1)])
+        return {"_before": F.when(F.col("was_gap"), before), "_after": F.when(F.col("was_gap"), after)}
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest_fills: deque[Decimal | None] = deque(maxlen=reach)
@@ -48,13 +50,24 @@ def interpolate_lagrange(df: DataFrame, series: Series, column: str, reach: int
 
     flagged = df.withColumn("was_gap", F.isnull(column))
     names = flagged.columns
-    gaps = series.framed(flagged, neighbours, before=reach, after=reach).where("was_gap")
+    framed = series.framed(flagged, neighbours, before=reach, after=reach)
+    stored = materialize(framed.withColumn(column, F.coalesce(column, _isolated_fill(reach))))
+    gaps = stored.where(F.isnull(column))
     # Gaps within reach of each other form a chain that must be filled in order; chains are independent.
     starts_chain = ~F.exists("_before", F.isnan)
     chained = series.accumulated(gaps, {"_chain": ("sum", starts_chain.cast("int"))})
     dealt = chained.repartition(shuffle_width(df.sparkSession), *series.by, "_chain")
     filled = dealt.sortWithinPartitions(*series.by, *series.order).mapInArrow(fill, flagged.schema)
-    return flagged.where(~F.col("was_gap")).unionByName(filled)
+    return stored.where(F.isnotnull(column)).select(*names).unionByName(filled)
+
+
+def _isolated_fill(reach: int) -> Column:
+    """Lagrange's formula for ``reach`` known values on both sides, whose weights are binomial; else null."""
+    total = sum(
+        (-1) ** place * math.comb(2 * reach, reach - place - 1) * (F.col("_before")[place] + F.col("_after")[place])
+        for place in range(reach)
+    )
+    return nan_to_null(F.lit(total) / math.comb(2 * reach, reach))
 
 
 def _fill_gap(before: list, after: list, latest_fills: Iterator[Decimal | None]) -> Decimal | None:

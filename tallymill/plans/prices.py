@@ -32,7 +32,7 @@ def weekly_price_summary(spark: SparkSession, data_dir: str, output_dir: str | N
     path = f"{output_dir or scratch_path(spark, 'output')}/weekly_prices.csv"
     write_csv(weeks, path, header=False)
     # No cell is null, so no printable symbol, not even an empty one, may be taken for a null marker.
-    return read_csv(spark, [path], weeks.schema, header=False, null="\0", multiline=True)
+    return read_csv(spark, [path], weeks.schema, header=False, null="\0", multiline=True, line_end="\n")
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def bollinger_bands(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 
 
 def forward_bollinger_bands(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Bands for looking back at history, whose width comes from the closes that followed each bar."""
+    """Bands for looking back at history, whose width comes from the next ``n`` closes; null where fewer follow."""
     bands = indicators.bollinger(_bars(spark, data_dir), BY_SYMBOL, "close_px", n, alignment="forward")
     return bands.select(*_BAR_KEYS, *_BAND_COLUMNS)
 

@@ -73,15 +73,14 @@ def test_bands_tell_inside_as_exact_arithmetic_does(bars, series):
 
 def forward_upper_band(closes: np.ndarray) -> np.ndarray:
     windows = np.lib.stride_tricks.sliding_window_view(closes, 5)
-    ahead = windows[np.minimum(np.arange(len(windows)) + 4, len(windows) - 1)]
-    means = windows.mean(axis=1)
-    return means + 2 * np.sqrt(np.square(ahead - np.roll(means, 2)[:, None]).mean(axis=1))
+    spreads = np.r_[windows[5:].std(axis=1), np.full(min(len(windows), 5), np.nan)]
+    return windows.mean(axis=1) + 2 * spreads
 
 
 def test_forward_bands(bars, series):
     bands = indicators.bollinger(bars, series, "close_px", alignment="forward")
     for symbol, values in by_symbol(bands, "upper_band").items():
-        np.testing.assert_allclose(values[:, 0], forward_upper_band(CLOSES[symbol]))
+        np.testing.assert_allclose(values[:, 0].astype(float), forward_upper_band(CLOSES[symbol]))
 
 
 @pytest.mark.parametrize("gaps_down", [True, False])
@@ -189,4 +188,4 @@ def test_forward_band_report(spark, data_dir, delivered_closes):
     found = by_symbol(prices.forward_bollinger_bands(spark, data_dir), "upper_band", time="trade_date")
     assert set(found) == {symbol for symbol, closes in delivered_closes.items() if len(closes) >= 5}
     for symbol, values in found.items():
-        np.testing.assert_allclose(values[:, 0], forward_upper_band(delivered_closes[symbol]))
+        np.testing.assert_allclose(values[:, 0].astype(float), forward_upper_band(delivered_closes[symbol]))
