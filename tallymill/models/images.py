@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallymill.columns import ColumnOrName
+from tallymill.columns import ColumnOrName, aliased, as_struct
 from tallymill.operators.callbacks import flat_map_rows
 from tallymill.operators.sampling import holdout_split
 from tallymill.tensors import from_matrix
@@ -28,41 +29,90 @@ CLASSES = 10
 # Validation takes a twelfth of the training images, up to this many.
 MAX_VALIDATION_IMAGES = 5000
 
+# What can be wrong with a pair of files, by the status under which it is reported.
+PROBLEMS = {
+    "unpaired": "a file is missing",
+    "unreadable": "a file does not unzip",
+    "mismatched": "images and labels do not pair up",
+}
+
+_FILE_NAME = r"^(.*/([^/]*))/([^/]+?)(?:-(\d+))?-(images|labels)(?:-idx[13]-ubyte)?\.gz\z"
+_SHARD_COLUMNS = ("shard_id", "split_name", "image_file", "label_file")
 _DECODED_SCHEMA = "shard_id bigint, split_name string, position int, label bigint, image binary, problem string"
+_AUDIT_SCHEMA = """shard_id bigint, split string, status string,
+                   n_images bigint, class_counts array<bigint>, mean_pixel double"""
 
 
 def read_shard_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair files named ``<split>-<number>-images.gz`` and ``<split>-<number>-labels.gz`` into shards."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*-*-{images,labels}.gz").load(folder)
-    split_name, number, kind = (F.regexp_extract("path", r"([^/]+)-(\d+)-(\w+)\.gz$", i) for i in (1, 2, 3))
-    return files.groupBy(number.cast("long").alias("shard_id"), split_name.alias("split_name")).agg(
-        F.first(F.when(kind == "images", F.col("content")), ignorenulls=True).alias("image_file"),
-        F.first(F.when(kind == "labels", F.col("content")), ignorenulls=True).alias("label_file"),
-    )
+    """Pair the image and label files in and below a folder into shards, by their folder and name alone.
+
+    Names are the standard ``<split>-images-idx3-ubyte.gz`` and ``<split>-labels-idx1-ubyte.gz``, where the split
+    't10k' means 'test', or ``<split>-<number>-images.gz`` and ``<split>-<number>-labels.gz``. The ``shard_id`` is
+    that number, else the folder's name if it is a number, else a hash of the folder and the split.
+    """
+    filled = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.gz", recursiveFileLookup=True)
+    # The reader passes over empty files, which only its listing shows.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(filled.inputFiles(), pa.string())}))
+    files = filled.select("_metadata.file_path", "content").union(listed.withColumn("content", F.lit(b"")))
+    place, folder_name, prefix, number, kind = (F.regexp_extract("file_path", _FILE_NAME, i) for i in range(1, 6))
+    pair = {
+        "place": F.regexp_replace(place, "/+", "/"),
+        "number": F.coalesce(number.try_cast("long"), folder_name.try_cast("long")),
+        "split_name": F.when(prefix == "t10k", "test").otherwise(prefix),
+    }
+    contents = {f"{name}_file": F.max(F.when(kind == f"{name}s", F.col("content"))) for name in ("image", "label")}
+    pairs = files.where(kind != "").groupBy(*aliased(pair)).agg(*aliased(contents))
+    shard_id = F.coalesce("number", F.xxhash64("place", "split_name"))
+    return pairs.withColumn("shard_id", shard_id).select(*_SHARD_COLUMNS)
 
 
 def decode_shards(shards: DataFrame) -> DataFrame:
     """Unzip and check each shard. A sound one gives a row per image, a damaged one a row with a ``problem``."""
-    files = shards.select("shard_id", "split_name", "image_file", "label_file")
-    return flat_map_rows(files, _decode_shard, _DECODED_SCHEMA)
-
-
-def _decode_shard(shard: dict) -> Iterator[dict]:
-    origin = {"shard_id": shard["shard_id"], "split_name": shard["split_name"]}
-    if shard["image_file"] is None or shard["label_file"] is None:
-        yield origin | {"problem": "a file is missing"}
-        return
+    schema = to_arrow_schema(as_struct(_DECODED_SCHEMA))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard_id, split_name, *files in (row for batch in batches for row in zip(*batch.columns)):
+            status, pixels, labels = _unzip(*(file.as_py() for file in files))
+            if status in PROBLEMS:
+                report = {"shard_id": shard_id.as_py(), "split_name": split_name.as_py(), "problem": PROBLEMS[status]}
+                yield pa.RecordBatch.from_pylist([report], schema)
+            elif size := len(labels):
+                images = pa.Array.from_buffers(pa.binary(PIXELS), size, [None, pa.py_buffer(pixels)])
+                origin = pa.repeat(shard_id, size), pa.repeat(split_name, size)
+                yield pa.record_batch([*origin, np.arange(size), labels, images, pa.nulls(size)], schema=schema)
+
+    return shards.select(*_SHARD_COLUMNS).mapInArrow(decode, _DECODED_SCHEMA)
+
+
+def audit_shards(shards: DataFrame) -> DataFrame:
+    """Each shard's ``status`` and, if it is sound, its images with a real class: how many, per class, and how bright."""
+
+    def audit(shard: dict) -> Iterator[dict]:
+        status, pixels, labels = _unzip(shard["image_file"], shard["label_file"])
+        report = {"shard_id": shard["shard_id"], "split": shard["split_name"], "status": status}
+        if status not in PROBLEMS:
+            usable = labels < CLASSES
+            report["n_images"], report["class_counts"] = usable.sum(), np.bincount(labels[usable], minlength=CLASSES)
+            report["mean_pixel"] = pixels[usable].mean() / PIXEL_DEPTH - 0.5 if usable.any() else None
+        yield report
+
+    return flat_map_rows(shards.select(*_SHARD_COLUMNS), audit, _AUDIT_SCHEMA)
+
+
+def _unzip(image_file: bytes | None, label_file: bytes | None) -> tuple[str, np.ndarray | None, np.ndarray | None]:
+    """A pair's status and, if that is 'sound', its images as rows of bytes and their labels."""
+    if image_file is None or label_file is None:
+        return "unpaired", None, None
+    if not image_file or not label_file:
+        return "unreadable", None, None
     try:
-        images, labels = gzip.decompress(shard["image_file"]), gzip.decompress(shard["label_file"])
+        images, labels = gzip.decompress(image_file), gzip.decompress(label_file)
     except (OSError, EOFError, zlib.error):
-        yield origin | {"problem": "a file does not unzip"}
-        return
+        return "unreadable", None, None
     if len(images) - IMAGE_HEADER_BYTES != (len(labels) - LABEL_HEADER_BYTES) * PIXELS:
-        yield origin | {"problem": "images and labels do not pair up"}
-        return
-    for position, label in enumerate(labels[LABEL_HEADER_BYTES:]):
-        start = IMAGE_HEADER_BYTES + position * PIXELS
-        yield origin | {"position": position, "label": label, "image": images[start : start + PIXELS]}
+        return "mismatched", None, None
+    pixels = np.frombuffer(images, np.uint8)[IMAGE_HEADER_BYTES:].reshape(-1, PIXELS)
+    return "sound", pixels, np.frombuffer(labels, np.uint8)[LABEL_HEADER_BYTES:]
 
 
 def damaged_shards(decoded: DataFrame) -> DataFrame:

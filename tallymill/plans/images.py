@@ -46,13 +46,13 @@ def image_classifier_training(
 
 
 def _scored(spark: SparkSession, data_dir: str, model: ImageModel | str | None) -> DataFrame:
-    shards = _shards(spark, data_dir)
+    labelled = images.labelled_images(images.decode_shards(_shards(spark, data_dir)))
     if model is None:
-        training = images.decode_shards(shards.where(F.col("split_name") == "train"))
-        model = fit_templates(images.labelled_images(training))
+        labelled = materialize(labelled)
+        model = fit_templates(labelled.where(F.col("split_name") == "train"))
     elif isinstance(model, str):
         model = ImageClassifier.load(spark, model)
-    return score_images(images.labelled_images(images.decode_shards(shards)), model)
+    return score_images(labelled, model)
 
 
 def image_batch_scoring(spark: SparkSession, data_dir: str, model: ImageModel | str | None = None) -> DataFrame:

@@ -62,6 +62,29 @@ def test_files_in_a_folder_pair_up_into_shards(spark, tmp_path):
     assert rows(images.damaged_shards(decoded)) == [(8, "a file is missing")]
 
 
+def test_standard_names_pair_up_by_folder_and_every_pair_is_audited(spark, tmp_path):
+    pixels, labels = files_for([3, 255, 3, 0])
+    pairs = {
+        "1/train": (pixels, labels),
+        "1/t10k": files_for([255]),
+        "2/train": (b"", labels),
+        "3/train": (b"", None),
+        "old set/4/train": (pixels, files_for([1])[1]),
+    }
+    for stem, contents in pairs.items():
+        (tmp_path / stem).parent.mkdir(parents=True, exist_ok=True)
+        for suffix, content in zip(("images-idx3", "labels-idx1"), contents):
+            if content is not None:
+                (tmp_path / f"{stem}-{suffix}-ubyte.gz").write_bytes(content)
+    assert rows(images.audit_shards(images.read_shard_files(spark, str(tmp_path)))) == [
+        (1, "test", "sound", 0, [0] * 10, None),
+        (1, "train", "sound", 3, [1, 0, 0, 2] + [0] * 6, pytest.approx(1 / 6)),
+        (2, "train", "unreadable", None, None, None),
+        (3, "train", "unpaired", None, None, None),
+        (4, "train", "mismatched", None, None, None),
+    ]
+
+
 def test_dataset_holds_out_the_first_twelfth_of_the_training_images(spark, odd_data_dir):
     keys, pixels = decoded_locally(odd_data_dir)
     training = [key for key in keys if key[2] == "train"]
