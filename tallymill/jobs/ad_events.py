@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.columns import aliased
 from tallymill.functions.dates import parse_wall_time
 from tallymill.functions.text import is_blank
 from tallymill.operators.joins import lookup
@@ -53,8 +54,21 @@ def with_targets(events: DataFrame, mapping: DataFrame | None) -> DataFrame:
     """Add the campaign ``target`` of each event's idea; null if the mapping lacks it or there is none."""
     if mapping is None:
         return events.withColumn("target", F.lit(None).cast("string"))
-    targets = mapping.select(F.col("lookup_key").alias("idea_id"), F.col("lookup_value").alias("target"))
-    return lookup(events, targets, "idea_id").select(*events.columns, "target")
+    return lookup(events, _targets(mapping), "idea_id", one_pass=True).select(*events.columns, "target")
+
+
+def mapping_coverage(events: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every idea that is shown or mapped, with its ``target``, events and distinct agents.
+
+    An unmapped idea has a null target, and an unused one has no events.
+    """
+    counts = {"n_events": F.count("*"), "n_agents": F.count_distinct("agent")}
+    usage = events.groupBy("idea_id").agg(*aliased(counts))
+    return _targets(mapping).join(usage, "idea_id", "full").fillna(0, list(counts))
+
+
+def _targets(mapping: DataFrame) -> DataFrame:
+    return mapping.select(F.col("lookup_key").alias("idea_id"), F.col("lookup_value").alias("target"))
 
 
 def last_events(behavior: DataFrame, by: Sequence[str]) -> DataFrame:

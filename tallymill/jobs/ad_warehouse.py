@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.columns import as_struct
 from tallymill.jobs import ad_events
 from tallymill.jobs.ad_events import EVENT_FIELDS, EVENT_TYPES, SLOT_KEYS
 from tallymill.operators.cleaning import conform
@@ -62,33 +63,43 @@ class AdWarehouse:
         self.behavior_table = f"{database}.behavior"
         self.finished_table = f"{database}.finished_slots"
         catalog.create_database(spark, database)
-        for table in self.event_tables.values():
-            catalog.create_table(spark, table, EVENT_SCHEMA, SLOT_KEYS)
+        self.lines = catalog.RoutedTables(
+            spark, f"{database}.routed_lines", EVENT_SCHEMA, "route", SLOT_KEYS, self.event_tables
+        )
         catalog.create_table(spark, self.audit_table, AUDIT_SCHEMA, SLOT_KEYS)
         catalog.create_table(spark, self.behavior_table, BEHAVIOR_SCHEMA, [*SLOT_KEYS, "type"])
         catalog.create_table(spark, self.finished_table, SLOT_SCHEMA)
 
-    def ingest_files(self, paths: Paths, mapping_path: str, date: str, hour: str, minute: str) -> None:
+    def ingest_files(
+        self, paths: Paths, mapping_path: str, date: str, hour: str, minute: str, line_end: str | None = None
+    ) -> None:
         """Ingest the log files that were collected in one slot."""
         partition = slot(date, hour, minute)
-        lines = scan_text(self.spark, paths, keep_blank=True)
+        lines = scan_text(self.spark, paths, keep_blank=True, line_end=line_end)
         in_slot = lines.withColumns({key: F.lit(value) for key, value in partition.items()})
-        self.ingest(in_slot, read_mapping(self.spark, mapping_path), [partition])
+        self.ingest(in_slot, read_mapping(self.spark, mapping_path, line_end), [partition])
 
     def ingest(self, lines: DataFrame, mapping: DataFrame | None, slots: Sequence[Partition]) -> None:
-        """Parse the lines of the given slots, add targets, route events by type, and audit every line."""
+        """Parse the lines of the given slots, add targets, route events by type, and audit every line.
+
+        The lines are parsed, shuffled and written once. The audit then reads one column of what was written.
+        """
         wanted = lines.where(catalog.in_partitions(slots)).select(*SLOT_KEYS, "line_text")
         classified = ad_events.with_targets(ad_events.classify_lines(wanted), mapping)
-        audit = {self.audit_table: ad_events.route_counts}
-        catalog.write_routed(classified, "route", self.event_tables, slots, summaries=audit)
+        self.lines.replace(classified, slots)
+        stored = self.spark.table(self.lines.name).where(catalog.in_partitions(slots))
+        catalog.replace_partitions(ad_events.route_counts(stored), self.audit_table, slots)
 
     def audit(self, lines: DataFrame) -> None:
         """Record for every slot of ``lines`` how many would go to each table, without ingesting them."""
         counts = materialize(ad_events.route_counts(ad_events.classify_lines(lines)))
-        catalog.replace_partitions({self.audit_table: counts}, slots_of(counts))
+        catalog.replace_partitions(counts, self.audit_table, slots_of(counts))
 
     def build_behavior(self, slots: Sequence[Partition], *, dedupe: bool = True) -> None:
-        """Merge the given slots of the event tables into the wide table: each id's last event, or all events."""
+        """Merge the given slots of the event tables into the wide table: each id's last event, or all events.
+
+        The event tables are only read.
+        """
 
         def widen(events: DataFrame) -> DataFrame:
             schema = f"{SLOT_SCHEMA}, {BEHAVIOR_SCHEMA}"
@@ -97,7 +108,7 @@ class AdWarehouse:
         wanted = catalog.in_partitions(slots)
         events = catalog.union_tables(self.spark, [(t, wanted, widen) for t in self.event_tables.values()])
         wide = (ad_events.last_events(events, SLOT_KEYS) if dedupe else events).withColumn("type", F.lit(CHANNEL))
-        catalog.replace_partitions({self.behavior_table: wide}, [{**one, "type": CHANNEL} for one in slots])
+        catalog.replace_partitions(wide, self.behavior_table, [{**one, "type": CHANNEL} for one in slots])
 
     def process_pending(
         self,
@@ -128,6 +139,10 @@ class AdWarehouse:
         stored = union_all(self.spark.table(table) for table in self.event_tables.values())
         return stored.select(*SLOT_KEYS, *EVENT_FIELDS, "target")
 
+    def behavior(self) -> DataFrame:
+        """The rows of the wide table."""
+        return self.spark.table(self.behavior_table).select(*SLOT_KEYS, "type", *as_struct(BEHAVIOR_SCHEMA).names)
+
     def slot_status(self) -> DataFrame:
         """Per slot, the stored ``event_rows`` and ``wide_rows``, and whether it is marked ``complete``."""
         inputs = [

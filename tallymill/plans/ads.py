@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import ad_events
 from tallymill.jobs.ad_events import SLOT_KEYS
-from tallymill.jobs.ad_warehouse import AdWarehouse, slots_of
+from tallymill.jobs.ad_warehouse import AdWarehouse
 from tallymill.plans.inputs import feed_mapping
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.tables import load_table
@@ -14,16 +14,6 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "report_lines")
 
 
-def behavior_wide_table(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """The last event of every shown ad in every slot, by way of the event tables and the wide table."""
-    lines, warehouse = _lines(spark, data_dir), AdWarehouse(spark, database or scratch_database(spark))
-    slots = slots_of(lines)
-    warehouse.ingest(lines, None, slots)
-    warehouse.build_behavior(slots)
-    columns = [*SLOT_KEYS, "type", "id", "event_type", "log_time", "ip", "idea_id", "agent"]
-    return spark.table(warehouse.behavior_table).select(*columns)
-
-
 def report_route_audit(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The audit table that accounts for every line of every slot: routed, unknown, malformed or blank."""
     warehouse = AdWarehouse(spark, database or scratch_database(spark))

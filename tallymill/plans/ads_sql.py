@@ -24,12 +24,6 @@ FROM ({KNOWN_EVENTS}) events LEFT JOIN ({LOOKUP_LOAD}) ON feed = 'ideas' AND loo
 
 LAST_EVENT_FIRST = f'log_time DESC, list_position({STEPS}, events."type") DESC, ip DESC, idea_id DESC, agent DESC'
 
-BEHAVIOR_WIDE_TABLE = f"""
-SELECT ds, hh, mi, 'wifi' AS "type", id, events."type" AS event_type, log_time, ip, idea_id, agent
-FROM ({KNOWN_EVENTS}) events WHERE id <> ''
-QUALIFY row_number() OVER (PARTITION BY ds, hh, mi, id ORDER BY {LAST_EVENT_FIRST}) = 1
-"""
-
 REPORT_ROUTE_AUDIT = rf"""
 SELECT ds, hh, mi,
        CASE WHEN is_event AND list_contains({STEPS}, lines."type") THEN lines."type"

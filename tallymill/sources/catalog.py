@@ -35,7 +35,9 @@ def scratch_database(spark: SparkSession) -> str:
     return name
 
 
-def create_table(spark: SparkSession, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+def create_table(
+    spark: SparkSession, name: str, schema: str, partition_by: Sequence[str] = (), location: str | None = None
+) -> None:
     """Create a Parquet table with text partition columns, unless it exists.
 
     The table itself asks that overwrites spare the partitions that they bring no rows for, so no writer
@@ -43,7 +45,11 @@ def create_table(spark: SparkSession, name: str, schema: str, partition_by: Sequ
     """
     keys = ", ".join(f"{quoted(key)} string" for key in partition_by)
     partitioning = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({keys})" if keys else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema}) USING parquet {partitioning}", [name])
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema}) USING parquet {partitioning}"
+    if location is None:
+        spark.sql(statement, [name])
+    else:
+        spark.sql(f"{statement} LOCATION ?", [name, location])
 
 
 def scan_partitions(spark: SparkSession, table: str, **bounds: str | tuple[str, str]) -> DataFrame:
@@ -83,17 +89,17 @@ def write_table(df: DataFrame, table: str, *, overwrite: bool = False) -> None:
 def write_static_partition(df: DataFrame, table: str, partition: Partition, *, overwrite: bool = True) -> None:
     """Replace, or add to, one named partition. With no rows, replacing empties it."""
     verb = "OVERWRITE" if overwrite else "INTO"
-    keys = ", ".join(f"{quoted(key)} = ?" for key in partition)
-    statement = f"INSERT {verb} IDENTIFIER(?) PARTITION ({keys}) BY NAME SELECT * FROM {{rows}}"
+    clause, values = _partition_clauses([partition])
+    statement = f"INSERT {verb} IDENTIFIER(:name) {clause} BY NAME SELECT * FROM {{rows}}"
     declared = [name for name in df.sparkSession.table(table).columns if name not in partition]
     require_columns(df, declared, f"the data for {table}")
-    df.sparkSession.sql(statement, [table, *partition.values()], rows=df)
+    df.sparkSession.sql(statement, {"name": table, **values}, rows=df)
 
 
 def write_dynamic_partitions(df: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Replace the partitions that occur in the rows, and keep all others."""
     with session_setting(df.sparkSession, _OVERWRITE_MODE, "dynamic"):
-        _insert_compacted(df, table, keys)
+        compacted(_in_table_order(df, table), keys).write.insertInto(table, overwrite=True)
 
 
 def write_fanout(df: DataFrame, tables: Sequence[str], partition: Partition) -> None:
@@ -103,46 +109,48 @@ def write_fanout(df: DataFrame, tables: Sequence[str], partition: Partition) ->
         _side_by_side(df.sparkSession, [partial(write_static_partition, stored, table, partition) for table in tables])
 
 
-def replace_partitions(contents: Mapping[str, DataFrame], partitions: Sequence[Partition]) -> None:
-    """Make each table hold exactly its given rows in the listed partitions, which must cover those rows.
+def replace_partitions(df: DataFrame, table: str, scope: Sequence[Partition], inner_keys: Sequence[str] = ()) -> None:
+    """Make a table hold exactly the rows of ``df`` in the partitions of ``scope``, which must cover those rows.
 
-    Unlike a plain dynamic overwrite, this also empties a listed partition that no longer has any rows.
-    The tables are written side by side.
+    ``inner_keys`` are further partition keys, all of whose values are replaced. Unlike a plain dynamic overwrite,
+    this also empties a partition that no longer has any rows; such a one is known by its files outliving the write.
     """
-    if not partitions:
+    if not scope:
         return
-    spark, keys = next(iter(contents.values())).sparkSession, list(partitions[0])
-    listed = in_partitions(partitions)
-
-    def replace(table: str, rows: DataFrame) -> None:
-        stale = set(spark.table(table).where(listed).select(*keys).distinct().collect())
-        if stale:
-            stale -= set(rows.select(*keys).distinct().collect())
-        _insert_compacted(rows, table, keys)
-        for partition in stale:
-            write_static_partition(rows.drop(*keys).limit(0), table, partition.asDict())
-
-    with session_setting(spark, _OVERWRITE_MODE, "dynamic"):
-        _side_by_side(spark, [partial(replace, table, rows) for table, rows in contents.items()])
-
-
-def write_routed(
-    df: DataFrame,
-    route: str,
-    tables: Mapping[str, str],
-    partitions: Sequence[Partition],
-    summaries: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-) -> None:
-    """Send each row to the table for its value of ``route``, replacing the listed partitions.
+    spark, keys, listed = df.sparkSession, [*scope[0], *inner_keys], in_partitions(scope)
+    old_files = set(spark.table(table).where(listed).inputFiles())
+    write_dynamic_partitions(df, table, keys)
+    if old_files and (left_over := old_files.intersection(spark.table(table).where(listed).inputFiles())):
+        is_old = F.col("_metadata.file_name").isin({path.rpartition("/")[2] for path in left_over})
+        for partition in spark.table(table).where(listed & is_old).select(*keys).distinct().collect():
+            write_static_partition(df.drop(*keys).limit(0), table, partition.asDict())
 
-    The input is computed once and staged by route, so each table's write reads only its own rows.
-    ``summaries`` names further tables that are derived from all rows, those without a table included.
+
+class RoutedTables:
+    """Tables of one schema that are filled by a single write, each with the rows of one value of ``route``.
+
+    All rows go to the table ``name``, partitioned by route and then by ``keys``. Each of ``tables`` lies on its
+    route's folder, so the rows are stored once. Rows of any other route are kept in ``name`` alone.
     """
-    with short_lived_scratch(df.sparkSession):
-        staged = materialize(df, partition_by=[route])
-        routed = {table: staged.where(F.col(route) == value).drop(route) for value, table in tables.items()}
-        derived = {table: summarise(staged) for table, summarise in (summaries or {}).items()}
-        replace_partitions(routed | derived, partitions)
+
+    def __init__(
+        self, spark: SparkSession, name: str, schema: str, route: str, keys: Sequence[str], tables: Mapping[str, str]
+    ):
+        self.spark, self.name, self.route, self.tables = spark, name, route, tables
+        database, _, folder = name.rpartition(".")
+        location = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{folder}"
+        create_table(spark, name, schema, [route, *keys], location)
+        for value, table in tables.items():
+            create_table(spark, table, schema, keys, f"{location}/{route}={value}")
+
+    def replace(self, df: DataFrame, partitions: Sequence[Partition]) -> None:
+        """Replace the listed partitions of all tables, with one shuffle and one write."""
+        if not partitions:
+            return
+        replace_partitions(df, self.name, partitions, [self.route])
+        clauses, values = _partition_clauses(partitions)
+        for table in self.tables.values():
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}", {"name": table, **values})
 
 
 def compacted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -153,8 +161,14 @@ def compacted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
-def _insert_compacted(df: DataFrame, table: str, keys: Sequence[str]) -> None:
-    compacted(_in_table_order(df, table), keys).write.insertInto(table, overwrite=True)
+def _partition_clauses(partitions: Sequence[Partition]) -> tuple[str, dict[str, str]]:
+    """SQL that names the partitions, and its parameters. They go by name: Spark 4.1 mixes up more than four by place."""
+    clauses, values = [], {}
+    for number, partition in enumerate(partitions):
+        markers = {key: f"value_{number}_{place}" for place, key in enumerate(partition)}
+        clauses.append("PARTITION (" + ", ".join(f"{quoted(key)} = :{marker}" for key, marker in markers.items()) + ")")
+        values |= {marker: partition[key] for key, marker in markers.items()}
+    return " ".join(clauses), values
 
 
 def _in_table_order(df: DataFrame, table: str) -> DataFrame:

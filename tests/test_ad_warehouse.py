@@ -77,6 +77,16 @@ def test_the_wide_table_can_keep_every_event_that_has_an_id(spark, database, ing
     assert rows(spark.table(warehouse.behavior_table), "event_type") == [("click",), ("win",)]
 
 
+def test_events_are_stored_once_and_the_wide_table_leaves_them_alone(spark, database, ingest):
+    ingest("00", [ad_line("win") + "\r", ad_line("click")])
+    warehouse = AdWarehouse(spark, database)
+    files = set(warehouse.events().inputFiles())
+    assert files == set(spark.table(warehouse.lines.name).inputFiles())
+    warehouse.build_behavior([slot(DAY, "05", "00")])
+    assert set(warehouse.events().inputFiles()) == files
+    assert rows(warehouse.events(), "agent", "target") == [('App/1 "beta', "game")] * 2
+
+
 def test_a_restart_redoes_only_unfinished_slots(spark, database):
     lines = [("00", ad_line()), ("05", ad_line()), ("05", ad_line("click")), ("10", "junk")]
     log = table(spark, "ds string, hh string, mi string, line_text string", [(DAY, "05", *line) for line in lines])
