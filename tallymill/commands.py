@@ -8,10 +8,11 @@ from tallymill.jobs import carts, shop, traffic
 from tallymill.jobs.ad_events import SLOT_KEYS
 from tallymill.jobs.ad_warehouse import AdWarehouse, slot
 from tallymill.sources.catalog import create_database
+from tallymill.sources.inferred import load_inferred_csv
 from tallymill.sources.snapshots import SnapshotTable
 from tallymill.sources.text import read_mapping, scan_text
 from tallymill.streaming import runner
-from tallymill.streaming.ad_events import start_ingest, start_last_events
+from tallymill.streaming.ad_events import start_closed_slots, start_ingest, start_last_events
 from tallymill.streaming.carts import start_cart_state
 from tallymill.streaming.traffic import REQUEST_SCHEMA, start_host_traffic
 
@@ -40,12 +41,15 @@ def process_slots(spark: SparkSession, root: str, mapping: str, database: str) -
     AdWarehouse(spark, database).process_pending(lines, read_mapping(spark, mapping))
 
 
-def merge_carts(spark: SparkSession, snapshots: str, requests: str, payloads: str, saved: str | None = None) -> None:
-    """Apply the requests that the cart snapshots have not seen yet; the first run starts from the saved lines."""
-    table = SnapshotTable(spark, snapshots)
-    if saved:
-        table.create(carts.opening_lines(spark.read.parquet(saved)))
-    carts.merge_requests(table, spark.read.parquet(requests), spark.read.parquet(payloads))
+def merge_carts(spark: SparkSession, snapshots: str, saved: str, requests: str, payloads: str) -> None:
+    """Bring the cart snapshots up to date with a log of requests that starts from the saved lines."""
+    carts.merge_requests(SnapshotTable(spark, snapshots), *map(spark.read.parquet, (saved, requests, payloads)))
+
+
+def load_csv(spark: SparkSession, paths: str, table: str, date_columns: str | None = None) -> None:
+    """Load CSV files of unknown layout into a new table, and show the names and types that were found."""
+    report = load_inferred_csv(spark, paths, table, date_columns.split(",") if date_columns else ())
+    report.show(len(spark.table(table).columns), truncate=False)
 
 
 def stream_events(
@@ -64,6 +68,13 @@ def stream_last_events(
     start_last_events(lines, SnapshotTable(spark, output), checkpoint, interval).awaitTermination()
 
 
+def stream_closed_slots(
+    spark: SparkSession, inbox: str, output: str, checkpoint: str, delay: str = "10 minutes", interval: str | None = None
+) -> None:
+    """Append each slot's last event per ad once, when the slot lies the delay behind the newest event."""
+    start_closed_slots(runner.line_stream(spark, inbox), output, checkpoint, delay, interval).awaitTermination()
+
+
 def stream_traffic(spark: SparkSession, inbox: str, output: str, checkpoint: str, interval: str | None = None) -> None:
     """Keep page views and cities per host and day current from a stream of web requests."""
     requests = runner.parquet_stream(spark, inbox, REQUEST_SCHEMA)
@@ -96,8 +107,10 @@ JOBS: dict[str, Callable[..., None]] = {
     "behavior-slot": behavior_slot,
     "process-slots": process_slots,
     "merge-carts": merge_carts,
+    "load-csv": load_csv,
     "stream-events": stream_events,
     "stream-last-events": stream_last_events,
+    "stream-closed-slots": stream_closed_slots,
     "stream-traffic": stream_traffic,
     "stream-carts": stream_carts,
 }

@@ -23,6 +23,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    store, location = _resolve(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made, under a fresh name, in this run."""
+    store, location = _resolve(spark, folder)
+    store.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small metadata file."""
     store, location = _resolve(spark, path)

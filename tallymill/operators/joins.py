@@ -95,6 +95,12 @@ class LookupTable:
         hot = None if one_pass or df.isStreaming else _hot_join_keys(df, self.rows, self.keys, self.null_safe)
         return _shuffled_join(df, self.rows, self.keys, how, self.null_safe, hot)
 
+    def matching(self, df: DataFrame, on: Names | None = None) -> DataFrame:
+        """The rows of ``df`` whose keys, or those of them named in ``on``, occur here."""
+        keys = self.keys if on is None else as_list(on)
+        wanted = self.rows.select(*keys).hint("broadcast" if self.is_small else "merge")
+        return equi_join(df, wanted, keys, "semi", self.null_safe).select(*map(quoted, df.columns))
+
 
 def attach_group_stats(df: DataFrame, by: Names, aggregates: Mapping[str, Column], min_rows: int = 1) -> DataFrame:
     """Put aggregates of each group on every row of that group; null is a key like any other.
@@ -167,7 +173,7 @@ def combine_first(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     return _combine_cells(left, right, as_list(on), F.coalesce)
 
 
-def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind, null_safe: bool) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     """A plain join on columns of the same name, for sides that are known to have no hot key."""
     if not null_safe:
         return left.join(right, list(keys), how)

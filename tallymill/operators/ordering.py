@@ -161,12 +161,11 @@ def collect_pages(df: DataFrame, by: Names, order: Names, value: ColumnOrName, n
 def collect_by_key(df: DataFrame, by: Names, order: Names, value: ColumnOrName, name: str) -> DataFrame:
     """One row per group with all its values in ascending ``order``.
 
-    Pages are gathered and sorted side by side and only joined end to end here. The list is one cell,
-    so it must fit in a row; use :func:`collect_pages` where it might not.
+    The list is one cell, so it must fit in a row; use :func:`collect_pages` where it might not. Each task
+    gathers its own part of a list before the one shuffle.
     """
-    pages = F.sort_array(F.collect_list(F.struct("page", name)))
-    paged = collect_pages(df, by, order, value, name)
-    return paged.groupBy(*as_list(by)).agg(F.flatten(pages[name]).alias(name))
+    entries = F.collect_list(F.struct(*as_list(order), as_column(value).alias("_value")))
+    return df.groupBy(*as_list(by)).agg(F.sort_array(entries)["_value"].alias(name))
 
 
 def _first_in_each_task(df: DataFrame, order: list[ColumnOrName], n: int) -> DataFrame:

@@ -9,7 +9,7 @@ from tallymill.jobs import ad_events
 from tallymill.jobs.ad_events import EVENT_FIELDS, SLOT_KEYS
 from tallymill.jobs.ad_warehouse import BEHAVIOR_SCHEMA
 from tallymill.operators.cleaning import conform
-from tallymill.scratch import materialize
+from tallymill.operators.joins import LookupTable
 from tallymill.sources.catalog import compacted
 from tallymill.sources.snapshots import Progress, SnapshotTable
 from tallymill.streaming import runner
@@ -17,7 +17,10 @@ from tallymill.streaming import runner
 _STORED_COLUMNS = (*SLOT_KEYS, "slot", *EVENT_FIELDS, "target")
 _FOLDER_KEYS = ("type", *SLOT_KEYS)
 _LAST_EVENT_SCHEMA = f"slot string, {BEHAVIOR_SCHEMA}"
-_HOUR_OF_SLOT = "CAST(translate(left(slot, 13), '- ', '') AS bigint)"
+_SLOT_NUMBER = "CAST(translate(slot, '- :', '') AS bigint)"
+
+# Spark's watermark starts at 1970 and would drop any earlier event, so event times run this many days ahead.
+_WATERMARK_LEAD_DAYS = 719_162
 
 
 def start_ingest(
@@ -41,31 +44,45 @@ def start_last_events(
     """Keep the last event per slot and id current in ``table``.
 
     No event is too late, so no watermark could ever retire state. The table itself is the state
-    instead, and a batch rewrites only the hours for which it has events.
+    instead. A batch scans only its own slots, and shuffles and writes only its own ids.
     """
-    table.create_empty(_LAST_EVENT_SCHEMA, part_by=_HOUR_OF_SLOT)
-
-    def latest(events: DataFrame) -> DataFrame:
-        return ad_events.last_events(events, ["slot"])
+    table.create_empty(_LAST_EVENT_SCHEMA, part_by=_SLOT_NUMBER)
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        table.merge(materialize(batch), latest, progress)
+        arrived = LookupTable(ad_events.last_events(batch, ["slot"]), ["slot", "id"])
+        stored = table.read(table.parts_of(arrived.rows), arrived.matching)
+        table.patch(ad_events.last_events(stored.unionByName(arrived.rows), ["slot"]), arrived.keys, progress)
 
-    return runner.start_merging(_behavior(lines), apply, checkpoint, interval)
+    return runner.start_merging(_behavior(lines), apply, [table], checkpoint, interval)
 
 
 def closed_slot_events(lines: DataFrame, delay: str) -> DataFrame:
     """A stream of the last event per slot and id, emitted once, when the slot is ``delay`` in the past.
 
-    This is the cheaper choice for consumers that only append and can do without later events.
+    This is the cheaper choice for consumers that only append and can do without later events: state is kept
+    only for open slots, and an event is dropped exactly if its slot was closed before its batch.
     """
-    timed = _behavior(lines).withColumn("event_time", utc_instant(parse_wall_time("log_time")))
+    ahead = F.timestamp_add("DAY", F.lit(_WATERMARK_LEAD_DAYS), parse_wall_time("log_time"))
+    timed = _behavior(lines).withColumn("event_time", utc_instant(ahead))
     windowed = timed.withWatermark("event_time", delay).withColumn(
         "window", F.window("event_time", f"{SLOT_MINUTES} minutes")
     )
     return ad_events.last_events(windowed.drop("event_time"), ["window"]).drop("window")
 
 
+def start_closed_slots(
+    lines: DataFrame, output: str, checkpoint: str, delay: str = "10 minutes", interval: str | None = None
+) -> StreamingQuery:
+    """Append :func:`closed_slot_events` to a Parquet folder. Written rows are never changed."""
+    writer = closed_slot_events(lines, delay).writeStream.format("parquet").option("path", output)
+    return runner.start(writer, checkpoint, interval)
+
+
+def closed_slots(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`start_closed_slots` has committed."""
+    return spark.read.schema(_LAST_EVENT_SCHEMA).parquet(output)
+
+
 def _behavior(lines: DataFrame) -> DataFrame:
     sources = {"slot": time_slot("log_time")["slot"], "event_type": F.col("type")}
     return conform(ad_events.parse_events(lines), _LAST_EVENT_SCHEMA, sources, required=["id"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs import carts
+from tallymill.jobs.carts import USER_LINE_KEYS
 from tallymill.operators.joins import LookupTable
 from tallymill.scratch import materialize
 from tallymill.sources.snapshots import Progress, SnapshotTable
@@ -13,7 +14,6 @@ from tallymill.streaming import runner
 LINES_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 4
 
-_LINE_KEYS = ["user_id", "item_id"]
 _CHANGE_SCHEMA = "user_id bigint, item_id bigint, ts timestamp, request_id bigint, op string, num int"
 
 
@@ -30,7 +30,7 @@ def start_cart_state(
 
     Cart operations do not commute, and a request may arrive after its successors. The stream therefore
     keeps the opening lines and the requests beside its checkpoint, and each batch replays just the lines
-    that it touches. All three tables are bucketed alike, so only touched buckets are read or written.
+    that it touches. Only their buckets are scanned, and only those lines are shuffled and written.
     """
     spark = requests.sparkSession
     start = SnapshotTable(spark, f"{checkpoint}/opening_lines")
@@ -46,11 +46,8 @@ def start_cart_state(
         arrived = materialize(carts.cart_changes(batch, tokens, "user"))
         history.append(arrived, progress)
         buckets = table.parts_of(arrived)
-        touched = LookupTable(arrived.select(*_LINE_KEYS).distinct(), _LINE_KEYS)
-        opening = start.read(buckets).join(touched.rows, _LINE_KEYS, "semi")
-        changes = touched.attach(history.read(buckets), "inner").distinct()
-        replayed = carts.replay(opening, changes, items, "user_id").drop("added")
-        untouched = table.read(buckets).join(touched.rows, _LINE_KEYS, "anti")
-        table.replace(untouched.unionByName(replayed), buckets)
-
-    return runner.start_merging(requests, apply, checkpoint, interval)
+        touched = LookupTable(arrived.select(*USER_LINE_KEYS).distinct(), USER_LINE_KEYS)
+        lines, is_gone = carts.replay_touched(start.read(buckets), history.read(buckets), touched, items)
+        table.patch(lines, USER_LINE_KEYS, progress, is_gone)
+
+    return runner.start_merging(requests, apply, [history, table], checkpoint, interval)

@@ -1,20 +1,22 @@
 """Reading folders as streams, and starting queries on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.scratch import short_lived_scratch
-from tallymill.sources.snapshots import Progress
+from tallymill.sources.snapshots import Progress, SnapshotTable
 
 BATCH_BYTES = 64 * 2**30
 
 
-def line_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def line_stream(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES, line_end: str | None = None
+) -> DataFrame:
     """The lines of the text files that arrive in a folder. A backlog is taken ``batch_bytes`` at a time."""
     reader = spark.readStream.schema("line_text string").option("maxBytesPerTrigger", batch_bytes)
-    return reader.text(folder, lineSep="\n")
+    return reader.text(folder, lineSep=line_end)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -29,16 +31,23 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 
 
 def start_merging(
-    stream: DataFrame, apply: Callable[[DataFrame, Progress], None], checkpoint: str, interval: str | None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Progress], None],
+    tables: Sequence[SnapshotTable],
+    checkpoint: str,
+    interval: str | None,
 ) -> StreamingQuery:
-    """Start a query that hands each batch to ``apply``, with the progress to record in snapshot tables.
+    """Start a query that hands each batch to ``apply``, with the progress to record in ``tables``.
 
-    Spark repeats a batch that was cut short. Tables that have already recorded it skip it.
+    Spark repeats a batch that was cut short. Tables that have already recorded it skip it. After each batch,
+    data that this run wrote and has long superseded is removed.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch(batch.sparkSession):
             apply(batch, {f"stream {query_id or checkpoint}": batch_id})
+        for table in tables:
+            table.expire()
 
     return start(stream.writeStream.foreachBatch(on_batch), checkpoint, interval)

@@ -1,6 +1,7 @@
 """Cart merges, against applying the requests one by one. Damaged JSON is made up for the tests."""
 
 import json
+import re
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallymill.jobs import carts, guest_carts, shop
 from tallymill.plans import shop as reports
 from tallymill.sources.snapshots import SnapshotTable
 from tallymill.sources.tables import load_table, table_path
-from tests.helpers import rows, table, write_table
+from tests.helpers import plan_of, read_records, rows, table, write_table
 from tests.shop_cases import START, carts_request_by_request, write_busy_shop
 
 
@@ -52,6 +53,28 @@ def test_a_grown_log_applies_only_its_new_requests(spark, tmp_path):
         assert rows(snapshots.read(), "user_id", "item_id", "num") == [(9, 5, request_id)]
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_instalments_equal_one_run_despite_late_requests_and_late_logins(spark, tmp_path):
+    data_dir = write_busy_shop(tmp_path, seed=4)
+    log = [tuple(request.values()) for request in read_records(data_dir, "cart_requests")]
+    # These made-up logins arrive last: one signs in a guest's token, and one moves a token to a smaller user.
+    for request_id, token, user in [(700, "token-13", 2), (701, "token-9", 3)]:
+        log.append((request_id, START, 0, token, "login", None, None, user, None))
+    for last_id in (300, 599, 701):
+        write_table(tmp_path, "cart_requests", shop.REQUEST_SCHEMA, [row for row in log if row[0] <= last_id])
+        assert rows(reports.cart_merge(spark, data_dir, str(tmp_path / "out"))) == carts_request_by_request(data_dir)[0]
+
+
+def test_a_replay_shuffles_requests_once_and_then_only_summaries(spark, tmp_path):
+    data_dir = write_busy_shop(tmp_path, seed=1)
+    requests, payloads = load_table(spark, data_dir, "cart_requests"), load_table(spark, data_dir, "goods_payloads")
+    opening = carts.opening_lines(load_table(spark, data_dir, "cart_lines"))
+    changes = carts.cart_changes(requests, shop.login_tokens(requests), "user")
+    plan = plan_of(carts.replay(opening, changes, shop.item_details(shop.decode_catalog(payloads)), "user_id"))
+    shuffles = re.findall(r"- Exchange (.*)", plan)
+    assert len(shuffles) == 3 and sum("_stretch" in shuffle for shuffle in shuffles) == 1
+
+
 def test_unreadable_payloads_give_no_item_but_may_give_a_price(spark):
     texts = ['{"image":" a,,b"}', '{"image":","}', "{}", '{"price":"ask"}', '{"price":5,"cid":"x"}', "<html>", None]
     payloads = table(spark, "item_id long, payload string", enumerate(texts))

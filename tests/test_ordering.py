@@ -93,6 +93,7 @@ def test_top_totals_from_either_end(spark):
 def test_lists_are_whole_and_ordered_even_when_paged(records):
     lists = ordering.collect_by_key(records, "k", "id", "v", "values")
     assert dict(lists.collect()) == {key: [v for _, _, v in group] for key, group in GROUPS.items()}
+    assert plan_of(lists).count("Exchange") == plan_of(records).count("Exchange") + 1
     assert ordering.collect_pages(records, "k", "id", "v", "values").where("k = 'hot'").count() > 2
 
 

@@ -63,7 +63,7 @@ def test_no_overwrite_wipes_other_partitions_whoever_made_the_table_or_the_write
 
 def test_a_replaced_partition_without_rows_is_emptied(spark, daily):
     new = table(spark, "a int, b string, dt string", [(3, "z", "03")])
-    catalog.replace_partitions({daily: new}, [{"dt": "02"}, {"dt": "03"}])
+    catalog.replace_partitions(new, daily, [{"dt": "02"}, {"dt": "03"}])
     assert rows(spark.table(daily)) == [(1, "x", "01"), (3, "z", "03")]
 
 
@@ -85,20 +85,39 @@ def test_a_snapshot_stays_whole_when_a_write_stops(spark, tmp_path):
     assert len(snapshots.unused_folders()) == 2
 
 
-def test_a_merge_rewrites_only_touched_parts_and_happens_once(spark, tmp_path):
+def test_a_patch_rewrites_nothing_and_happens_once(spark, tmp_path):
     schema = "k int, n bigint"
-    snapshots = SnapshotTable(spark, str(tmp_path)).create(table(spark, schema, [(-1, 5), (2, 7)]), part_by="k")
-    untouched_files = snapshots.read([-1]).inputFiles()
-    for _ in range(2):
-        changes = table(spark, schema, [(2, 1), (3, 1)])
-        snapshots.merge(changes, lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), {"feed": 0})
-        snapshots.append(table(spark, schema, [(3, 9)]), {"other feed": 4})
-    assert rows(SnapshotTable(spark, str(tmp_path)).read()) == [(-1, 5), (2, 8), (3, 1), (3, 9)]
-    assert snapshots.read([-1]).inputFiles() == untouched_files
-    snapshots.replace(table(spark, schema, []), parts=[2, 3])
+    snapshots = SnapshotTable(spark, str(tmp_path)).create(table(spark, schema, [(-1, 5), (2, 7), (4, 4)]), part_by="k")
+    first_files = set(snapshots.read().inputFiles())
+    for attempt in range(2):
+        snapshots.patch(table(spark, schema, [(2, 8 + attempt), (3, 1), (4, None)]), ["k"], {"feed": 0}, F.isnull("n"))
+        snapshots.append(table(spark, schema, [(5, 9)]), {"other feed": 4})
+    assert rows(SnapshotTable(spark, str(tmp_path)).read()) == [(-1, 5), (2, 8), (3, 1), (5, 9)]
+    assert first_files < set(snapshots.read().inputFiles())
+    snapshots.replace(table(spark, schema, []), parts=[2, 3, 5])
     assert (rows(snapshots.read()), rows(snapshots.read([2]))) == ([(-1, 5)], [])
 
 
+def test_patches_are_merged_and_only_the_writers_own_old_folders_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.snapshots.MAX_FOLDERS_PER_PART", 2)
+    monkeypatch.setattr("tallymill.sources.snapshots.KEPT_VERSIONS", 1)
+
+    def drawn(count: int, batch: int):
+        return spark.range(count, numPartitions=1).selectExpr("id", f"{batch} AS batch", f"xxhash64(id, {batch}) AS x")
+
+    (bulk,) = SnapshotTable(spark, str(tmp_path)).create(drawn(5_000, 0)).read().inputFiles()
+    snapshots = SnapshotTable(spark, str(tmp_path))
+    for batch, count in [(1, 3), (2, 2)]:
+        snapshots.patch(drawn(count, batch), ["id"], {"feed": batch}, F.col("id") == 2)
+    assert rows(snapshots.read().groupBy("batch").count()) == [(0, 4_997), (2, 2)]
+    assert bulk in snapshots.read().inputFiles() and len(snapshots.read().inputFiles()) == 2
+    snapshots.patch(drawn(4_000, 3), ["id"], {"feed": 3})
+    snapshots.expire()
+    assert rows(snapshots.read().groupBy("batch").count()) == [(0, 1_000), (3, 4_000)]
+    (left_over,) = snapshots.unused_folders()
+    assert left_over in bulk
+
+
 def test_appends_do_not_pile_up_files_and_other_readers_follow(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallymill.sources.snapshots.MAX_FOLDERS_PER_PART", 2)
     writer, reader = SnapshotTable(spark, str(tmp_path)).create_empty("id long"), SnapshotTable(spark, str(tmp_path))

@@ -29,10 +29,10 @@ class CrashingTable(SnapshotTable):
 
     crash: str | None = None
 
-    def replace(self, *args, **kwargs):
+    def _publish(self, manifest):
         crash, self.crash = self.crash, None
         if crash != "before":
-            super().replace(*args, **kwargs)
+            super()._publish(manifest)
         if crash:
             raise InterruptedError("crashed on purpose")
 
@@ -80,12 +80,13 @@ def test_a_later_event_replaces_the_stored_one_and_an_earlier_does_not(spark, in
 
 def test_a_slot_is_emitted_once_its_delay_has_passed(spark, inbox, checkpoint, tmp_path):
     output = str(tmp_path / "closed")
-    batches = [[ad_line("win")], [ad_line("click"), ad_line("win", "z", "2017-03-14 05:30:00")], [ad_line("land")]]
+    old, closing = ad_line("win", "old", "1969-12-31 23:59:59"), ad_line("win", "z", "2017-03-14 05:15:00")
+    batches = [[ad_line("win"), old], [ad_line("click"), closing], [ad_line("land")]]
     for number, lines in enumerate(batches):
         (inbox / f"{number}.log").write_text("\n".join(lines))
-        closed = ad_events.closed_slot_events(runner.line_stream(spark, str(inbox)), delay="10 minutes")
-        runner.start(closed.writeStream.option("path", output), checkpoint, None).awaitTermination()
-    assert rows(spark.read.parquet(output), "slot", "id", "event_type") == [("2017-03-14 05:00:00", "a", "click")]
+        ad_events.start_closed_slots(runner.line_stream(spark, str(inbox)), output, checkpoint).awaitTermination()
+    expected = [("1969-12-31 23:55:00", "old", "win"), ("2017-03-14 05:00:00", "a", "click")]
+    assert rows(ad_events.closed_slots(spark, output), "slot", "id", "event_type") == expected
 
 
 def test_traffic_counts_a_repeated_batch_and_a_returning_city_once(spark, inbox, checkpoint, result):
@@ -120,3 +121,5 @@ def test_carts_take_late_and_repeated_requests_at_their_own_place(spark, inbox,
         requests.where(arrived).write.mode("append").parquet(str(inbox))
         catch_up(start, result, crash)
     assert rows(result.read()) == carts_request_by_request(data_dir)[0]
+    (last_write,) = (tmp_path / "result").glob("data-4-*")
+    assert 0 < spark.read.parquet(str(last_write)).count() <= requests.where(arrived).count() < result.read().count()
