@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,50 +13,57 @@ from tallymill.session import build_session
 
 log = logging.getLogger(__name__)
 
+Commands = Mapping[str, Callable]
 
-def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None, settings: Sequence[str]) -> None:
+
+def run_report(
+    spark: SparkSession, report: Callable, data_dir: str, output: str | None, settings: Sequence[str]
+) -> None:
     """Run a report and write it as Parquet, or show its first rows."""
-    parameters, arguments = inspect.signature(REPORTS[name]).parameters, {}
+    parameters, arguments = inspect.signature(report).parameters, {}
     for key, _, text in (setting.partition("=") for setting in settings):
         if key not in parameters:
-            raise ValueError(f"{name} has no argument {key!r}")
+            raise ValueError(f"{report.__name__} has no argument {key!r}")
         default = parameters[key].default
         is_number = isinstance(default, (int, float))
         arguments[key] = type(default)(text) if is_number else text
-    result = REPORTS[name](spark, data_dir, **arguments)
+    result = report(spark, data_dir, **arguments)
     if output:
         result.write.parquet(output)
     else:
         result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, reports: Commands = REPORTS, jobs: Commands = JOBS) -> int:
+    arguments = vars(_parser(reports, jobs).parse_args(argv))
     command = arguments.pop("command")
     if command == "list":
-        print("\n".join(f"{name:<28}{_summary(report)}" for name, report in REPORTS.items()))
+        print("\n".join(f"{name:<28}{_summary(report)}" for name, report in reports.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         spark = SparkSession.getActiveSession() or build_session(f"tallymill {command}")
-        JOBS.get(command, run_report)(spark, **arguments)
+        if command in jobs:
+            jobs[command](spark, **arguments)
+        else:
+            run_report(spark, reports[arguments.pop("name")], **arguments)
     except Exception:
         log.exception("%s failed", command)
         return 1
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(reports: Commands, jobs: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the reports.")
     report = commands.add_parser("report", help=_summary(run_report))
-    report.add_argument("name", choices=REPORTS, metavar="name")
+    report.add_argument("name", choices=reports, metavar="name")
     report.add_argument("--data-dir", required=True, type=_filled, help="the folder of Parquet tables")
     report.add_argument("--output", type=_filled, help="a new folder for the result")
     report.add_argument("--set", dest="settings", action="append", default=[], metavar="ARGUMENT=VALUE")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty
