@@ -8,7 +8,7 @@ markup: one per block, with blank lines between the page's regions.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,18 +23,19 @@ class LineBlockExtractor:
     """A sum over ``window`` lines is a surge if it reaches ``surge_chars``, or ``surge_share`` of the page's peak.
 
     The second test lets a short article count. A line of which less than ``min_own_share`` lies outside links
-    is a link line, and two or more of those in a row are a menu.
+    is a link line. Two or more of those in a row are a menu, and so is one with ``min_menu_links`` links.
     """
 
     window: int = 3
     surge_chars: int = 600
     surge_share: float = 0.6
     min_own_share: float = 0.25
+    min_menu_links: int = 3
 
     def main_text(self, html: ColumnOrName = "html") -> Column:
         """The article of each whole page, its blocks joined by single spaces. This needs no shuffle.
 
-        It is empty for a page that is null, empty or all furniture. Stretches that tie for the peak all stay.
+        It is empty for a page that is null, empty or all furniture. Of stretches that tie, the first leads.
         """
 
         def extract_all(pages: pa.Array) -> dict[str, list[str]]:
@@ -43,8 +44,30 @@ class LineBlockExtractor:
         return measure_texts(extract_all, "text string", html)["text"]
 
     def extract(self, page: str) -> str:
-        texts, lengths = self._distribution(text_lines(page))
-        return " ".join(text for stretch in self.stretches(lengths) for text in texts[stretch] if text)
+        """The text from the article's first surge to its last dive.
+
+        The article is the stretch with the page's title, or else the heaviest, and all stretches in a region of the
+        same name. Other surges are long comments or sidebars.
+        """
+        lines = self._with_blank_lines(self._without_menus(text_lines(page)))
+        stretches = list(self.stretches([self._length(line) if line else 0 for line in lines]))
+        if not stretches:
+            return ""
+
+        def standing(stretch: slice) -> tuple[bool, int]:
+            filled = list(filter(None, lines[stretch]))
+            has_title = any(line.is_headline or line.element.heading == "h1" for line in filled[:-1])
+            return has_title, sum(line.own_chars for line in filled)
+
+        def region_name(stretch: slice) -> str:
+            return max(filter(None, lines[stretch]), key=lambda line: line.own_chars).region_name
+
+        name = region_name(max(stretches, key=standing))
+        article = [stretch for stretch in stretches if region_name(stretch) == name]
+        # Beyond a box that is set into it, a named region may go on too briefly to surge again.
+        rest = [place for place, line in enumerate(lines) if name and line and line.region_name == name]
+        first, last = min([article[0].start, *rest]), max([article[-1].stop - 1, *rest])
+        return " ".join(line.text for line in lines[first : last + 1] if line)
 
     def stretches(self, lengths: list[int]) -> Iterator[slice]:
         """The lines from the foot of each surge to the next dive. Starting at the foot keeps a short heading."""
@@ -59,21 +82,44 @@ class LineBlockExtractor:
                 yield slice(foot, last - self.window + 1)
             foot, has_surged = last + 1, False
 
-    def _distribution(self, lines: list[Line]) -> tuple[list[str], list[int]]:
-        """The text and the counted length of each line, with blank lines put in between regions.
+    def _length(self, line: Line) -> int:
+        """Link text does not count. The headline is a surge by itself, so long comments cannot hide a short article."""
+        return max(line.own_chars, self.surge_chars if line.is_headline else 1)
 
-        If the page declares an article, that is its only region, so an advert in it cannot cause a dive.
-        """
-        content = []
+    def _without_menus(self, lines: list[Line]) -> list[Line]:
+        """A menu leaves the edge of a region in its place."""
+        kept, follows_menu = [], False
         for is_link, group in groupby(lines, lambda line: line.own_chars < self.min_own_share * len(line.text)):
             run = list(group)
-            is_menu = is_link and len(run) > 1
-            content += [Line("", 0, in_article=False, opens_region=True)] if is_menu else run
-        if article := [line for line in content if line.in_article]:
-            return [line.text for line in article], [max(line.own_chars, 1) for line in article]
-        texts, lengths = [], []
-        for line in content:
-            n_blank = self.window * line.opens_region
-            texts += [""] * n_blank + [line.text]
-            lengths += [0] * n_blank + [line.own_chars * (line.own_chars >= self.min_own_share * len(line.text))]
-        return texts, lengths
+            run[0].at_region_edge |= follows_menu
+            follows_menu = is_link and (len(run) > 1 or run[0].n_links >= self.min_menu_links)
+            kept += [] if follows_menu else run
+        return kept
+
+    def _with_blank_lines(self, lines: list[Line]) -> list[Line | None]:
+        """The lines of the page's declared content or else of the whole page, with a window of blanks between regions.
+
+        Declared content is divided only between articles, so that a box inside one cannot cause a dive. A heading
+        stays with what follows it.
+        """
+        declared = _declared_content(lines)
+        lines = declared or lines
+        spaced = lines[:1]
+        for previous, line in pairwise(lines):
+            if declared:
+                is_divided = line.element.article != previous.element.article
+            else:
+                is_divided = line.at_region_edge and not previous.element.heading
+            spaced += [None] * (self.window * is_divided) + [line]
+        return spaced
+
+
+def _declared_content(lines: list[Line]) -> list[Line]:
+    """The lines of the article elements that hold a title, else of all if they hold much of the text, else of main."""
+    titled = {line.element.article for line in lines if line.element.heading == "h1"}
+    in_articles = [line for line in lines if line.element.article is not None]
+    if titled - {None}:
+        return [line for line in in_articles if line.element.article in titled]
+    if 3 * sum(line.own_chars for line in in_articles) > sum(line.own_chars for line in lines):
+        return in_articles
+    return [line for line in lines if line.element.in_main]

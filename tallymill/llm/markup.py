@@ -31,6 +31,8 @@ FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# A header that is named with one of these words belongs to the article.
+CONTENT_WORDS = frozenset("article entry post story".split())
 # A class with one of these words describes its element, as "has-sidebar" does, and does not name it.
 DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
@@ -49,70 +51,85 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IG
 
 
 @dataclass
-class Line:
-    """The text of one block, how much of it is not link text, and whether it lies in a declared article.
-
-    ``opens_region`` says that a container of several lines begins or ends just before it.
-    """
-
-    text: str
-    own_chars: int
-    in_article: bool
-    opens_region: bool = False
-
-
-@dataclass
-class _Element:
-    """An open element, with what it inherits from those around it."""
+class Element:
+    """An element, with what it inherits from those around it. ``article`` tells one article element from another."""
 
     tag: str
+    classes: str = ""
     first_line: int = 0
     is_furniture: bool = False
     seems_furniture: bool = False
-    in_article: bool = False
+    in_main: bool = False
+    article: int | None = None
     in_link: bool = False
-    in_heading: bool = False
+    heading: str | None = None
 
-    def child(self, tag: str, attribute_text: str, first_line: int) -> "_Element":
+    def child(self, tag: str, attribute_text: str, first_line: int) -> "Element":
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
         words = _name_words(attributes) if attributes and tag not in ("html", "body") else frozenset()
         role = attributes.get("role", "").lower()
         is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
-        is_page_header = (tag == "header" or "header" in words) and not self.in_article
+        in_content = self.in_main or self.article is not None or not CONTENT_WORDS.isdisjoint(words)
+        is_page_header = (tag == "header" or "header" in words) and not in_content
         is_hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
         is_named_furniture = tag == "form" or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
-        return _Element(
+        return Element(
             tag,
+            attributes.get("class") or attributes.get("id", ""),
             first_line,
             is_furniture=self.is_furniture or is_hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
             # A form or a named box around the page's main element was only a wrapper.
             seems_furniture=(self.seems_furniture or is_named_furniture) and not is_main,
-            in_article=self.in_article or is_main or tag == "article",
+            in_main=self.in_main or is_main,
+            article=first_line if tag == "article" else self.article,
             in_link=self.in_link or (tag == "a" and "href" in attributes),
-            in_heading=self.in_heading or tag in HEADING_TAGS,
+            heading=tag if tag in HEADING_TAGS else self.heading,
         )
 
 
+@dataclass
+class Line:
+    """The text of one block, how much of it is not link text, its number of links, and the element that holds it.
+
+    A *region* is a container of several lines. ``region_name`` is the class or id of the innermost one around
+    the line, and ``at_region_edge`` says that one begins or ends just before the line. ``is_headline`` marks a
+    heading with whose text the page's title begins.
+    """
+
+    text: str
+    own_chars: int
+    n_links: int
+    element: Element
+    region_name: str = ""
+    at_region_edge: bool = False
+    is_headline: bool = False
+
+
 class _Stripper:
     def __init__(self):
         self.lines: list[Line] = []
-        self.region_edges: set[int] = set()
-        self.open, self.n_open = [_Element("")], Counter()
+        self.without_region: list[int] = []
+        self.region_ended = False
+        self.open, self.n_open = [Element("")], Counter({"": 1})
         self.pieces: list[str] = []
-        self.own_chars = 0
+        self.own_chars = self.n_links = 0
 
     def add_text(self, raw: str) -> None:
         element = self.open[-1]
         if not (element.is_furniture or element.seems_furniture):
-            self.pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)))
-            if element.in_heading or not element.in_link:
+            self.pieces.append(_decoded(raw))
+            if element.heading or not element.in_link:
                 self.own_chars += len(self.pieces[-1].strip())
+            else:
+                self.n_links += element.tag == "a"
 
     def end_line(self) -> None:
-        if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
-                self.lines.append(Line(text, min(self.own_chars, len(text)), self.open[-1].in_article))
-            self.pieces, self.own_chars = [], 0
+        if text := " ".join("".join(self.pieces).split()):
+            self.without_region.append(len(self.lines))
+            own_chars = min(self.own_chars, len(text))
+            self.lines.append(Line(text, own_chars, self.n_links, self.open[-1], at_region_edge=self.region_ended))
+            self.region_ended = False
+        self.pieces, self.own_chars, self.n_links = [], 0, 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
@@ -133,12 +150,21 @@ class _Stripper:
             closed = self.open.pop()
             self.n_open[closed.tag] -= 1
             if closed.tag in REGION_TAGS and len(self.lines) - closed.first_line > 1:
-                self.region_edges |= {closed.first_line, len(self.lines)}
+                self.lines[closed.first_line].at_region_edge = self.region_ended = True
+                while self.without_region and self.without_region[-1] >= closed.first_line:
+                    self.lines[self.without_region.pop()].region_name = closed.classes
+
+    def finish(self, title: str) -> list[Line]:
+        self.end_line()
+        self.end("")
+        for line in self.lines:
+            line.is_headline = bool(line.element.heading) and title.startswith(line.text)
+        return self.lines
 
 
 def text_lines(page: str) -> list[Line]:
     """The blocks of a page that hold text and are not marked as furniture, with character references decoded."""
-    stripper, position = _Stripper(), 0
+    stripper, position, title = _Stripper(), 0, ""
     while token := _TOKEN.match(page, position):
         position, tag = token.end(), (token["tag"] or "").lower()
         if token["text"]:
@@ -147,13 +173,15 @@ def text_lines(page: str) -> list[Line]:
             stripper.end(tag)
         elif tag in _END_OF_OPAQUE:
             if not token["attributes"].endswith("/"):
-                position = _END_OF_OPAQUE[tag].search(page, position).end()
+                closing = _END_OF_OPAQUE[tag].search(page, position)
+                title, position = page[position : closing.start()] if tag == "title" else title, closing.end()
         elif tag:
             stripper.start(tag, token["attributes"])
-    stripper.end_line()
-    for edge in stripper.region_edges - {len(stripper.lines)}:
-        stripper.lines[edge].opens_region = True
-    return stripper.lines
+    return stripper.finish(" ".join(_decoded(title).split()))
+
+
+def _decoded(raw: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw))
 
 
 def _name_words(attributes: dict[str, str]) -> frozenset[str]:

@@ -25,6 +25,12 @@ LAYOUTS = {
         <div class="post">{BODY}</div><div id="comments"><p>{LONG_ASIDE}</p></div></div><div class=footer>{ASIDE}""",
     "nameless boxes": f"""<div>{LINKS}</div><div>{ASIDE}</div><div><div>{BODY}</div></div>
         <div><div><b>Reader</b><p>{ASIDE}</p></div><div><b>Reader</b><p>{ASIDE}</p></div></div><div>{ASIDE}</div>""",
+    "meaningless names": f"""<div class=a><a href=1>One</a> | <a href=2>Two</a> | <a href=3>Three and more</a></div>
+        <div class=b>{BODY.replace("</h1>", "</h1><div class=c>")}</div></div>
+        <div class=d><p>{LONG_ASIDE}</p><p>{LONG_ASIDE}</p></div>""",
+    "a box set in": "<div class=b><h1>{}</h1><p>{}<div class=c><p>{}<p>{}</div><p>{}<p>{}</div><p>End".format(*BLOCKS),
+    "teasers": f"<main><article>{BODY}</article><p>{ASIDE}<article><h2>Next</h2>{LONG_ASIDE}</article></main>",
+    "only teasers declared": f"<div>{BODY}</div><div><article><h2>Next</h2>{ASIDE}</article></div>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>{ASIDE}</table>",
     "adverts inside": "<div>" + f'<div class="ad-slot">{ASIDE}</div>'.join(f"<p>{b}</p>" for b in BLOCKS) + "</div>",
     "comments as articles": f'<article>{BODY}</article><section class="comments"><article>{LONG_ASIDE}</article>',
@@ -52,6 +58,7 @@ def test_text_runs_from_the_foot_of_a_surge_to_the_dive():
         ("<p>in<b>line</b> <a href=x>link</a>,\n\t a&nbsp;b<br>c", "inline link, a b c"),
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x1F642; 1 < 2 & 3", "<p> &amp; é🙂 1 < 2 & 3"),
         ("<article><header><h1><a href=x>Hi</a></h1></header></article><div>longer than the article</div>", "Hi"),
+        (f"<title>Hi | Site</title><div id=a><h2>Hi</h2><p>Short</div><div id=b><p>{LONG_ASIDE}<p>Me too", "Hi Short"),
         ("no markup", "no markup"),
         ("<p>cut off</p></div></b><a href='x", "cut off"),
         (f"<nav>{LINKS}</nav><footer>{ASIDE}", ""),
