@@ -136,7 +136,12 @@ class LanguageModels:
         return measure_texts(identify, "lang_pred string, score double, bits_per_byte double", text)
 
     def accepts(self, text: ColumnOrName = "text", *, min_score: float = 0.5, max_bits_per_byte: float = 8.0) -> Column:
-        """Whether a text is in a learned language: one language is likely, and its model does compress the text."""
+        """Whether a text is in a learned language: one language is likely, and its model does compress the text.
+
+        If no language was learned there is nothing to judge by, and every text is accepted.
+        """
+        if not self.trees:
+            return F.lit(True)
         found = self.predict(text)
         return ((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)).eqNullSafe(True)
 

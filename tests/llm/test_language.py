@@ -89,6 +89,7 @@ def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     untrained = LanguageModels.fit(twins.limit(0))
     assert rows(twins.select(fields_of(untrained.predict()))) == [("und", 0.0, None)] * 2
     assert twins.limit(0).select(untrained.predict()).collect() == []
+    assert twins.where(untrained.accepts()).count() == 2
 
 
 def test_the_report_is_accurate_on_held_out_documents(spark, odd_data_dir):
