@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.columns import ColumnOrName
-from tallymill.llm.batches import SLICE_BYTES, as_lists, measure_texts, text_bytes
+from tallymill.llm.batches import as_lists, measure_texts, text_bytes
 from tallymill.llm.merges import Merger
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -28,9 +28,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = (*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
 
-# Each distinct word of a slice is merged once, so slices are larger than elsewhere.
-_SLICE_BYTES = 8 * SLICE_BYTES
-
 
 class BytePairCodec:
     """Column functions for one vocabulary, which travels with the tasks. None of them shuffles.
@@ -94,7 +91,7 @@ class BytePairCodec:
         return pc.if_else(lists.is_valid(), joined, None)
 
     def _from_ids(self, derive: Callable[[pa.ListArray], dict], schema: str, text: ColumnOrName) -> Column:
-        return measure_texts(lambda texts: derive(self.encode_batch(texts)), schema, text, slice_bytes=_SLICE_BYTES)
+        return measure_texts(lambda texts: derive(self.encode_batch(texts)), schema, text)
 
 
 def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
