@@ -22,6 +22,7 @@ from tallymill.llm.logistic import CalibratedClassifier, calibrate, sigmoid
 from tallymill.llm.views import content_view, metadata_hashes, page_view
 from tallymill.llm.words import Words
 from tallymill.operators.ordering import top_n
+from tallymill.operators.sets import dedupe_by_key
 from tallymill.scratch import materialize
 
 # Each view's ridge penalty. Content features are small shares, and page features are indicators.
@@ -79,8 +80,10 @@ class CoTrainedClassifier:
         exchanged = []
         for number in range(1, rounds + 1):
             offers = _confident_offers(table.where(F.isnull("label")), views, confidence)
-            chosen = top_n(offers, _draw(number), max_pseudo_labels, ["student", "label"]).toArrow()
-            chosen = chosen.sort_by([("label", "ascending"), ("rank", "ascending")])
+            # Offers compete for a fixed number of seats, so each task sends on at most one offer per seat.
+            seated = offers.withColumn("seat", F.pmod(_draw(number), max_pseudo_labels))
+            chosen = dedupe_by_key(seated, ["student", "label", "seat"], _draw(number)).toArrow()
+            chosen = chosen.sort_by([("label", "ascending"), ("seat", "ascending")])
             lessons = {view: chosen.filter(pc.field("student") == view) for view in views}
             views, held_out = _train(sample, lessons)
             exchanged.append({view: len(lesson) for view, lesson in lessons.items()})
