@@ -86,7 +86,8 @@ class Merger:
             before, absorbed = preceding[at], following[at]
             after = following[absorbed]
             parts[at], parts[absorbed], following[at], preceding[after] = merged, _NO_PART, after, at
-            ranks = [self._rank(parts[before], merged), self._rank(merged, parts[after]), np.full_like(at, self.no_rank)]
+            no_pair = np.full_like(at, self.no_rank)
+            ranks = [self._rank(parts[before], merged), self._rank(merged, parts[after]), no_pair]
             changed, tree = np.array([before, at, absorbed]) - row * width, row * 2 * width
             node = width + changed
             nodes[tree + node] = np.array(ranks) * width + changed

@@ -14,12 +14,17 @@ from tallymill.llm.main_text import LineBlockExtractor
 from tallymill.llm.sharding import ShardTree, record_size
 from tallymill.llm.token_counts import LengthHistogram
 from tallymill.operators.joins import member_of
+from tallymill.operators.skew import spread_narrow_scan
 from tallymill.sources.tables import load_table
 
 
+def _on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread_narrow_scan(load_table(spark, data_dir, name))
+
+
 def likelihood_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's surface counts and quality verdict. Documents labelled as good are the trusted text."""
-    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _on_all_cores(spark, data_dir, "documents").select("doc_id", "text")
     good = load_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     model = LikelihoodRatio.fit(member_of(docs, good, "doc_id", "trusted"), "trusted")
     return docs.select("doc_id", fields_of(model.verdict()))
@@ -28,7 +33,7 @@ def likelihood_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third is ``held_out`` from training, so that accuracy can be measured."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    docs = load_table(spark, data_dir, "documents")
+    docs = _on_all_cores(spark, data_dir, "documents")
     models = LanguageModels.fit(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), fields_of(models.predict()))
 
@@ -46,27 +51,27 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cotrained_quality(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
     """Every document's probability of being good, by both views and by each, and whether it is ``kept``."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = _on_all_cores(spark, data_dir, "documents")
     model = CoTrainedClassifier.fit(docs, load_table(spark, data_dir, "labels"))
     return docs.select("doc_id", fields_of(model.scores())).withColumn("kept", F.col("score") >= min_score)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
-    pages = load_table(spark, data_dir, "pages")
+    pages = _on_all_cores(spark, data_dir, "pages")
     articles = pages.select("page_id", "url", LineBlockExtractor().main_text().alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Documents by their number of tokens, with totals, shares and truncated totals for each such context limit."""
-    return LengthHistogram(load_table(spark, data_dir, "documents"), BytePairCodec.load(vocabulary).count()).table
+    return LengthHistogram(_on_all_cores(spark, data_dir, "documents"), BytePairCodec.load(vocabulary).count()).table
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """For every document, its number of tokens and checksums of its ids and of the bytes decoded from them."""
     round_trip = BytePairCodec.load(vocabulary).round_trip(packed=True)
-    encoded = load_table(spark, data_dir, "documents").select("doc_id", fields_of(round_trip))
+    encoded = _on_all_cores(spark, data_dir, "documents").select("doc_id", fields_of(round_trip))
     return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

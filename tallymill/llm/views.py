@@ -48,7 +48,7 @@ def content_view(texts: pa.Array, words: Words) -> np.ndarray:
 
 
 def page_view(texts: pa.Array, words: Words, metadata: pa.Array) -> np.ndarray:
-    """Hashed indicators of a page's metadata values and of its layout: its lines, and the lengths of lines and words."""
+    """Hashed indicators of a page's metadata values and of its layout: line count, line and word length."""
     n_bytes, n_lines = pc.binary_length(texts).to_numpy(), _n_lines(texts)
     word_length = n_bytes / np.maximum(words.per_text(), 1)
     layout = np.c_[np.log2(n_lines), np.log2(1 + n_bytes / n_lines), 6 * np.log2(1 + word_length)].astype(np.uint64)

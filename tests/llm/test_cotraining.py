@@ -35,7 +35,8 @@ def test_the_page_view_teaches_the_content_view_a_milder_junk_that_has_no_label(
     texts += [f"{junk(3 * seed, 12)} {prose(seed, 68)}" for seed in range(300, 360)]
     pages = [(i, text, "library" if i < 200 else "spam farm") for i, text in enumerate(texts)]
     metadata = ["site", "publisher", "template", "network"]
-    docs = table(spark, "doc_id long, text string, site string", pages).withColumns(dict.fromkeys(metadata, F.col("site")))
+    docs = table(spark, "doc_id long, text string, site string", pages)
+    docs = docs.withColumns(dict.fromkeys(metadata, F.col("site")))
     labels = table(spark, LABEL_SCHEMA, [(i, int(i < 200)) for i in range(100, 300)])
 
     def content_score_of_mild_junk(rounds: int) -> float:

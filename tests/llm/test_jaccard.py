@@ -90,7 +90,8 @@ def test_odd_texts_ties_and_hot_families_equal_all_pairs(spark):
     at_threshold = [" ".join(words[:count]) for count in (104, 84)] + [" ".join(words[21:])]
     short = ["One", "ONE ", "É", "é", "a b c d", "a  b\nc d", "a b c d e"]
     family = [replaced(base, place, (7 * place) % 120) for place in range(60)] + [base] * 30
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *at_threshold, *short, *family, long, replaced(long, 19_000), f"{base} {long[:900]}"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *at_threshold, *short, *family]
+    texts += [long, replaced(long, 19_000), f"{base} {long[:900]}"]
     sets = [shingle_set(text) for text in texts]
     labels = smallest_reachable(len(texts), all_links(sets))
     assert labels[18:21] == [18, 18, 20]

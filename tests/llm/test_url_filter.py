@@ -22,8 +22,8 @@ def test_hosts_paths_and_canonical_forms(spark):
         ("http://a.example:8080?z=1&utm_source=s&&b=2&ref", "a.example:8080", "", "a.example:8080?b=2&z=1"),
         ("http://a.example/go?refer=ftp://b.example/", "a.example", "/go", "a.example/go?refer=ftp://b.example/"),
     ]
-    parts = urls(spark, [case[0] for case in cases]).select("url", url_host("url"), url_path("url"), canonical_url("url"))
-    assert rows(parts) == in_order(cases)
+    parts = [function("url") for function in (url_host, url_path, canonical_url)]
+    assert rows(urls(spark, [case[0] for case in cases]).select("url", *parts)) == in_order(cases)
 
 
 @pytest.mark.parametrize(("max_filter_bytes", "false_positives"), [(2**20, range(100)), (64, range(15_000, 18_001))])
