@@ -8,12 +8,12 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.columns import ColumnOrName, Names, Ordering, as_column, as_list
 from tallymill.operators.joins import equi_join
-from tallymill.operators.skew import SLICE, slice_by_range
+from tallymill.operators.skew import PIECES, SLICE, hot_keys, slice_by_range, tag_hot_rows
 from tallymill.scratch import materialize
 from tallymill.session import shuffle_width
 
@@ -45,23 +45,37 @@ def cumulative(
 
     ``finals`` adds columns that hold, on every row, the value at which a running column ends.
 
-    The sorted table is cut into slices that accumulate side by side. Each row then takes in what the
-    earlier slices of its group came to.
+    Groups that fit in a task take one shuffle and a plain window. The rows of the others are sorted and cut
+    into slices that accumulate side by side; each row then takes in what the earlier slices of its group came to.
     """
     keys, order, finals = as_list(by), as_list(order), finals or {}
-    piece = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, 0)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    partial = {name: ACCUMULATORS[kind][0](value) for name, (kind, value) in running.items()}
-    local = slice_by_range(df, [*keys, *order]).withColumns(
-        {name: value.over(so_far) for name, value in partial.items()}
-        | {name: partial[source].over(whole) for name, source in finals.items()}
-        | {"_ends_piece": F.lead(SLICE).over(piece).isNull()}
-    )
-    stored = materialize(local)
-    pieces = stored.where("_ends_piece").select(SLICE, *keys, *running)
-    kinds = {name: kind for name, (kind, _) in running.items()}
-    return _stitch(stored.drop("_ends_piece"), pieces, keys, kinds, finals)
+
+    def accumulated(rows: DataFrame, group: WindowSpec) -> DataFrame:
+        so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        partial = {name: ACCUMULATORS[kind][0](value) for name, (kind, value) in running.items()}
+        return rows.withColumns(
+            {name: value.over(so_far) for name, value in partial.items()}
+            | {name: partial[source].over(whole) for name, source in finals.items()}
+        )
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        piece = Window.partitionBy(SLICE, *keys).orderBy(*order)
+        sliced = slice_by_range(rows, [*keys, *order]).withColumn("_ends_piece", F.lead(SLICE).over(piece).isNull())
+        stored = materialize(accumulated(sliced, piece))
+        pieces = stored.where("_ends_piece").select(SLICE, *keys, *running)
+        kinds = {name: kind for name, (kind, _) in running.items()}
+        return _stitch(stored.drop("_ends_piece"), pieces, keys, kinds, finals)
+
+    if not keys:
+        return in_slices(df)
+    df, group = materialize(df), Window.partitionBy(*keys).orderBy(*order)
+    hot = hot_keys(df.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows")
+    if hot is None:
+        return accumulated(df, group)
+    tagged = tag_hot_rows(df, hot, keys)
+    ordinary, large = (tagged.where(F.isnotnull(PIECES) == is_hot).drop(PIECES) for is_hot in (False, True))
+    return accumulated(ordinary, group).unionByName(in_slices(large))
 
 
 def number_rows(

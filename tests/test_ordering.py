@@ -53,6 +53,13 @@ def test_rows_are_numbered_per_group_and_overall(records):
     assert rows(ordering.number_rows(records.limit(0), "id")) == []
 
 
+def test_groups_that_fit_in_a_task_are_shuffled_once_and_never_sliced(spark, monkeypatch):
+    monkeypatch.delattr(ordering, "slice_by_range")
+    numbered = ordering.number_rows(spark.range(300).withColumn("k", F.col("id") % 100), "id", by="k")
+    assert plan_of(numbered).count("Exchange") == 1
+    assert rows(numbered, "id", "position") == [(i, i // 100) for i in range(300)]
+
+
 def test_head_tail_and_slice(records):
     ranked = ordering.SortedRows(records, F.desc("id"))
     assert rows(ranked.head(2), "position", "id") == [(0, 201), (1, 200)]
@@ -92,8 +99,8 @@ def test_top_totals_from_either_end(spark):
 
 def test_lists_are_whole_and_ordered_even_when_paged(records):
     lists = ordering.collect_by_key(records, "k", "id", "v", "values")
-    assert dict(lists.collect()) == {key: [v for _, _, v in group] for key, group in GROUPS.items()}
     assert plan_of(lists).count("Exchange") == plan_of(records).count("Exchange") + 1
+    assert dict(lists.collect()) == {key: [v for _, _, v in group] for key, group in GROUPS.items()}
     assert ordering.collect_pages(records, "k", "id", "v", "values").where("k = 'hot'").count() > 2
 
 
