@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.dates import utc_wall_time
-from tallymill.jobs.traffic import TRAFFIC_SCHEMA, city_views
-from tallymill.operators.joins import LookupTable, equi_join
-from tallymill.operators.sets import union_all
+from tallymill.jobs.traffic import TRAFFIC_SCHEMA, city_views, traffic_from_city_views
+from tallymill.operators.joins import LookupTable
 from tallymill.sources.snapshots import Progress, SnapshotTable
 from tallymill.streaming import runner
 
@@ -22,24 +21,20 @@ def start_host_traffic(
 ) -> StreamingQuery:
     """Keep page views and exact distinct cities per UTC day and host in ``table``, however late rows come.
 
-    The cities seen so far are kept beside the checkpoint, so that a city seen in two batches counts once. A
-    batch shuffles and writes only the figures of its own hosts and days.
+    Each batch's views per city are appended beside the checkpoint, so that a city seen in two batches counts
+    once. A batch shuffles and writes only the figures of its own hosts and days.
     """
     table.create_empty(f"day date, {TRAFFIC_SCHEMA}", part_by=_DAY_NUMBER)
-    cities = SnapshotTable(requests.sparkSession, f"{checkpoint}/cities")
-    cities.create_empty("day date, name string, city int", part_by=_DAY_NUMBER)
+    views = SnapshotTable(requests.sparkSession, f"{checkpoint}/city_views")
+    views.create_empty("day date, name string, city int, pv bigint", part_by=_DAY_NUMBER)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_HOST_KEYS, "city").agg(F.sum("pv").alias("pv"))
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        views = city_views(batch, utc_wall_time("ts").cast("date").alias("day"))
-        arrived = LookupTable(views, [*_HOST_KEYS, "city"], null_safe=True)
-        days = table.parts_of(arrived.rows)
-        known = cities.read(days, arrived.matching)
-        first_seen = equi_join(arrived.rows.drop("pv"), known, arrived.keys, "anti", null_safe=True)
-        stored = table.read(days, lambda rows: arrived.matching(rows, _HOST_KEYS))
-        terms = union_all([stored, arrived.rows, first_seen.withColumn("citycount", F.lit(1))]).groupBy(*_HOST_KEYS)
-        figures = terms.agg(F.sum("pv").alias("pv"), F.sum("citycount").cast("int").alias("citycount"))
-        # The cities are recorded last, so a batch that is repeated finds the same ones new.
-        table.patch(figures, _HOST_KEYS, progress)
-        cities.append(first_seen, progress)
-
-    return runner.start_merging(requests.where(F.isnotnull("ts")), apply, [table, cities], checkpoint, interval)
+        arrived = LookupTable(city_views(batch, utc_wall_time("ts").cast("date").alias("day")), [*_HOST_KEYS, "city"])
+        views.append(arrived.rows, progress, add_up)
+        touched = arrived.matching(views.read(views.parts_of(arrived.rows)), _HOST_KEYS)
+        table.patch(traffic_from_city_views(add_up(touched), ["day"]), _HOST_KEYS, progress)
+
+    return runner.start_merging(requests.where(F.isnotnull("ts")), apply, [views, table], checkpoint, interval)
