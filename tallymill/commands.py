@@ -69,7 +69,12 @@ def stream_last_events(
 
 
 def stream_closed_slots(
-    spark: SparkSession, inbox: str, output: str, checkpoint: str, delay: str = "10 minutes", interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    checkpoint: str,
+    delay: str = "10 minutes",
+    interval: str | None = None,
 ) -> None:
     """Append each slot's last event per ad once, when the slot lies the delay behind the newest event."""
     start_closed_slots(runner.line_stream(spark, inbox), output, checkpoint, delay, interval).awaitTermination()

@@ -66,9 +66,9 @@ def daily_turnover(trades: DataFrame) -> DataFrame:
     """
     is_valid = (F.col("symbol") != "") & F.isnotnull("trade_date") & (finite("close_px") > 0) & (finite("volume") >= 0)
     volume, turnover = F.sum("volume"), F.sum(F.col("close_px") * F.col("volume"))
-    figures = {"n_symbols": F.count("*"), "volume": volume, "turnover": turnover, "vwap": F.try_divide(turnover, volume)}
+    figures = {"volume": volume, "turnover": turnover, "vwap": F.try_divide(turnover, volume)}
     latest = dedupe_by_key(trades.where(is_valid), ["symbol", "trade_date"], "line_id")
-    return latest.groupBy("trade_date").agg(*aliased(figures))
+    return latest.groupBy("trade_date").agg(F.count("*").alias("n_symbols"), *aliased(figures))
 
 
 def summarise(bars: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def decode_shards(shards: DataFrame) -> DataFrame:
 
 
 def audit_shards(shards: DataFrame) -> DataFrame:
-    """Each shard's ``status`` and, if it is sound, its images with a real class: how many, per class, and how bright."""
+    """Each shard's ``status`` and, if it is sound, the counts and mean pixel of its images with a real class."""
 
     def audit(shard: dict) -> Iterator[dict]:
         status, pixels, labels = _unzip(shard["image_file"], shard["label_file"])

@@ -162,7 +162,7 @@ def compacted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _partition_clauses(partitions: Sequence[Partition]) -> tuple[str, dict[str, str]]:
-    """SQL that names the partitions, and its parameters. They go by name: Spark 4.1 mixes up more than four by place."""
+    """SQL that names the partitions, with named parameters: Spark 4.1 mixes up more than four positional ones."""
     clauses, values = [], {}
     for number, partition in enumerate(partitions):
         markers = {key: f"value_{number}_{place}" for place, key in enumerate(partition)}

@@ -66,7 +66,8 @@ def test_a_combiner_sees_small_and_large_groups_alike(spark):
 
 def test_the_group_report_shows_a_hot_outlet_whole(spark, tmp_path, monkeypatch):
     days = [(i, int(i < 50_000), 500.0, 1.0) for i in range(50_001)]
-    data_dir = write_table(tmp_path, "outlet_days", "report_id long, outlet_id long, sold double, energy_in double", days)
+    schema = "report_id long, outlet_id long, sold double, energy_in double"
+    data_dir = write_table(tmp_path, "outlet_days", schema, days)
     monkeypatch.setattr(outlets, "_sales_range", lambda group: float(len(group)))
     sizes = outlets.custom_group_callbacks(spark, data_dir, n=1)
     assert rows(sizes, "outlet_id", "sold_range") == [(0, 1), (1, 50_000)]

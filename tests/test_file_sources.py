@@ -209,7 +209,7 @@ def test_a_json_document_may_be_one_array_over_many_lines(spark, file_of):
 
 
 def test_food_records_of_mixed_and_missing_fields_all_stay(spark, file_of, tmp_path):
-    file_of('[{"id": 1, "group": "g", "portions": [{}, {}], "rare": 1.5},', '{"id": 1, "portions": "none", "rare": ""}]')
+    file_of('[{"id": 1, "group": "g", "portions": [{}, {}], "rare": 1.5},', '{"id": 1, "portions": "no", "rare": ""}]')
     file_of("[]", name="empty.json")
     entries = foods.catalog_entries(read_json_documents(spark, str(tmp_path)))
     assert rows(entries) == [(1, None, None, None, 0, 0, None), (1, None, "g", None, 2, 0, 1)]

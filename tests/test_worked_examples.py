@@ -30,7 +30,8 @@ def test_traffic_reports(spark, tmp_path):
     assert trend == [("a", 10, 10, 10), ("a", 14, 10, 7), ("b", 1, 1, 1)]
     outcomes = rows(traffic.traffic_by_outcome(spark, data_dir), "outcome", "n_requests", "bytes_sum")
     assert outcomes == [("cached", 1, 0), ("other", 1, 1), ("served", 1, 4), ("served", 1, 10)]
-    assert rows(traffic.url_frequency_ranks(spark, data_dir), "rank", "url", "hits") == [(1, "/s/p7.html", 3), (2, "/", 1)]
+    ranks = rows(traffic.url_frequency_ranks(spark, data_dir), "rank", "url", "hits")
+    assert ranks == [(1, "/s/p7.html", 3), (2, "/", 1)]
     lengths = rows(traffic.url_length_profile(spark, data_dir), "url_length", "failed_n_true", "bytes_sent_mean")
     assert lengths == [(1, 1, 1), (10, 0, 7)]
     parts = rows(traffic.page_address_parts(spark, data_dir), "address", "section", "page", "first_number", "terms")
