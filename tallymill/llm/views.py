@@ -30,7 +30,7 @@ for _kind, _members in enumerate(_BYTE_KINDS):
 
 def content_view(texts: pa.Array, words: Words) -> np.ndarray:
     """Shares of a text, so that its length plays no part: of words by hash, of neighbouring bytes by their kinds,
-    and of repeated phrases and lines."""
+    and of repeated words, phrases and lines."""
     row, hashes = words.ngrams(1)
     cells = row * WORD_BUCKETS + (hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)
     word_counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(len(texts), WORD_BUCKETS)
@@ -41,7 +41,9 @@ def content_view(texts: pa.Array, words: Words) -> np.ndarray:
         for kinds in np.split(_KIND_OF_BYTE[data], np.cumsum(lengths)[:-1])
     ]
 
-    repeated = words.per_text(words.in_repeated_window(REPEAT_WINDOW)) / np.maximum(words.per_text(), 1)
+    is_doubled = (np.diff(words.code, prepend=-1) == 0) & (np.diff(words.row, prepend=-1) == 0)
+    n_repeated = np.c_[words.per_text(is_doubled), words.per_text(words.in_repeated_window(REPEAT_WINDOW))]
+    repeated = n_repeated / np.maximum(words.per_text(), 1)[:, None]
     repeated_lines = duplicate_lines(texts) / _n_lines(texts)
     features = np.c_[_shares(word_counts), np.sqrt(_shares(np.array(pair_counts))), repeated, repeated_lines]
     return features.astype(np.float16)
