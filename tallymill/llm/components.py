@@ -23,12 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of integers without nulls. Direction, loops and repeats do not matter.
     """
-    edges = edges.toDF("node", "root")
+    edges = edges.toDF("node", "root").hint("rebalance", "node")
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract_batches, "node long, root long"))
+        edges = materialize(edges.mapInArrow(_contract_batches, "node long, root long"))
         if _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges)).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
