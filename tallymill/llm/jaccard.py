@@ -32,6 +32,7 @@ _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 
 _SET_SCHEMA = "node long, size long, shared array<long>, signatures array<struct<signature: long, reach: long>>"
 _SETS_PER_BATCH = 500
+_POSTING = ("signature", "node", "size", "reach")
 
 
 class JaccardJoin:
@@ -62,6 +63,7 @@ class JaccardJoin:
             self._rows = materialize(outlined.withColumn("node", F.monotonically_increasing_id()))
             self._texts = materialize(self._distinct_texts())
             self._sets = materialize(self._indexed_sets(source))
+            self._postings = materialize(self._useful_postings())
 
     def components(self) -> DataFrame:
         """For every row, its id, ``n_shingles`` and ``component_id``: the smallest id that links lead to."""
@@ -84,7 +86,7 @@ class JaccardJoin:
         A text goes by its representative; see :meth:`representatives`. This result grows with the square of a
         family of near copies, which :meth:`components` does not.
         """
-        postings = _postings(self._sets)
+        postings = self._postings.select(*_POSTING)
         met = join(postings, postings, "signature", suffixes=("_hub", "")).where(F.col("node_hub") < F.col("node"))
         ids = self._texts.select("node", "id")
         links = self._verified(met).join(ids, "node").join(ids.toDF("node_hub", "id_hub"), "node_hub")
@@ -153,35 +155,48 @@ class JaccardJoin:
             .mapInArrow(lambda batches: _sign(batches, scheme), _SET_SCHEMA)
         )
 
+    def _useful_postings(self) -> DataFrame:
+        """The holders of each shared signature that can reach a link with its smallest holder, beside its *hub*.
+
+        The hub is the holder with the fewest rarer shingles; in a family of near copies, the one they stem from.
+        """
+        postings = self._sets.select("node", "size", F.inline("signatures"))
+        hub = F.min(F.struct((F.col("size") - F.col("reach")).alias("misses"), "node", "size", "reach")).alias("hub")
+        lists = per_key(postings, "signature", hub, F.min("size").alias("smallest"), F.count("*").alias("holders"))
+        return (
+            postings.join(lists.where("holders > 1").hint("merge"), "signature")
+            .where(self._is_similar(F.col("reach"), F.col("size") + F.col("smallest")))
+            .select(*_POSTING, *[F.col("hub")[name].alias(f"{name}_hub") for name in _POSTING[1:]])
+        )
+
+    def _is_similar(self, overlap: Column, both_sizes: Column) -> Column:
+        return (100 + self.scheme.percent) * overlap >= self.scheme.percent * both_sizes
+
     def _verified(self, met: DataFrame) -> DataFrame:
         """The links among postings that have met, with the columns of the side that may be hot ending in ``_hub``."""
-        percent, total = self.scheme.percent, F.col("size") + F.col("size_hub")
-        can_link = (100 + percent) * F.least("reach", "reach_hub") >= percent * total
+        total = F.col("size") + F.col("size_hub")
+        can_link = self._is_similar(F.least("reach", "reach_hub"), total)
         candidates = met.where(can_link).select("node", "node_hub").distinct()
         sets = self._sets.select("node", "size", "shared")
         hubs = sets.toDF("node_hub", "size_hub", "shared_hub")
         # Hubs come last: rows are wide by then, so their bytes tell adaptive execution which hubs to split.
         compared = candidates.join(sets.hint("merge"), "node").join(hubs.hint("merge"), "node_hub")
         overlap = F.size(F.array_intersect("shared", "shared_hub")).cast("long")
-        similar = compared.where((100 + percent) * overlap >= percent * total)
+        similar = compared.where(self._is_similar(overlap, total))
         return similar.select("node", "node_hub", (overlap / (total - overlap)).alias("jaccard"))
 
     def _roots(self) -> DataFrame:
         """The components of all links, found without comparing texts that are connected already.
 
-        First each text is compared with one hub per signature, the holder with the least that is rarer. This
-        connects a family of near copies in linear work. Then, where a signature's holders still lie in several
-        components, those outside the largest are compared with the holders in every other component.
+        First each text is compared with the hubs of its signatures, which connects a family of near copies in
+        linear work. Then, where a signature's holders still lie in several components, those outside the largest
+        are compared with the holders in every other component.
         """
-        postings = _postings(self._sets)
-        most_central = F.min(F.struct((F.col("size") - F.col("reach")).alias("misses"), "node", "size", "reach"))
-        hubs = per_key(postings, "signature", most_central.alias("hub"), F.count("*").alias("holders"))
-        hub_columns = [F.col("hub")[name].alias(f"{name}_hub") for name in ("node", "size", "reach")]
-        met = postings.join(hubs.where("holders > 1").select("signature", *hub_columns).hint("merge"), "signature")
-        roots = connected_components(self._verified(met.where("node != node_hub")).drop("jaccard"))
-
-        rooted = self._sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        postings = _postings(rooted, "root")
+        met = self._postings.where("node != node_hub")
+        roots = connected_components(self._verified(met).drop("jaccard"))
+
+        rooted = self._postings.select(*_POSTING).join(roots, "node", "left")
+        postings = rooted.withColumn("root", F.coalesce("root", "node"))
         parts = postings.groupBy("signature", "root").count()
         largest = F.max_by("root", F.struct("count", "root")).alias("largest")
         divided = per_key(parts, "signature", largest, F.count("*").alias("parts")).where("parts > 1")
@@ -201,10 +216,6 @@ class JaccardJoin:
             return materialize(groups)
 
 
-def _postings(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.select("node", "size", *columns, F.inline("signatures"))
-
-
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every shingle, once per text."""
     row, hashes = Words(pc.ascii_lower(texts)).ngrams(shingle_words, short_as_one=True)
