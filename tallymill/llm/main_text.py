@@ -15,7 +15,7 @@ from pyspark.sql import Column
 
 from tallymill.columns import ColumnOrName
 from tallymill.llm.batches import measure_texts
-from tallymill.llm.markup import Line, text_lines
+from tallymill.llm.markup import Element, Line, text_lines
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ class LineBlockExtractor:
     def extract(self, page: str) -> str:
         """The text from the article's first surge to its last dive.
 
-        The article is the stretch with the page's title, or else the heaviest, and all stretches in a region of the
-        same name. Other surges are long comments or sidebars.
+        The article is the stretch with the page's title, or else the heaviest, and all stretches in regions like its
+        own. Other surges are long comments or sidebars.
         """
         lines = self._with_blank_lines(self._without_menus(text_lines(page)))
         stretches = list(self.stretches([self._length(line) if line else 0 for line in lines]))
@@ -55,17 +55,16 @@ class LineBlockExtractor:
             return ""
 
         def standing(stretch: slice) -> tuple[bool, int]:
-            filled = list(filter(None, lines[stretch]))
-            has_title = any(line.is_headline or line.element.heading == "h1" for line in filled[:-1])
-            return has_title, sum(line.own_chars for line in filled)
+            has_title = any(line.is_headline or line.element.heading == "h1" for line in lines[stretch][:-1])
+            return has_title, sum(line.own_chars for line in lines[stretch])
 
-        def region_name(stretch: slice) -> str:
-            return max(filter(None, lines[stretch]), key=lambda line: line.own_chars).region_name
+        def region_of(stretch: slice) -> Element:
+            return max(lines[stretch], key=lambda line: line.own_chars).region or Element("body")
 
-        name = region_name(max(stretches, key=standing))
-        article = [stretch for stretch in stretches if region_name(stretch) == name]
-        # Beyond a box that is set into it, a named region may go on too briefly to surge again.
-        rest = [place for place, line in enumerate(lines) if name and line and line.region_name == name]
+        home = region_of(max(stretches, key=standing))
+        article = [stretch for stretch in stretches if region_of(stretch).is_like(home)]
+        # Beyond a box that is set into it, the article may go on too briefly to surge again.
+        rest = [place for place, line in enumerate(lines) if line and line.region is home and home.tag != "body"]
         first, last = min([article[0].start, *rest]), max([article[-1].stop - 1, *rest])
         return " ".join(line.text for line in lines[first : last + 1] if line)
 

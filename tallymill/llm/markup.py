@@ -56,6 +56,7 @@ class Element:
 
     tag: str
     classes: str = ""
+    depth: int = 0
     first_line: int = 0
     is_furniture: bool = False
     seems_furniture: bool = False
@@ -64,6 +65,9 @@ class Element:
     in_link: bool = False
     heading: str | None = None
 
+    def is_like(self, other: "Element") -> bool:
+        return (self.tag, self.classes, self.depth) == (other.tag, other.classes, other.depth)
+
     def child(self, tag: str, attribute_text: str, first_line: int) -> "Element":
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
         words = _name_words(attributes) if attributes and tag not in ("html", "body") else frozenset()
@@ -76,6 +80,7 @@ class Element:
         return Element(
             tag,
             attributes.get("class") or attributes.get("id", ""),
+            self.depth + 1,
             first_line,
             is_furniture=self.is_furniture or is_hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
             # A form or a named box around the page's main element was only a wrapper.
@@ -91,16 +96,16 @@ class Element:
 class Line:
     """The text of one block, how much of it is not link text, its number of links, and the element that holds it.
 
-    A *region* is a container of several lines. ``region_name`` is the class or id of the innermost one around
-    the line, and ``at_region_edge`` says that one begins or ends just before the line. ``is_headline`` marks a
-    heading with whose text the page's title begins.
+    A *region* is a container of several lines. ``region`` is the innermost one around the line, and
+    ``at_region_edge`` says that one begins or ends just before the line. ``is_headline`` marks a heading with
+    whose text the page's title begins.
     """
 
     text: str
     own_chars: int
     n_links: int
     element: Element
-    region_name: str = ""
+    region: Element | None = None
     at_region_edge: bool = False
     is_headline: bool = False
 
@@ -152,7 +157,7 @@ class _Stripper:
             if closed.tag in REGION_TAGS and len(self.lines) - closed.first_line > 1:
                 self.lines[closed.first_line].at_region_edge = self.region_ended = True
                 while self.without_region and self.without_region[-1] >= closed.first_line:
-                    self.lines[self.without_region.pop()].region_name = closed.classes
+                    self.lines[self.without_region.pop()].region = closed
 
     def finish(self, title: str) -> list[Line]:
         self.end_line()

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "12 34 !!",
-    "a\x1cb c d\x85e 🙂 İß É é",
+    "a\x1cb\u00a0c\u2003d\x85e 🙂 İß É é",
     "same line\nsame line\n\n\n same line\nsame line",
     "x" * 70_000,
     "to and fro " * 9_000,

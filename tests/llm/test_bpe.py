@@ -25,7 +25,7 @@ from tests.llm.corpora import ODD_TEXTS, numbered, with_extras
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 # Characters at which the split pattern decides something: kinds of white space, contractions, letters and digits.
-AWKWARD = st.text("   \n\t\x0b\x1c\x85   　'stredl aé字7½²…🙂́\0", max_size=30)
+AWKWARD = st.text("   \n\t\x0b\x1c\x85\u00a0\u1680\u2003\u3000'stredl aé字7½²…🙂\u0301\0", max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,8 @@ def test_columns_of_odd_texts(spark, codec, expected_ids):
     texts = [*ODD_TEXTS, "one", "<|endoftext|>"]
     docs = with_extras(numbered(spark, texts), "ids", "count", "token_ids")
     expected = [(i, expected_ids(text), (text or "").encode()) for i, text in enumerate(texts)]
-    assert rows(docs.select("doc_id", fields_of(codec.round_trip()))) == expected
+    there_and_back = docs.select("doc_id", fields_of(codec.round_trip()))
+    assert "Exchange" not in plan_of(there_and_back) and rows(there_and_back) == expected
     encoded = docs.select("doc_id", codec.encode().alias("ids"))
     assert rows(encoded.withColumn("bytes", codec.decode("ids"))) == expected
     assert docs.limit(0).select(codec.count()).collect() == []
@@ -84,8 +85,8 @@ def test_the_digest_report(spark, odd_data_dir, expected_ids):
         return doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     report = reports.token_digests(spark, odd_data_dir)
+    assert plan_of(report).count("ArrowEvalPython") == 1
     assert rows(report) == in_order(map(digests, read_records(odd_data_dir, "documents")))
-    assert plan_of(report).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(report)
 
 
 def test_the_histogram_report(spark, odd_data_dir, expected_ids):

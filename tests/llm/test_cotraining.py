@@ -1,7 +1,6 @@
 """The co-trained quality classifier, by held-out accuracy and calibration."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.cotraining import CoTrainedClassifier

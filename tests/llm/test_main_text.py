@@ -29,6 +29,8 @@ LAYOUTS = {
         <div class=b>{BODY.replace("</h1>", "</h1><div class=c>")}</div></div>
         <div class=d><p>{LONG_ASIDE}</p><p>{LONG_ASIDE}</p></div>""",
     "a box set in": "<div class=b><h1>{}</h1><p>{}<div class=c><p>{}<p>{}</div><p>{}<p>{}</div><p>End".format(*BLOCKS),
+    "one name for all": f"""<div class=row><p>{ASIDE}<p>Open daily</div><div class=row>{BODY}</div>
+        <div class=row><div class=row><b>Reader</b><p>{LONG_ASIDE}</div></div><div class=row><p>Us<p>{ASIDE}</div>""",
     "teasers": f"<main><article>{BODY}</article><p>{ASIDE}<article><h2>Next</h2>{LONG_ASIDE}</article></main>",
     "only teasers declared": f"<div>{BODY}</div><div><article><h2>Next</h2>{ASIDE}</article></div>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>{ASIDE}</table>",
@@ -91,5 +93,5 @@ def test_the_report_returns_each_article_element(spark, odd_data_dir):
 
     pages = [(page["page_id"], page["url"], article(page["html"])) for page in read_records(odd_data_dir, "pages")]
     report = reports.page_main_text(spark, odd_data_dir)
-    assert rows(report) == in_order((*page, len(page[2])) for page in pages)
     assert plan_of(report).count("ArrowEvalPython") == 1
+    assert rows(report) == in_order((*page, len(page[2])) for page in pages)
