@@ -13,7 +13,7 @@ from tallymill.columns import Schema, as_struct, quoted, with_column_once
 from tallymill.functions.dates import parse_date
 from tallymill.functions.text import split_pieces
 from tallymill.operators.parsing import convert_fields, csv_fields, name_fields
-from tallymill.sources.text import Paths, path_list, read_numbered_lines, scan_text
+from tallymill.sources.text import Paths, files_by_header, path_list, read_numbered_lines, scan_text
 
 # Hive's default text format: Ctrl-A between fields, and a backslash and N for null.
 WAREHOUSE_SEPARATOR = "\x01"
@@ -68,7 +68,12 @@ def read_csv(
         fields = (reader.csv(files).columns if header else None) or wanted.names
         if missing := [name for name in wanted.names if name not in fields]:
             raise ValueError(f"the header of {paths} lacks the column(s) {', '.join(missing)}")
-        reader, places = reader.option("enforceSchema", False), [fields.index(name) for name in wanted.names]
+        places = [fields.index(name) for name in wanted.names]
+        # Spark compares each file's header as it reads, but cannot if a column has no name.
+        if all(name != f"_c{place}" for place, name in enumerate(fields)):
+            reader = reader.option("enforceSchema", False)
+        elif len({line.removesuffix("\r") for line in files_by_header(spark, paths)}) > 1:
+            raise ValueError(f"the headers of {paths} differ")
 
     # Spark notices a wrong number of fields only while it reads all of them, so none is left to column pruning.
     raw = reader.csv(files, text_schema([*fields, "_misfit"]), columnNameOfCorruptRecord="_misfit")

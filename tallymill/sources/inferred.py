@@ -1,7 +1,6 @@
 """CSV files of unknown layout, whose column names come from their headers and whose types come from their values."""
 
 import csv
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tallymill.columns import quoted, require_columns
 from tallymill.operators.sets import union_all
 from tallymill.operators.statistics import profile
 from tallymill.sources.delimited import csv_reader, text_schema, typed_field
-from tallymill.sources.text import Paths, path_list
+from tallymill.sources.text import Paths, files_by_header, path_list
 
 # Fields that stand for a missing value.
 NULL_MARKERS = ("", "NA", "NULL", "NaN")
@@ -43,7 +42,7 @@ def read_inferred_csv(
     holds a line break, so that large files can be split.
     """
     parts = []
-    for header, files in _files_by_header(spark, paths).items():
+    for header, files in files_by_header(spark, paths).items():
         names = next(csv.reader([header.removesuffix("\r")], delimiter=separator))
         reader = csv_reader(spark, separator, multiline, "\r\n" if header.endswith("\r") else "\n")
         records = reader.csv(path_list(paths), text_schema(names), header=True, recursiveFileLookup=True)
@@ -66,17 +65,6 @@ def load_inferred_csv(spark: SparkSession, paths: Paths, table: str, date_column
     return profile(spark.table(table)).select("column_name", "data_type", n_rows, "n_filled", "n_distinct")
 
 
-def _files_by_header(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
-    """The files that begin with each first line, which keeps its CR. This is no larger than the list of files."""
-    lines = spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True)
-    leading = lines.where("_metadata.file_block_start = 0").select("_metadata.file_path", "value")
-    numbered = leading.withColumn("serial", F.monotonically_increasing_id())
-    files = defaultdict(list)
-    for path, header in sorted(numbered.groupBy("file_path").agg(F.min_by("value", "serial")).collect()):
-        files[header].append(path)
-    return files
-
-
 def _narrowest_type(text: Column) -> Column:
     """The place in ``_WIDENING`` of the first type that holds a value; null for a missing one."""
     is_integer = text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()

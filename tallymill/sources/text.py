@@ -3,6 +3,7 @@
 A line ends at LF, CRLF or a lone CR, also mixed in one file. With a ``line_end``, only that ends a line.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -78,6 +79,17 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(last, batch.schema.field(last), pa.array(numbers))
 
 
+def files_by_header(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
+    """The files that begin with each first line, which keeps its CR. This is no larger than the list of files."""
+    lines = spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True)
+    leading = lines.where("_metadata.file_block_start = 0").select("_metadata.file_path", "value")
+    numbered = leading.withColumn("serial", F.monotonically_increasing_id())
+    files = defaultdict(list)
+    for path, header in sorted(numbered.groupBy("file_path").agg(F.min_by("value", "serial")).collect()):
+        files[header].append(path)
+    return files
+
+
 def parse_mapping(lines: DataFrame, order: ColumnOrName, by: Names = ()) -> DataFrame:
     """A lookup from lines of a key, a tab and a value, in which a key's last line by ``order`` wins.
 

@@ -118,6 +118,7 @@ def test_the_same_records_are_dropped_whichever_columns_are_used(spark, file_of)
 
 
 def test_columns_are_matched_by_their_header_or_refused(spark, file_of, tmp_path):
+    assert rows(read_csv(spark, file_of(",b,a", "0,1,2"), "a int, b int")) == [(2, 1)]
     path = file_of("b,other,a", "1,x,2")
     assert rows(read_csv(spark, path, "a int, b int")) == [(2, 1)]
     with pytest.raises(ValueError, match="lacks the column.* c"):
