@@ -72,7 +72,7 @@ def lookup(
 
 
 class LookupTable:
-    """A table with one row per key, computed and measured once, to be joined to any number of others.
+    """A table with one or a few rows per key, computed and measured once, to be joined to any number of others.
 
     It is broadcast if it proves small, which spares the other side a shuffle. A larger one is joined by
     key with hot keys split.

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
@@ -98,7 +99,7 @@ def write_static_partition(df: DataFrame, table: str, partition: Partition, *, o
 
 def write_dynamic_partitions(df: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Replace the partitions that occur in the rows, and keep all others."""
-    with session_setting(df.sparkSession, _OVERWRITE_MODE, "dynamic"):
+    with session_setting(df.sparkSession, _OVERWRITE_MODE, "dynamic"), all_cores_writing(df.sparkSession):
         compacted(_in_table_order(df, table), keys).write.insertInto(table, overwrite=True)
 
 
@@ -161,6 +162,11 @@ def compacted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
+def all_cores_writing(spark: SparkSession) -> AbstractContextManager:
+    """Keep a small :func:`compacted` write from being merged into one task, since its cost is mostly per file."""
+    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
 def _partition_clauses(partitions: Sequence[Partition]) -> tuple[str, dict[str, str]]:
     """SQL that names the partitions, with named parameters: Spark 4.1 mixes up more than four positional ones."""
     clauses, values = [], {}
