@@ -87,7 +87,7 @@ class JaccardJoin:
         family of near copies, which :meth:`components` does not.
         """
         postings = self._postings.select(*_POSTING)
-        met = join(postings, postings, "signature", suffixes=("_hub", "")).where(F.col("node_hub") < F.col("node"))
+        met = self._meetings(postings, postings).where("node_hub < node")
         ids = self._texts.select("node", "id")
         links = self._verified(met).join(ids, "node").join(ids.toDF("node_hub", "id_hub"), "node_hub")
         ends = F.least("id", "id_hub").alias("left_id"), F.greatest("id", "id_hub").alias("right_id")
@@ -172,6 +172,17 @@ class JaccardJoin:
     def _is_similar(self, overlap: Column, both_sizes: Column) -> Column:
         return (100 + self.scheme.percent) * overlap >= self.scheme.percent * both_sizes
 
+    def _meetings(self, hubs: DataFrame, others: DataFrame) -> DataFrame:
+        """The pairs of postings of one signature, with large lists split over tasks.
+
+        The smaller set of a link could also reach a link with a set of its own size. Two postings of which neither
+        could are never paired, so pages that fill one template with different text cost linear work.
+        """
+        is_central = self._is_similar(F.col("reach"), 2 * F.col("size"))
+        wanted = F.explode(F.array_distinct(F.array(F.lit(True), ~is_central)))
+        sides = hubs.withColumn("central", wanted), others.withColumn("central", is_central)
+        return join(*sides, ["signature", "central"], suffixes=("_hub", ""))
+
     def _verified(self, met: DataFrame) -> DataFrame:
         """The links among postings that have met, with the columns of the side that may be hot ending in ``_hub``."""
         total = F.col("size") + F.col("size_hub")
@@ -202,7 +213,7 @@ class JaccardJoin:
         divided = per_key(parts, "signature", largest, F.count("*").alias("parts")).where("parts > 1")
         contested = materialize(postings.join(divided.drop("parts").hint("merge"), "signature"))
         outsiders = contested.where("root != largest").drop("largest")
-        met = join(outsiders, contested, "signature", suffixes=("_hub", "")).where("root = largest OR root > root_hub")
+        met = self._meetings(outsiders, contested).where("root = largest OR root > root_hub")
         return connected_components(roots.union(self._verified(met).drop("jaccard")))
 
     def _groups(self) -> DataFrame:
