@@ -11,6 +11,7 @@ import pytest
 from tallymill.llm import components, reports, reports_sql
 from tallymill.llm.jaccard import JaccardJoin
 from tallymill.llm.prefixes import PrefixScheme
+from tallymill.operators import joins
 from tallymill.session import session_setting
 from tests.helpers import assert_matches_sql, in_order, rows, table
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, replaced, with_extras
@@ -109,6 +110,22 @@ def test_one_row_of_each_group_stays_despite_odd_ids_and_clashing_columns(spark)
     assert rows(join.representatives().where("doc_id IS NULL")) == [(None, None), (None, None), (None, 3)]
 
 
+def test_neither_a_family_of_near_copies_nor_a_filled_in_template_is_paired_out(spark, monkeypatch):
+    base, template, n_paired = prose(1, 150), prose(2, 128), []
+    family = [f"{replaced(base, i % 150)} copy{i}" for i in range(300)]
+    filled_in = [" ".join([template, *(f"own{i}x{k}" for k in range(22))]) for i in range(300)]
+
+    def counting_join(*arguments, **options):
+        paired = joins.join(*arguments, **options)
+        n_paired.append(paired.count())
+        return paired
+
+    monkeypatch.setattr("tallymill.llm.jaccard.join", counting_join)
+    found = JaccardJoin(numbered(spark, [*family, *filled_in, " ".join(template.split()[:100])])).components()
+    assert rows(found, "doc_id", "component_id") == [(i, 0 if i < 300 else i) for i in range(601)]
+    assert sum(n_paired) < 30 * 601
+
+
 def test_an_empty_table(spark):
     assert rows(JaccardJoin(numbered(spark, [])).components()) == []
 
