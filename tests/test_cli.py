@@ -4,6 +4,7 @@ import pytest
 
 from tallymill.cli import main
 from tallymill.plans.registry import REPORTS
+from tallymill.sources.catalog import scratch_database
 from tallymill.sources.snapshots import SnapshotTable
 from tallymill.sources.tables import load_table, table_path
 from tallymill.streaming.ad_events import ingested_events
@@ -37,6 +38,14 @@ def test_a_missing_or_blank_option_is_refused(hour):
     assert stop.value.code == 2
 
 
+def test_csv_of_unknown_layout_is_loaded_into_a_new_table_only(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("day,n\n2015-01-02,7\n")
+    name = f"{scratch_database(spark)}.loaded"
+    arguments = ["load-csv", f"--paths={tmp_path}", f"--table={name}", "--date-columns=day"]
+    assert [main(arguments), main(arguments)] == [0, 1]
+    assert spark.table(name).dtypes == [("day", "date"), ("n", "bigint")] and "n_distinct" in capsys.readouterr().out
+
+
 def stream_options(folder, name: str) -> list[str]:
     return [f"--inbox={folder}/inbox", f"--output={folder}/{name}", f"--checkpoint={folder}/{name}-checkpoint"]
 
@@ -46,6 +55,7 @@ def test_the_log_streams_catch_up_and_end(spark, tmp_path):
     (tmp_path / "inbox" / "a.log").write_text(f"{ad_line('win')}\n{ad_line('click')}\n")
     (tmp_path / "ideas.tsv").write_text("7\tgame\n")
     assert main(["stream-events", *stream_options(tmp_path, "events"), f"--mapping={tmp_path}/ideas.tsv"]) == 0
+    assert main(["stream-closed-slots", *stream_options(tmp_path, "closed"), "--delay=1 hour"]) == 0
     assert main(["stream-last-events", *stream_options(tmp_path, "last")]) == 0
     assert rows(ingested_events(spark, f"{tmp_path}/events"), "type", "target") == [("click", "game"), ("win", "game")]
     assert rows(SnapshotTable(spark, f"{tmp_path}/last").read(), "event_type") == [("click",)]
