@@ -15,6 +15,7 @@ from tallymill.llm.sharding import ShardTree, record_size
 from tallymill.llm.token_counts import LengthHistogram
 from tallymill.operators.joins import member_of
 from tallymill.operators.skew import spread_narrow_scan
+from tallymill.scratch import materialize
 from tallymill.sources.tables import load_table
 
 
@@ -87,7 +88,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
     """
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     docs = load_table(spark, data_dir, "documents")
-    records = docs.select("doc_id", "lang", "source", record_size().alias("size"), checksum)
+    records = materialize(docs.select("doc_id", "lang", "source", record_size().alias("size"), checksum))
     identity = ["doc_id", "text_crc32"]
     tree = ShardTree.fit(records, ["lang", "source", "size"], "size", identity, n_shards=n_shards)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
