@@ -150,8 +150,8 @@ class RoutedTables:
             return
         replace_partitions(df, self.name, partitions, [self.route])
         clauses, values = _partition_clauses(partitions)
-        for table in self.tables.values():
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}", {"name": table, **values})
+        register = partial(self.spark.sql, f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}")
+        _side_by_side(self.spark, [partial(register, {"name": table, **values}) for table in self.tables.values()])
 
 
 def compacted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
