@@ -36,6 +36,18 @@ CONTENT_WORDS = frozenset("article entry post story".split())
 # A class with one of these words describes its element, as "has-sidebar" does, and does not name it.
 DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
+# Whole headings that announce reader comments or teasers, in English, German, French and Spanish.
+COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |no |readers?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|(?:add|leave|post) a (?:comment|reply):?",
+    re.IGNORECASE,
+)
+TEASERS_HEADING = re.compile(
+    r"(?:(?:more|popular|recent|related) (?:articles|posts|stories)|most read|read more|you (?:may|might) also like"
+    r"|ähnliche artikel|à lire aussi|artículos relacionados):?",
+    re.IGNORECASE,
+)
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<slash>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>?|<[!?/][^>]*>?"
@@ -114,7 +126,7 @@ class _Stripper:
     def __init__(self):
         self.lines: list[Line] = []
         self.without_region: list[int] = []
-        self.region_ended = False
+        self.region_ended = self.has_title = False
         self.open, self.n_open = [Element("")], Counter({"": 1})
         self.pieces: list[str] = []
         self.own_chars = self.n_links = 0
@@ -134,6 +146,7 @@ class _Stripper:
             own_chars = min(self.own_chars, len(text))
             self.lines.append(Line(text, own_chars, self.n_links, self.open[-1], at_region_edge=self.region_ended))
             self.region_ended = False
+            self.has_title |= self.open[-1].heading == "h1"
         self.pieces, self.own_chars, self.n_links = [], 0, 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -154,11 +167,24 @@ class _Stripper:
         while self.n_open[tag] > remaining >= 0:
             closed = self.open.pop()
             self.n_open[closed.tag] -= 1
+            if closed.tag in HEADING_TAGS and len(self.lines) - closed.first_line == 1:
+                self.follow_heading()
             if closed.tag in REGION_TAGS and len(self.lines) - closed.first_line > 1:
                 self.lines[closed.first_line].at_region_edge = self.region_ended = True
                 while self.without_region and self.without_region[-1] >= closed.first_line:
                     self.lines[self.without_region.pop()].region = closed
 
+    def follow_heading(self) -> None:
+        """Make furniture of a box that is headed as comments or teasers, and of comments that follow a titled text."""
+        heading, parent = self.lines[-1], self.open[-1]
+        if heading.element.heading == "h1":
+            return
+        opens_box = parent.tag in ("div", "section") and parent.first_line == len(self.lines) - 1
+        if COMMENTS_HEADING.fullmatch(heading.text) or (opens_box and TEASERS_HEADING.fullmatch(heading.text)):
+            del self.lines[-1], self.without_region[-1]
+            self.region_ended |= heading.at_region_edge
+            parent.seems_furniture |= opens_box or (self.has_title and not self.lines[-1].element.heading)
+
     def finish(self, title: str) -> list[Line]:
         self.end_line()
         self.end("")

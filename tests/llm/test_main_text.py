@@ -36,6 +36,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>{ASIDE}</table>",
     "adverts inside": "<div>" + f'<div class="ad-slot">{ASIDE}</div>'.join(f"<p>{b}</p>" for b in BLOCKS) + "</div>",
     "comments as articles": f'<article>{BODY}</article><section class="comments"><article>{LONG_ASIDE}</article>',
+    "comments by their heading": f"""<main>{BODY}<section><h2>12 Comments</h2><div><h2>Reader</h2><p>{LONG_ASIDE}</div>
+        </section><div><h3>Related articles:</h3><p>{ASIDE}</div></main>""",
+    "comments without a box": f"<article>{BODY}<h3>Kommentare (2)</h3>{ASIDE}<h4>Reader</h4><p>{LONG_ASIDE}</article>",
+    "teasers before the title": f"<h3>Read more</h3><p>{ASIDE}</p><div>{BODY}</div>",
     "wrapped in a form": f"<form><p>{ASIDE}</p><main>{BODY}<form><label>Name</label></form></main></form>",
     "hidden and scripted": f"""<script>document.write("<p>{ASIDE}</p>")</script><!-- <p>{ASIDE} -->
         <DIV title="a > b">{BODY}<p hidden>{ASIDE}<p style="display: none">{ASIDE}</DIV><noscript>{ASIDE}</noscript>""",
@@ -61,6 +65,11 @@ def test_text_runs_from_the_foot_of_a_surge_to_the_dive():
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x1F642; 1 < 2 & 3", "<p> &amp; é🙂 1 < 2 & 3"),
         ("<article><header><h1><a href=x>Hi</a></h1></header></article><div>longer than the article</div>", "Hi"),
         (f"<title>Hi | Site</title><div id=a><h2>Hi</h2><p>Short</div><div id=b><p>{LONG_ASIDE}<p>Me too", "Hi Short"),
+        ("<h1>Comments</h1><p>a<h2>Comments on art</h2><p>b", "Comments a Comments on art b"),
+        ("<h1>Hi</h1><p>a<div><h3>Read more</h3><p>teaser</div><p>b", "Hi a b"),
+        ("<h1>Hi</h1><p>a<h3>Read more</h3><p>b", "Hi a Read more b"),
+        ("<h2><h1>Comments</h1></h2><p>a", "Comments a"),
+        ("<h1>Hi</h1><h6>3 comments</h6><p>a", "Hi a"),
         ("no markup", "no markup"),
         ("<p>cut off</p></div></b><a href='x", "cut off"),
         (f"<nav>{LINKS}</nav><footer>{ASIDE}", ""),
