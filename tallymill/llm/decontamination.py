@@ -6,6 +6,7 @@ Everything here is a built-in expression.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,19 @@ from pyspark.sql import functions as F
 
 from tallymill.columns import quoted, with_column_once
 from tallymill.llm.frames import text_digest, unused_name
-from tallymill.operators.joins import LookupTable, lookup
+from tallymill.operators.joins import LookupTable, attach_group_stats, lookup
+from tallymill.scratch import materialize
 
 # Tokens are runs of letters, marks and digits in lower case, so punctuation and layout cannot hide a passage.
 TOKEN_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
 # The 64-bit words in the bitmap of benchmark seeds. This bounds its broadcast, however large the benchmark is.
 BITMAP_WORDS = 2**21
+BITS_PER_SEED = 3
+
+# A seed at this many places of the benchmark is a stock phrase, and is joined together with one further token.
+# That keeps its documents from meeting all of its items. Results do not depend on the number.
+COMMON_SEED_PLACES = 16
 
 
 def _read_offsets(mask: str) -> list[int]:
@@ -76,7 +83,17 @@ class BenchmarkIndex:
             F.least("n_tokens", F.lit(family.window)).alias("length"),
             _context(family).alias("item_context"),
         )
-        self._seeds = LookupTable(described, "seed")
+        places = materialize(described.distinct())
+        common = materialize(places.groupBy("seed").count().where(F.col("count") >= COMMON_SEED_PLACES))
+        self._has_common_seeds = not common.isEmpty()
+        if self._has_common_seeds:
+            counted = lookup(places, common, "seed")
+            rare, stock = (counted.where(F.isnull("count") == is_rare).drop("count") for is_rare in (True, False))
+            places = rare.unionByName(_with_rarest_tokens(stock, family))
+        self._seeds = LookupTable(places, "seed")
+        entries = self._seeds.rows.select("seed").unionByName(common, allowMissingColumns=True)
+        common_bits = F.bit_or(F.when(F.isnotnull("count"), _bits())).alias("common_bits")
+        self._bitmap = entries.groupBy(_word().alias("word")).agg(F.bit_or(_bits()).alias("bits"), common_bits)
 
     def overlaps(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """Every verified window once: the document's id, ``item_id``, the token positions ``start`` and
@@ -107,19 +124,18 @@ class BenchmarkIndex:
         per_text = windows.groupBy("owner", "item_id").count().groupBy(F.col("owner").alias(digest)).agg(counts)
         return lookup(keyed, per_text, digest, one_pass=True).drop(digest), found
 
+    def _screened(self, seeds: DataFrame) -> DataFrame:
+        """The bitmap turns away nearly all seeds of the corpus during the scan, before anything is shuffled."""
+        return seeds.withColumn("word", _word()).join(F.broadcast(self._bitmap), "word").where(_is_set("bits"))
+
     def _windows(self, texts: DataFrame) -> DataFrame:
-        family = self.family
-        word = F.pmod(F.shiftright("seed", 6), F.lit(BITMAP_WORDS)).alias("word")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("seed").bitwiseAND(63).cast("int"))
-        # The bitmap turns away nearly all seeds of the corpus during the scan, before anything is shuffled.
-        bitmap = self._seeds.rows.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-        possible = (
-            _seeds(texts, family)
-            .withColumn("word", word)
-            .join(F.broadcast(bitmap), "word")
-            .where(F.col("bits").bitwiseAND(bit) != 0)
-            .select("owner", "seed", "position", _context(family).alias("context"))
-        )
+        family, columns = self.family, ["owner", "seed", "position", "context"]
+        possible = self._screened(_seeds(texts, family)).withColumn("context", _context(family))
+        if self._has_common_seeds:
+            further = F.when(_is_set("common_bits"), _extended_seeds("context")).otherwise(F.array())
+            extended = possible.withColumn("seed", F.explode(F.array_append(further, F.col("seed"))))
+            possible = self._screened(extended.select(columns))
+        possible = possible.select(columns)
         differs = F.zip_with("context", "item_context", lambda ours, theirs: (ours != theirs).cast("int"))
         hits = with_column_once(self._seeds.attach(possible, "inner", one_pass=True), "differs", differs)
 
@@ -128,12 +144,11 @@ class BenchmarkIndex:
             return F.aggregate(F.slice("differs", shift + 1, "length"), F.lit(0), lambda total, one: total + one)
 
         per_shift = F.transform(F.sequence(F.lit(0), F.lit(family.lead)), n_differing)
-        allowed = F.when(F.col("length") == family.window, family.substitutions).otherwise(0)
         offset = F.col("shift") - family.lead
         starts = (F.col("position") + offset).alias("start"), (F.col("item_position") + offset).alias("item_start")
         return (
             hits.select("*", F.posexplode(per_shift).alias("shift", "substitutions"))
-            .where(F.col("substitutions") <= allowed)
+            .where(F.col("substitutions") <= _allowed_substitutions(family))
             .select("owner", "item_id", *starts, "length", "substitutions")
             .distinct()
         )
@@ -161,3 +176,45 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
 def _context(family: SeedFamily) -> Column:
     """The token hashes of all windows that can hold a seed; null beyond the ends of the text."""
     return F.slice("padded", F.col("position") + 1, family.lead + family.window)
+
+
+def _allowed_substitutions(family: SeedFamily) -> Column:
+    return F.when(F.col("length") == family.window, family.substitutions).otherwise(0)
+
+
+def _extended_seeds(context: str) -> Column:
+    """The seed hashed together with each token of its context in turn."""
+    return F.transform(context, lambda token, offset: F.xxhash64("seed", offset, token))
+
+
+def _with_rarest_tokens(places: DataFrame, family: SeedFamily) -> DataFrame:
+    """Benchmark ``places``, each under its seed extended by the rarest tokens of every window around it.
+
+    A window gives one token more than may be replaced, so every overlap agrees in at least one of them.
+    """
+
+    def rarest(shift: Column) -> Column:
+        inside = F.filter("ranked", lambda token: token["offset"].between(shift, shift + F.col("length") - 1))
+        is_whole = F.forall(F.slice("item_context", shift + 1, "length"), F.isnotnull)
+        return F.slice(inside["extended"], 1, F.when(is_whole, _allowed_substitutions(family) + 1).otherwise(0))
+
+    tokens = places.select("*", F.posexplode(_extended_seeds("item_context")).alias("offset", "extended"))
+    counted = attach_group_stats(tokens, "extended", {"frequency": F.count("*")})
+    ranked = F.sort_array(F.collect_list(F.struct("frequency", "offset", "extended"))).alias("ranked")
+    chosen = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(family.lead)), rarest)))
+    return counted.groupBy(places.columns).agg(ranked).withColumn("seed", F.explode(chosen)).drop("ranked")
+
+
+def _word() -> Column:
+    """The word of the bitmap in which a ``seed`` sets its :func:`_bits`."""
+    return F.pmod(F.shiftright("seed", 6 * BITS_PER_SEED), F.lit(BITMAP_WORDS))
+
+
+def _bits() -> Column:
+    places = (F.shiftright("seed", 6 * index).bitwiseAND(63).cast("int") for index in range(BITS_PER_SEED))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda first, second: first.bitwiseOR(second), bits)
+
+
+def _is_set(word: str) -> Column:
+    return F.bitwise_not(word).bitwiseAND(_bits()) == 0

@@ -8,6 +8,7 @@ import pytest
 
 from tallymill.llm import decontamination, reports, reports_sql
 from tallymill.llm.decontamination import BenchmarkIndex, SeedFamily
+from tallymill.operators.joins import LookupTable
 from tests.helpers import assert_matches_sql, in_order, plan_of, rows, table
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, replaced, with_extras
 
@@ -32,8 +33,9 @@ def all_window_pairs(docs: list[str], items: list[str]) -> list[tuple]:
 
 
 @pytest.mark.usefixtures("at_any_size")
-def test_overlaps_equal_all_window_pairs_even_if_the_bitmap_is_full(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BITMAP_WORDS", 1)
+@pytest.mark.parametrize("setting", ["BITMAP_WORDS", "COMMON_SEED_PLACES"])
+def test_overlaps_equal_all_window_pairs_with_a_full_bitmap_or_only_common_seeds(spark, monkeypatch, setting):
+    monkeypatch.setattr(decontamination, setting, 1)
     draw = random.Random(3)
     docs = [" ".join(draw.choices(["a", "B,"], k=length)) for length in (0, 5, 6, 12, 13, 14, 90, 200)]
     items = [" ".join(draw.choices(["A", "b"], k=length)) for length in (3, 6, 9, 13, 30)]
@@ -49,6 +51,25 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(flagged))
 
 
+def test_a_phrase_that_many_items_and_documents_share_does_not_pair_them(spark, monkeypatch):
+    phrase, attach, n_hits = "which of the following is the best answer to", LookupTable.attach, []
+    items = [" ".join([phrase, *(f"item{i}x{k}" for k in range(1 + i % 9))]) for i in range(300)]
+    docs = [f"{prose(i, 20)} {phrase} {prose(i + 1, 20)}" for i in range(300)]
+    docs += [items[0], replaced(items[3], 9, 12), replaced(items[8], 0, 10)]
+
+    def counting_attach(seeds: LookupTable, *arguments, **options):
+        hits = attach(seeds, *arguments, **options)
+        n_hits.append(hits.count())
+        return hits
+
+    index = index_of(spark, items)
+    monkeypatch.setattr(LookupTable, "attach", counting_attach)
+    expected = [(300 + doc_id, *window) for doc_id, *window in all_window_pairs(docs[300:], items)]
+    assert rows(index.overlaps(numbered(spark, docs))) == expected
+    assert {window[:2] for window in expected} == {(300, 0), (301, 3), (302, 8)}
+    assert 0 < sum(n_hits) < len(docs)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SeedFamily(masks=("111111",))
