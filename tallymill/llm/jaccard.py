@@ -6,7 +6,8 @@
 4. Texts that share a signature are verified on their shingle sets.
 
 Shingles are compared by 64-bit hashes. Every step is linear in the corpus except the verification of texts that
-share a signature without being connected, which no exact join can skip.
+share a signature without being connected. There a text meets a large family of near copies as a whole first, and
+its members only if it could link with their pooled shingles.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ from tallymill.session import session_setting
 # Every step ends in a working table, so its shuffle files can go as soon as that is written.
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# From this many on, the holders of a signature that lie in one component are a *crowd*. Results do not depend on it.
+CROWD_SIZE = 64
+
 _SET_SCHEMA = "node long, size long, shared array<long>, signatures array<struct<signature: long, reach: long>>"
 _SETS_PER_BATCH = 500
 _POSTING = ("signature", "node", "size", "reach")
@@ -201,7 +205,7 @@ class JaccardJoin:
 
         First each text is compared with the hubs of its signatures, which connects a family of near copies in
         linear work. Then, where a signature's holders still lie in several components, those outside the largest
-        are compared with the holders in every other component.
+        are compared with the holders in every other component that they could link with.
         """
         met = self._postings.where("node != node_hub")
         roots = connected_components(self._verified(met).drop("jaccard"))
@@ -212,10 +216,48 @@ class JaccardJoin:
         largest = F.max_by("root", F.struct("count", "root")).alias("largest")
         divided = per_key(parts, "signature", largest, F.count("*").alias("parts")).where("parts > 1")
         contested = materialize(postings.join(divided.drop("parts").hint("merge"), "signature"))
-        outsiders = contested.where("root != largest").drop("largest")
-        met = self._meetings(outsiders, contested).where("root = largest OR root > root_hub")
+        outsiders, holders = self._apart_from_crowds(contested)
+        met = self._meetings(outsiders.select(*_POSTING, "root"), holders).where("root = largest OR root > root_hub")
         return connected_components(roots.union(self._verified(met).drop("jaccard")))
 
+    def _apart_from_crowds(self, contested: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The outsiders and the holders that they must meet, with each crowd moved to a signature of its own.
+
+        That signature is also given to the postings of smaller parts that :meth:`_admitted` lets in.
+        """
+        measures = F.count("*").alias("members"), F.min("size").alias("smallest")
+        parts = contested.groupBy("signature", "root").agg(*measures)
+        crowds = materialize(parts.where(F.col("members") >= CROWD_SIZE))
+        if crowds.isEmpty():
+            return contested.where("root != largest"), contested
+        placed = lookup(contested, crowds.drop("smallest"), ["signature", "root"], one_pass=True).fillna(0, ["members"])
+        hosts = crowds.toDF("signature", "host", "host_members", "smallest")
+        visits = lookup(placed, hosts, "signature", "inner").where("array(members, root) < array(host_members, host)")
+        loose, crowded = placed.where("members = 0"), placed.where("members > 0").withColumn("host", F.col("root"))
+        moved = {"signature": F.xxhash64("signature", "host"), "largest": F.col("host")}
+        guests, members = (
+            side.withColumns(moved).select(loose.columns) for side in (self._admitted(visits, crowded), crowded)
+        )
+        return loose.where("root != largest").union(materialize(guests)), loose.union(members)
+
+    def _admitted(self, visits: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The visits of texts that share enough with the pooled shingles of their ``host`` component's crowds.
+
+        No text shares more with one member than with all together, so turning the others away loses no link.
+        """
+
+        def shingles(postings: DataFrame) -> DataFrame:
+            nodes = postings.select("node", "host").distinct()
+            sets = lookup(self._sets.select("node", "shared"), nodes, "node", "inner", one_pass=True)
+            return sets.select("node", "host", F.explode("shared").alias("shingle"))
+
+        can_link = self._is_similar(F.col("reach"), F.col("size") + F.col("smallest"))
+        visits = visits.where(can_link)
+        pooled = shingles(crowded).drop("node").distinct()
+        in_common = lookup(shingles(visits), pooled, ["host", "shingle"], "inner", one_pass=True)
+        overlaps = in_common.groupBy("node", "host").count().hint("merge")
+        return visits.join(overlaps, ["node", "host"]).withColumn("reach", F.least("reach", "count")).where(can_link)
+
     def _groups(self) -> DataFrame:
         """For each text in a component of several rows: its ``component_id``, and whether it ``leads`` it."""
         with session_setting(self.docs.sparkSession, _FREE_SHUFFLES_SETTING, "true"):

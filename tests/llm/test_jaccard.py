@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallymill.llm import components, reports, reports_sql
+from tallymill.llm import components, jaccard, reports, reports_sql
 from tallymill.llm.jaccard import JaccardJoin
 from tallymill.llm.prefixes import PrefixScheme
 from tallymill.operators import joins
@@ -35,6 +35,20 @@ def smallest_reachable(n_nodes: int, links: list[tuple[int, int]]) -> list[int]:
     return label
 
 
+@pytest.fixture
+def n_paired(monkeypatch) -> list[int]:
+    """The number of rows that each pairing of postings makes."""
+    counts = []
+
+    def counting_join(*arguments, **options):
+        paired = joins.join(*arguments, **options)
+        counts.append(paired.count())
+        return paired
+
+    monkeypatch.setattr(jaccard, "join", counting_join)
+    return counts
+
+
 @pytest.mark.parametrize("limits", [(), (0,), (3, 20), (0, 0), (2, 8, 30)])
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_similar_sets_share_a_signature_that_can_reach_their_overlap(percent, limits):
@@ -110,22 +124,34 @@ def test_one_row_of_each_group_stays_despite_odd_ids_and_clashing_columns(spark)
     assert rows(join.representatives().where("doc_id IS NULL")) == [(None, None), (None, None), (None, 3)]
 
 
-def test_neither_a_family_of_near_copies_nor_a_filled_in_template_is_paired_out(spark, monkeypatch):
-    base, template, n_paired = prose(1, 150), prose(2, 128), []
+def test_neither_a_family_of_near_copies_nor_a_filled_in_template_is_paired_out(spark, n_paired):
+    base, template = prose(1, 150), prose(2, 128)
     family = [f"{replaced(base, i % 150)} copy{i}" for i in range(300)]
     filled_in = [" ".join([template, *(f"own{i}x{k}" for k in range(22))]) for i in range(300)]
-
-    def counting_join(*arguments, **options):
-        paired = joins.join(*arguments, **options)
-        n_paired.append(paired.count())
-        return paired
-
-    monkeypatch.setattr("tallymill.llm.jaccard.join", counting_join)
     found = JaccardJoin(numbered(spark, [*family, *filled_in, " ".join(template.split()[:100])])).components()
     assert rows(found, "doc_id", "component_id") == [(i, 0 if i < 300 else i) for i in range(601)]
     assert sum(n_paired) < 30 * 601
 
 
+def test_large_families_that_are_close_but_unlinked_are_not_paired_out(spark, n_paired):
+    editions = [" ".join(parts) for parts in combinations([prose(seed, 100) for seed in range(4)], 3)]
+    texts = [f"{edition} copy{i}" for edition in editions for i in range(200)]
+    found = JaccardJoin(numbered(spark, texts)).components()
+    assert rows(found, "doc_id", "component_id") == [(i, i - i % 200) for i in range(800)]
+    assert sum(n_paired) < 30 * len(texts)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_link_into_a_crowd_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD_SIZE", 2)
+    draw = random.Random(8)
+    texts = [" ".join(f"w{word}" for word in draw.sample(range(16), draw.randint(8, 12))) for _ in range(220)]
+    labels = smallest_reachable(len(texts), all_links([shingle_set(text, 1) for text in texts]))
+    assert 5 < len(set(labels)) < 200
+    found = JaccardJoin(numbered(spark, texts), shingle_words=1, scheme=PrefixScheme(80, (1_000,))).components()
+    assert rows(found, "doc_id", "component_id") == list(enumerate(labels))
+
+
 def test_an_empty_table(spark):
     assert rows(JaccardJoin(numbered(spark, [])).components()) == []
 
