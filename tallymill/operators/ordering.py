@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.columns import ColumnOrName, Names, Ordering, as_column, as_list
@@ -18,6 +18,7 @@ from tallymill.scratch import materialize
 from tallymill.session import shuffle_width
 
 Accumulation = tuple[Literal["sum", "product", "min", "max"], ColumnOrName]
+Step = Callable[[DataFrame], DataFrame]
 
 # For each kind of running value: its aggregate, and how two partial results combine.
 ACCUMULATORS: dict[str, tuple[Callable, Callable]] = {
@@ -52,11 +53,10 @@ def cumulative(
 
     def accumulated(rows: DataFrame, group: WindowSpec) -> DataFrame:
         so_far = group.rowsBetween(Window.unboundedPreceding, 0)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         partial = {name: ACCUMULATORS[kind][0](value) for name, (kind, value) in running.items()}
         return rows.withColumns(
             {name: value.over(so_far) for name, value in partial.items()}
-            | {name: partial[source].over(whole) for name, source in finals.items()}
+            | {name: partial[source].over(_whole(group)) for name, source in finals.items()}
         )
 
     def in_slices(rows: DataFrame) -> DataFrame:
@@ -67,38 +67,41 @@ def cumulative(
         kinds = {name: kind for name, (kind, _) in running.items()}
         return _stitch(stored.drop("_ends_piece"), pieces, keys, kinds, finals)
 
-    if not keys:
-        return in_slices(df)
-    df, group = materialize(df), Window.partitionBy(*keys).orderBy(*order)
-    hot = hot_keys(df.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows")
-    if hot is None:
-        return accumulated(df, group)
-    tagged = tag_hot_rows(df, hot, keys)
-    ordinary, large = (tagged.where(F.isnotnull(PIECES) == is_hot).drop(PIECES) for is_hot in (False, True))
-    return accumulated(ordinary, group).unionByName(in_slices(large))
+    def in_window(rows: DataFrame) -> DataFrame:
+        return accumulated(rows, Window.partitionBy(*keys).orderBy(*order))
+
+    return _by_group_size(df, keys, in_window, in_slices)
 
 
 def number_rows(
     df: DataFrame, order: Ordering, by: Names = (), name: str = "position", size: str | None = None
 ) -> DataFrame:
-    """Number rows from 0 without holes, over the whole table or per group.
+    """Number rows from 0 without holes, over the whole table or per group. Every row is shuffled once.
 
     ``size`` names a further column for the number of rows in the table or group.
     """
-    keys, order, finals = as_list(by), as_list(order), {size: name} if size else {}
-    if keys or size:
-        counted = cumulative(df, keys, order, {name: ("sum", F.lit(1))}, finals)
-    else:
-        # With a single group, sorting the slices numbers their rows and saves the shuffle for a window.
-        local = (
-            df.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .withColumn(SLICE, F.spark_partition_id())
-            .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1)
-        )
-        stored = materialize(local)
-        counted = _stitch(stored, stored.groupBy(SLICE).agg(F.count("*").alias(name)), [], {name: "sum"}, {})
-    return counted.withColumn(name, F.col(name) - 1)
+    keys, order = as_list(by), as_list(order)
+
+    def numbered(rows: DataFrame, position: Column, n_rows: Column) -> DataFrame:
+        return rows.withColumns({name: position} | ({size: n_rows} if size else {}))
+
+    def in_window(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(*order)
+        return numbered(rows, F.row_number().over(group).cast("long") - 1, F.count("*").over(_whole(group)))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        """Sorting numbers the rows of each slice. The broadcast has at most one row per slice and per hot group."""
+        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        stored = materialize(ranged.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+        pieces = stored.groupBy(SLICE, *keys).agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
+        shift = F.sum("_rows").over(_across_slices(keys)) - F.col("_rows") - F.col("_first")
+        n_rows = F.sum("_rows").over(_whole(_across_slices(keys)))
+        shifts = pieces.select(SLICE, *keys, shift.alias("_shift"), n_rows.alias("_group_rows"))
+        joined = equi_join(stored, F.broadcast(shifts), [SLICE, *keys], "left", null_safe=True)
+        shifted = numbered(joined, F.col(name) + F.col("_shift"), F.col("_group_rows"))
+        return shifted.drop(SLICE, "_shift", "_group_rows")
+
+    return _by_group_size(df, keys, in_window, in_slices)
 
 
 class SortedRows:
@@ -182,6 +185,28 @@ def collect_by_key(df: DataFrame, by: Names, order: Names, value: ColumnOrName,
     return df.groupBy(*as_list(by)).agg(F.sort_array(entries)["_value"].alias(name))
 
 
+def _by_group_size(df: DataFrame, keys: list[str], in_window: Step, in_slices: Step) -> DataFrame:
+    """Apply ``in_window`` to the groups that fit in a task, and ``in_slices`` to the others or to a whole table."""
+    if not keys:
+        return in_slices(df)
+    df = materialize(df)
+    hot = hot_keys(df.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows")
+    if hot is None:
+        return in_window(df)
+    tagged = tag_hot_rows(df, hot, keys)
+    ordinary, large = (tagged.where(F.isnotnull(PIECES) == is_hot).drop(PIECES) for is_hot in (False, True))
+    return in_window(ordinary).unionByName(in_slices(large))
+
+
+def _whole(group: WindowSpec) -> WindowSpec:
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _across_slices(keys: list[str]) -> WindowSpec:
+    # Without a key Spark would warn of a window over a whole table, though this one has a row per slice.
+    return Window.partitionBy(keys or [F.isnotnull(SLICE)]).orderBy(SLICE)
+
+
 def _first_in_each_task(df: DataFrame, order: list[ColumnOrName], n: int) -> DataFrame:
     return df.sortWithinPartitions(*order).where(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) < n)
 
@@ -196,10 +221,7 @@ def _stitch(
     """
     piece = F.struct(*keys, *kinds)
     outermost = pieces.groupBy(SLICE).agg(F.inline(F.array_distinct(F.array(F.min(piece), F.max(piece)))))
-    # Without a key Spark would warn of a window over a whole table, though this one has a row per slice.
-    group = Window.partitionBy(keys or [F.isnotnull(SLICE)]).orderBy(SLICE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, whole = _across_slices(keys).rowsBetween(Window.unboundedPreceding, -1), _whole(_across_slices(keys))
     carried, stitched = {}, {}
     for name, kind in kinds.items():
         aggregate, combine = ACCUMULATORS[kind]

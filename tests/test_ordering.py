@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.operators import ordering
 from tallymill.operators.quantiles import quantiles
 from tallymill.operators.skew import SLICE, slice_by_range
+from tallymill.scratch import materialize
 from tallymill.session import session_setting
 from tests.helpers import in_order, plan_of, rows, table
 
@@ -54,12 +56,20 @@ def test_rows_are_numbered_per_group_and_overall(records):
 
 
 def test_groups_that_fit_in_a_task_are_shuffled_once_and_never_sliced(spark, monkeypatch):
-    monkeypatch.delattr(ordering, "slice_by_range")
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", None)
     numbered = ordering.number_rows(spark.range(300).withColumn("k", F.col("id") % 100), "id", by="k")
     assert plan_of(numbered).count("Exchange") == 1
     assert rows(numbered, "id", "position") == [(i, i // 100) for i in range(300)]
 
 
+def test_hot_groups_are_numbered_with_one_shuffle_into_even_slices(records, monkeypatch):
+    steps = []
+    monkeypatch.setattr(ordering, "materialize", lambda df: steps.append(df) or materialize(df))
+    ordering.number_rows(records, F.desc("id"), by="k", size="size")
+    assert re.findall(r"\bExchange (\w+)", plan_of(steps[-1])) == ["rangepartitioning"]
+    assert max(size for _, size in steps[-1].groupBy(SLICE).count().collect()) < len(GROUPS["hot"]) / 3
+
+
 def test_head_tail_and_slice(records):
     ranked = ordering.SortedRows(records, F.desc("id"))
     assert rows(ranked.head(2), "position", "id") == [(0, 201), (1, 200)]
