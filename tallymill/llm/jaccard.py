@@ -31,7 +31,8 @@ from tallymill.session import session_setting
 # Every step ends in a working table, so its shuffle files can go as soon as that is written.
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# From this many on, the holders of a signature that lie in one component are a *crowd*. Results do not depend on it.
+# The holders of a signature in one component are a *crowd* if both they and its other holders are at least this many.
+# With fewer on either side, pairing them out is linear work. Results do not depend on the number.
 CROWD_SIZE = 64
 
 _SET_SCHEMA = "node long, size long, shared array<long>, signatures array<struct<signature: long, reach: long>>"
@@ -214,7 +215,8 @@ class JaccardJoin:
         postings = rooted.withColumn("root", F.coalesce("root", "node"))
         parts = postings.groupBy("signature", "root").count()
         largest = F.max_by("root", F.struct("count", "root")).alias("largest")
-        divided = per_key(parts, "signature", largest, F.count("*").alias("parts")).where("parts > 1")
+        counts = F.sum("count").alias("holders"), F.count("*").alias("parts")
+        divided = per_key(parts, "signature", largest, *counts).where("parts > 1")
         contested = materialize(postings.join(divided.drop("parts").hint("merge"), "signature"))
         outsiders, holders = self._apart_from_crowds(contested)
         met = self._meetings(outsiders.select(*_POSTING, "root"), holders).where("root = largest OR root > root_hub")
@@ -226,8 +228,8 @@ class JaccardJoin:
         That signature is also given to the postings of smaller parts that :meth:`_admitted` lets in.
         """
         measures = F.count("*").alias("members"), F.min("size").alias("smallest")
-        parts = contested.groupBy("signature", "root").agg(*measures)
-        crowds = materialize(parts.where(F.col("members") >= CROWD_SIZE))
+        parts = contested.groupBy("signature", "root", "holders").agg(*measures)
+        crowds = materialize(parts.where(F.expr("least(members, holders - members)") >= CROWD_SIZE).drop("holders"))
         if crowds.isEmpty():
             return contested.where("root != largest"), contested
         placed = lookup(contested, crowds.drop("smallest"), ["signature", "root"], one_pass=True).fillna(0, ["members"])
