@@ -8,22 +8,31 @@ digits and punctuation say more about a page's style than about its language.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallymill.columns import ColumnOrName, as_column
+from tallymill.columns import ColumnOrName, as_column, quoted, with_column_once
 from tallymill.llm.batches import SLICE_BYTES, measure_texts, text_bytes, text_slices
+from tallymill.llm.frames import text_digest, unused_name
 from tallymill.operators.joins import lookup
 from tallymill.scratch import materialize
+from tallymill.session import shuffle_width
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+# Trees of up to this many nodes in all are sent to every task. Larger ones are joined, with the same results.
+BROADCAST_NODES = 2_000_000
+
+# Contexts that end in the same two bytes form a branch, which needs only the shorter contexts to code its grams.
+_BRANCH_ORDER = 2
+
 _SPACE = ord(" ")
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
@@ -69,28 +78,18 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A context tree for each language, in alphabetical order."""
+    """A context tree for each language, as a working table of ``language``, ``order``, ``gram`` and ``count``."""
 
-    trees: dict[str, ContextTree]
+    nodes: DataFrame
     order: int
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        language: ColumnOrName = "lang",
-        text: ColumnOrName = "text",
-        *,
-        order: int = 4,
-        nodes_per_order: int = 500_000,
+        cls, docs: DataFrame, language: ColumnOrName = "lang", text: ColumnOrName = "text", *, order: int = 4
     ) -> "LanguageModels":
-        """Count every byte of every text in its contexts of up to ``order`` bytes.
+        """Count every byte of every text in its contexts of up to ``order`` bytes. Every count is kept, however rare.
 
         Rows with a null language or a null or empty text teach nothing; repeated rows count each time.
-
-        Trees are deep only where the language is dense: a branch stays if it covers at least one part in
-        ``nodes_per_order / languages`` of its language's bytes. That share does not depend on the size of the
-        corpus, and bounds what is collected and sent to tasks. Rarer bytes are coded through escapes.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}, not {order}")
@@ -98,18 +97,39 @@ class LanguageModels:
         partial = labelled.dropna().mapInArrow(
             lambda batches: _count_grams(batches, order), "language string, gram long, count long"
         )
-        longest = materialize(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+        longest = partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
         suffixes = F.array(*[F.col("gram").bitwiseAND(_gram_mask(length)) for length in range(order + 1)])
         nodes = (
             longest.select("language", "count", F.posexplode(suffixes).alias("order", "gram"))
             .groupBy("language", "order", "gram")
             .agg(F.sum("count").alias("count"))
         )
-        sizes = longest.groupBy("language").agg(F.sum("count").alias("n_bytes"))
-        least_count = F.col("n_bytes") * (sizes.count() / nodes_per_order)
-        dense = lookup(nodes, sizes, "language").where((F.col("order") == 0) | (F.col("count") >= least_count))
-        collected = dense.drop("n_bytes").toArrow().to_pandas()
-        return cls({name: ContextTree(rows) for name, rows in collected.groupby("language")}, order)
+        return cls(materialize(nodes), order)
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """The whole trees in the application's memory, in alphabetical order."""
+        return _trees(self.nodes.toArrow())
+
+    def with_prediction(self, docs: DataFrame, name: str = "prediction", text: ColumnOrName = "text") -> DataFrame:
+        """``docs`` with the struct of :meth:`predict` as the column ``name``, for trees of any size."""
+        if self.nodes.count() <= BROADCAST_NODES:
+            return with_column_once(docs, name, self.predict(text))
+        digest, found = unused_name(docs, "_digest"), unused_name(docs, f"_{name.lower()}")
+        texts = docs.select(text_digest(text).alias("digest"), F.coalesce(as_column(text), F.lit("")).alias("text"))
+        predictions = self._joined_predictions(texts).toDF(digest, found)
+        marked = lookup(docs.withColumn(digest, text_digest(text)), predictions, digest, one_pass=True)
+        return marked.withColumn(name, marked[quoted(found)]).drop(digest, found)
+
+    def keep_accepted(
+        self, docs: DataFrame, text: ColumnOrName = "text", *, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    ) -> DataFrame:
+        """The rows of ``docs`` for which :meth:`accepts` holds, unchanged, for trees of any size."""
+        if self.nodes.isEmpty():
+            return docs
+        found = unused_name(docs, "_found")
+        is_known = _is_known(F.col(found), min_score, max_bits_per_byte)
+        return self.with_prediction(docs, found, text).where(is_known).drop(found)
 
     def predict(self, text: ColumnOrName = "text") -> Column:
         """A struct of ``lang_pred``, its ``score`` and its ``bits_per_byte`` for each whole text.
@@ -117,6 +137,8 @@ class LanguageModels:
         The score is the winner's probability if all languages are equally likely beforehand; a tie goes to the
         first in the alphabet. A text that is null or has no letter is ``und``, with score 0 and null bits, and
         so is every text if no language was learned.
+
+        A column takes the whole trees to every task. Use :meth:`with_prediction` where they may outgrow memory.
         """
         trees, order = self.trees, self.order
 
@@ -126,7 +148,7 @@ class LanguageModels:
                 return {"lang_pred": [UNDETERMINED] * size, "score": np.zeros(size), "bits_per_byte": [None] * size}
             bits, n_bytes = code_lengths(texts, list(trees.values()), order)
             fewest, winner = bits.min(axis=1), np.array(list(trees), object)[bits.argmin(axis=1)]
-            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            has_letter = _has_letter(texts)
             return {
                 "lang_pred": np.where(has_letter, winner, UNDETERMINED),
                 "score": has_letter / np.exp2(fewest[:, None] - bits).sum(axis=1),
@@ -142,8 +164,61 @@ class LanguageModels:
         """
         if not self.trees:
             return F.lit(True)
-        found = self.predict(text)
-        return ((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)).eqNullSafe(True)
+        return _is_known(self.predict(text), min_score, max_bits_per_byte)
+
+    def _joined_predictions(self, texts: DataFrame) -> DataFrame:
+        """Each ``digest`` with the prediction for its ``text``, without the whole trees in any one process.
+
+        The code lengths of the commonest grams go to every task, and all other grams are joined to theirs.
+        """
+        order, trunk = self.order, self.nodes.where(F.col("order") < _BRANCH_ORDER).toArrow()
+        columns = {name: f"bits_{index}" for index, name in enumerate(_trees(trunk))}
+        names = list(columns.values())
+        distinct = materialize(texts.dropDuplicates(["digest"]))
+        costs = materialize(self._gram_costs(distinct, trunk, columns))
+        common = costs.orderBy(F.desc("count"), "gram").limit(BROADCAST_NODES // len(names) + 1).toArrow()
+        common = common.sort_by("gram").combine_chunks()
+        schema = "digest binary, gram long, count long, has_letter boolean" + "".join(f", {n} double" for n in names)
+        parts = materialize(distinct.mapInArrow(lambda batches: _code_common(batches, common, names, order), schema))
+        rare = lookup(parts.where(F.isnotnull("gram")).drop(*names), costs.drop("count"), "gram")
+        rare = rare.withColumns({name: F.col(name) * F.col("count") for name in names})
+        sums = [F.sum(name).alias(name) for name in ["count", *names]] + [F.max("has_letter").alias("has_letter")]
+        totals = parts.where(F.isnull("gram")).unionByName(rare).groupBy("digest").agg(*sums)
+        bits = F.array(*names)
+        fewest = F.array_min(bits)
+        winner = F.get(F.lit(list(columns)), F.array_position(bits, fewest).cast("int") - 1)
+        odds = F.aggregate(bits, F.lit(0.0), lambda total, one: total + F.pow(2.0, fewest - one))
+        prediction = F.struct(
+            F.when(F.col("has_letter"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(F.col("has_letter"), 1 / odds).otherwise(0.0).alias("score"),
+            F.when(F.col("has_letter"), fewest / F.col("count")).alias("bits_per_byte"),
+        )
+        return totals.select("digest", prediction)
+
+    def _gram_costs(self, texts: DataFrame, trunk: pa.Table, columns: dict[str, str]) -> DataFrame:
+        """Every ``gram`` of the texts with its ``count`` and its bits in each language's column.
+
+        A task holds the ``trunk`` of short contexts, whose size the alphabet bounds, and its share of the branches.
+        """
+        order, n_shares = self.order, max(shuffle_width(texts.sparkSession), self.nodes.count() // 2**18)
+
+        def by_branch(df: DataFrame) -> GroupedData:
+            branch = F.shiftright("gram", 8).bitwiseAND(256**_BRANCH_ORDER - 1)
+            return df.withColumn("share", F.pmod(F.xxhash64(branch), F.lit(n_shares))).groupBy("share")
+
+        def code(wanted: pa.Table, branches: pa.Table) -> pa.Table:
+            trees = _trees(pa.concat_tables([trunk, branches.select(trunk.column_names).cast(trunk.schema)]))
+            bits = {columns[name]: tree.code_lengths(wanted["gram"].to_numpy()) for name, tree in trees.items()}
+            return pa.table({"gram": wanted["gram"], "count": wanted["count"]} | bits)
+
+        partial = texts.select(F.lit("").alias("language"), "text").mapInArrow(
+            lambda batches: _count_grams(batches, order), "language string, gram long, count long"
+        )
+        grams = partial.groupBy("gram").agg(F.sum("count").alias("count"))
+        schema = "gram long, count long" + "".join(f", {name} double" for name in columns.values())
+        return by_branch(grams).cogroup(by_branch(self.nodes.where(F.col("order") >= _BRANCH_ORDER))).applyInArrow(
+            code, schema
+        )
 
 
 def code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +233,42 @@ def code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) -> tuple
     return bits, n_bytes
 
 
+def _code_common(
+    batches: Iterator[pa.RecordBatch], common: pa.Table, names: list[str], order: int
+) -> Iterator[pa.RecordBatch]:
+    """For each text, a row without a gram that sums its ``common`` grams, and rows that count each of its others."""
+    keys = common["gram"].to_numpy()
+    for texts in (batch[run] for batch in batches for run in text_slices(batch["text"])):
+        size, has_letter = len(texts), _has_letter(texts["text"])
+        bits, n_bytes = {name: np.zeros(size) for name in names}, np.zeros(size, np.int64)
+        for row, grams in _gram_blocks(texts["text"], order):
+            occurrence, distinct = pd.factorize(grams, sort=True)
+            index, is_common = (found[occurrence] for found in _find(keys, distinct))
+            n_bytes += np.bincount(row[is_common], minlength=size)
+            for name in names:
+                bits[name] += np.bincount(row, common[name].to_numpy()[index] * is_common, size)
+            rare = pd.DataFrame({"row": row[~is_common], "gram": grams[~is_common]}).value_counts().reset_index()
+            owner, gram, count = (rare[name].to_numpy(np.int64) for name in ("row", "gram", "count"))
+            fields = {"digest": texts["digest"].take(owner), "gram": gram, "count": count}
+            unknown = dict.fromkeys(names, pa.nulls(len(rare), pa.float64()))
+            yield pa.record_batch(fields | {"has_letter": has_letter[owner]} | unknown)
+        fields = {"digest": texts["digest"], "gram": pa.nulls(size, pa.int64()), "count": n_bytes}
+        yield pa.record_batch(fields | {"has_letter": has_letter} | bits)
+
+
+def _trees(nodes: pa.Table) -> dict[str, ContextTree]:
+    numbers, names = nodes.drop_columns("language"), sorted(nodes["language"].unique().to_pylist())
+    return {name: ContextTree(numbers.filter(pc.equal(nodes["language"], name)).to_pandas()) for name in names}
+
+
+def _is_known(prediction: Column, min_score: float, max_bits_per_byte: float) -> Column:
+    return ((prediction["score"] >= min_score) & (prediction["bits_per_byte"] <= max_bits_per_byte)).eqNullSafe(True)
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _gram_mask(order: int) -> int:
     return 256 ** (int(order) + 1) - 1
 

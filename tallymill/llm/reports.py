@@ -36,7 +36,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = _on_all_cores(spark, data_dir, "documents")
     models = LanguageModels.fit(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), fields_of(models.predict()))
+    return models.with_prediction(docs).select("doc_id", held_out.alias("held_out"), "prediction.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

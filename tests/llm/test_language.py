@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallymill.llm import language, reports
 from tallymill.llm.frames import fields_of
 from tallymill.llm.language import LanguageModels
@@ -17,6 +19,8 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, junk, numbered, prose, with_
 
 SCHEMA = "lang string, text string"
 TRAINING = [(name, prose(seed, 60, name)) for name in SYLLABLES for seed in range(12)]
+# Made up for the tests: letters that no other text has in this order.
+RARE_TEXT = "qxjv zfqp wvxq jjzd bqgx"
 
 
 @pytest.fixture(scope="module")
@@ -60,12 +64,37 @@ def test_code_lengths_equal_a_byte_by_byte_coder_also_across_blocks(models, monk
     np.testing.assert_allclose(bits, expected)
 
 
-def test_a_pruned_tree_is_bounded_and_its_probabilities_still_sum_to_one(spark):
-    pruned = LanguageModels.fit(table(spark, SCHEMA, TRAINING), nodes_per_order=300)
-    assert sum(len(tree.levels[2].grams) for tree in pruned.trees.values()) <= 300
+def test_a_tree_holds_every_gram_and_its_probabilities_sum_to_one(spark):
+    training = [*TRAINING, ("ka", prose(1) * 1_000), ("ka", RARE_TEXT)]
+    tree = LanguageModels.fit(table(spark, SCHEMA, training)).trees["ka"]
+    seen = {pair for name, text in training if name == "ka" for pair in contexts_and_bytes(text, 4)}
+    assert set(tree.levels[4].grams) == {int.from_bytes(context, "big") * 256 + byte for context, byte in seen}
     for context in (b"    ", b"kari", b"a ka", b"zzzz"):
         grams = int.from_bytes(context, "big") * 256 + np.arange(256)
-        assert np.exp2(-pruned.trees["ka"].code_lengths(grams)).sum() == pytest.approx(1)
+        assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
+
+
+def test_the_same_documents_stay_when_every_count_is_a_thousand_times_as_large(spark):
+    docs = table(spark, SCHEMA, [*TRAINING, ("ka", prose(1) * 1_000), ("ka", RARE_TEXT), ("ka", "12 !!")])
+    expected = rows(docs.where("text != '12 !!'"))
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, "")) == expected
+    fitted = LanguageModels.fit(docs)
+    scaled = LanguageModels(fitted.nodes.withColumn("count", F.col("count") * 1_000), fitted.order)
+    assert rows(scaled.keep_accepted(docs)) == expected
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_trees_too_large_to_broadcast_give_the_same_predictions(spark, models, monkeypatch):
+    texts = [*ODD_TEXTS, RARE_TEXT, RARE_TEXT, "未知的语言文字", *(prose(70, 30, name) for name in SYLLABLES)]
+    docs = with_extras(numbered(spark, texts), "_digest", "_found", "gram")
+    expected, accepted = rows(docs.select("doc_id", fields_of(models.predict()))), rows(docs.where(models.accepts()))
+    monkeypatch.setattr(language, "BROADCAST_NODES", 60)
+    large = LanguageModels(models.nodes, models.order)
+    found = rows(large.with_prediction(docs).select("doc_id", "prediction.*"))
+    assert found == [pytest.approx(row) for row in expected]
+    assert rows(large.keep_accepted(docs)) == accepted
+    assert large.keep_accepted(docs.limit(0)).collect() == []
+    assert "trees" not in vars(large)
 
 
 def test_unseen_texts_are_identified_whatever_their_style(spark, models):
