@@ -3,7 +3,8 @@
 Once markup is stripped, text lengths are summed over a sliding window of lines. An article shows as a stretch where
 the sums *surge*, and it ends where they *dive* to nothing (Chen, "General Web Page Text Extraction Based on the Line
 Block Distribution Function", 2010). Pages are often served without line breaks, so the lines are rebuilt from the
-markup: one per block, with blank lines between the page's regions.
+markup: one per block, with blank lines between the page's regions. The sums run over the whole page; ``article``
+and ``main`` elements only mark the edges of regions and help to choose among the stretches that surge.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ class LineBlockExtractor:
 
     The second test lets a short article count. A line of which less than ``min_own_share`` lies outside links
     is a link line. Two or more of those in a row are a menu, and so is one with ``min_menu_links`` links.
+    A title with under ``masthead_chars`` of text, beside an ``article`` or ``main`` that surges, is the site's name.
     """
 
     window: int = 3
@@ -31,6 +33,7 @@ class LineBlockExtractor:
     surge_share: float = 0.6
     min_own_share: float = 0.25
     min_menu_links: int = 3
+    masthead_chars: int = 100
 
     def main_text(self, html: ColumnOrName = "html") -> Column:
         """The article of each whole page, its blocks joined by single spaces. This needs no shuffle.
@@ -47,26 +50,50 @@ class LineBlockExtractor:
         """The text from the article's first surge to its last dive.
 
         The article is the stretch with the page's title, or else the heaviest, and all stretches in regions like its
-        own. Other surges are long comments or sidebars.
+        own or in the same ``article`` or ``main`` element. Other surges are long comments or sidebars.
         """
         lines = self._with_blank_lines(self._without_menus(text_lines(page)))
         stretches = list(self.stretches([self._length(line) if line else 0 for line in lines]))
         if not stretches:
             return ""
-
-        def standing(stretch: slice) -> tuple[bool, int]:
-            has_title = any(line.is_headline or line.element.heading == "h1" for line in lines[stretch][:-1])
-            return has_title, sum(line.own_chars for line in lines[stretch])
+        declared_surges = any(_is_declared(lines[stretch.start]) for stretch in stretches)
+        titled_parts = {_part(line) for line in lines if line and _is_declared_title(line)}
+
+        def standing(stretch: slice) -> tuple[bool, bool, int, bool]:
+            opening, weight = lines[stretch.start], sum(line.own_chars for line in lines[stretch])
+            has_title = any(map(_is_title, lines[stretch][:-1]))
+            if _is_declared(opening):
+                before = lines[max(stretch.start - self.window - 1, 0)]
+                has_title |= _is_title(before) or any(map(_is_declared_title, lines[stretch]))
+            elif declared_surges:
+                has_title &= weight >= self.masthead_chars
+            return has_title, opening.element.in_main, weight, _is_declared(opening)
 
         def region_of(stretch: slice) -> Element:
             return max(lines[stretch], key=lambda line: line.own_chars).region or Element("body")
 
-        home = region_of(max(stretches, key=standing))
-        article = [stretch for stretch in stretches if region_of(stretch).is_like(home)]
-        # Beyond a box that is set into it, the article may go on too briefly to surge again.
-        rest = [place for place, line in enumerate(lines) if line and line.region is home and home.tag != "body"]
+        lead = max(stretches, key=standing)
+        home, leading = region_of(lead), lines[lead.start]
+
+        def belongs(stretch: slice) -> bool:
+            part, is_alike = _part(lines[stretch.start]), region_of(stretch).is_like(home)
+            if part == _part(leading):
+                return is_alike or _is_declared(leading)
+            return is_alike and (part in titled_parts or _part(leading) not in titled_parts)
+
+        article = list(filter(belongs, stretches))
+        parts = {_part(lines[stretch.start]) for stretch in article}
+
+        def goes_on(line: Line) -> bool:
+            """Beyond a box that is set into it, the article may go on too briefly to surge again."""
+            if line.region is None or _part(line) not in parts:
+                return False
+            return line.region.tag in ("article", "main") or (line.region is home and home.tag != "body")
+
+        rest = [place for place, line in enumerate(lines) if line and goes_on(line)]
         first, last = min([article[0].start, *rest]), max([article[-1].stop - 1, *rest])
-        return " ".join(line.text for line in lines[first : last + 1] if line)
+        found = filter(None, lines[first : last + 1])
+        return " ".join(line.text for line in found if leading.element.article is None or _part(line) in parts)
 
     def stretches(self, lengths: list[int]) -> Iterator[slice]:
         """The lines from the foot of each surge to the next dive. Starting at the foot keeps a short heading."""
@@ -83,7 +110,7 @@ class LineBlockExtractor:
 
     def _length(self, line: Line) -> int:
         """Link text does not count. The headline is a surge by itself, so long comments cannot hide a short article."""
-        return max(line.own_chars, self.surge_chars if line.is_headline else 1)
+        return max(line.own_chars, self.surge_chars if line.is_headline or _is_declared_title(line) else 1)
 
     def _without_menus(self, lines: list[Line]) -> list[Line]:
         """A menu leaves the edge of a region in its place."""
@@ -96,29 +123,26 @@ class LineBlockExtractor:
         return kept
 
     def _with_blank_lines(self, lines: list[Line]) -> list[Line | None]:
-        """The lines of the page's declared content or else of the whole page, with a window of blanks between regions.
-
-        Declared content is divided only between articles, so that a box inside one cannot cause a dive. A heading
-        stays with what follows it.
-        """
-        declared = _declared_content(lines)
-        lines = declared or lines
+        """All lines, with a window of blanks between regions. A heading stays with what follows it in its part."""
         spaced = lines[:1]
         for previous, line in pairwise(lines):
-            if declared:
-                is_divided = line.element.article != previous.element.article
-            else:
-                is_divided = line.at_region_edge and not previous.element.heading
+            is_divided = _part(line) != _part(previous) or (line.at_region_edge and not previous.element.heading)
             spaced += [None] * (self.window * is_divided) + [line]
         return spaced
 
 
-def _declared_content(lines: list[Line]) -> list[Line]:
-    """The lines of the article elements that hold a title, else of all if they hold much of the text, else of main."""
-    titled = {line.element.article for line in lines if line.element.heading == "h1"}
-    in_articles = [line for line in lines if line.element.article is not None]
-    if titled - {None}:
-        return [line for line in in_articles if line.element.article in titled]
-    if 3 * sum(line.own_chars for line in in_articles) > sum(line.own_chars for line in lines):
-        return in_articles
-    return [line for line in lines if line.element.in_main]
+def _part(line: Line) -> tuple[int | None, bool]:
+    """Equal for lines that lie in the same ``article`` and ``main`` elements."""
+    return line.element.article, line.element.in_main and line.element.article is None
+
+
+def _is_declared(line: Line) -> bool:
+    return line.element.article is not None or line.element.in_main
+
+
+def _is_title(line: Line) -> bool:
+    return line.is_headline or line.element.heading == "h1"
+
+
+def _is_declared_title(line: Line) -> bool:
+    return line.element.heading == "h1" and _is_declared(line)

@@ -33,6 +33,14 @@ LAYOUTS = {
         <div class=row><div class=row><b>Reader</b><p>{LONG_ASIDE}</div></div><div class=row><p>Us<p>{ASIDE}</div>""",
     "teasers": f"<main><article>{BODY}</article><p>{ASIDE}<article><h2>Next</h2>{LONG_ASIDE}</article></main>",
     "only teasers declared": f"<div>{BODY}</div><div><article><h2>Next</h2>{ASIDE}</article></div>",
+    "long teasers declared": f"<div>{BODY}</div><div><article><h2>Next</h2>{LONG_ASIDE}</article></div>",
+    "titled teasers declared": f"<article><h1>Next</h1>{ASIDE}</article><div>{BODY}</div>",
+    "only comments declared": f"<div>{BODY}</div>" + f"<article><p>Reader<p>{LONG_ASIDE}</article>" * 3,
+    "no title, teasers declared": f"<div><p>{'<p>'.join(BLOCKS)}</div>" + f"<article><p>{ASIDE}</article>" * 12,
+    "main without the article": f"<main><p>{ASIDE}</main><div>{BODY}</div>",
+    "a dive inside an article": f"<article>{BODY}<div><p>Reader<p>{ASIDE}</div></article>",
+    "an article in boxes": "<article><div><h1>{}</h1><p>{}</div><div><p>{}<p>{}<p>{}</div><p>{}".format(*BLOCKS),
+    "a masthead": f"<title>Us</title><div><h1>Us</h1><p>Daily</div><article>{BODY.replace('h1', 'h2')}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>{ASIDE}</table>",
     "adverts inside": "<div>" + f'<div class="ad-slot">{ASIDE}</div>'.join(f"<p>{b}</p>" for b in BLOCKS) + "</div>",
     "comments as articles": f'<article>{BODY}</article><section class="comments"><article>{LONG_ASIDE}</article>',
