@@ -20,6 +20,15 @@ from tallymill.scratch import materialize
 # Tokens are runs of letters, marks and digits in lower case, so punctuation and layout cannot hide a passage.
 TOKEN_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces, so each character with its marks is a token.
+UNSPACED_CHARACTER = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{312F}\x{31F0}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]\p{M}*"
+)
+
+# From this many tokens on, an item that is shorter than the window is still known with one of them replaced.
+MIN_TOLERANT_TOKENS = 6
+
 # The 64-bit words in the bitmap of benchmark seeds. This bounds its broadcast, however large the benchmark is.
 BITMAP_WORDS = 2**21
 BITS_PER_SEED = 3
@@ -60,30 +69,36 @@ class SeedFamily:
 
     @property
     def lead(self) -> int:
-        """How many tokens before a seed a window that holds it can begin."""
-        return self.window - self.shortest
+        """How many tokens before a seed a window that holds it can begin. A short item has a seed halfway."""
+        return max(self.window - self.shortest, (self.window - 1) // 2)
 
 
 class BenchmarkIndex:
     """The seeds of all benchmark items, to be searched for in any number of corpora.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than the shortest mask is too
-    little evidence and matches nothing, like a null or empty text on either side. A repeated item counts once.
+    An item shorter than the window must occur whole, with at most one token replaced, or unchanged if it has fewer
+    than ``MIN_TOLERANT_TOKENS``. A lone token is no passage and matches nothing, like a null or empty text on either
+    side. A repeated item counts once.
     """
 
     def __init__(
         self, items: DataFrame, id_column: str = "item_id", text: str = "text", family: SeedFamily = SeedFamily()
     ):
         self.family = family
-        seeds = _seeds(items.select(quoted(id_column), quoted(text)).toDF("item_id", "text"), family)
+        tokens = _tokenised(items.select(quoted(id_column), quoted(text)).toDF("item_id", "text"), family)
+        tokens = tokens.withColumn("length", F.least("n_tokens", F.lit(family.window)))
+        short = _short_seeds(tokens.where(F.col("length").between(2, family.window - 1)), family)
+        seeds = _seeds(tokens.where(F.col("length") == family.window), family, family.masks).unionByName(short)
         described = seeds.select(
             "seed",
             "item_id",
             F.col("position").alias("item_position"),
-            F.least("n_tokens", F.lit(family.window)).alias("length"),
+            "length",
             _context(family).alias("item_context"),
         )
         places = materialize(described.distinct())
+        runs = places.where(F.col("length") < family.window).select(_run_length(family)).distinct().collect()
+        self._masks = tuple(sorted({*family.masks, *("1" * run for (run,) in runs)}))
         common = materialize(places.groupBy("seed").count().where(F.col("count") >= COMMON_SEED_PLACES))
         self._has_common_seeds = not common.isEmpty()
         if self._has_common_seeds:
@@ -130,7 +145,8 @@ class BenchmarkIndex:
 
     def _windows(self, texts: DataFrame) -> DataFrame:
         family, columns = self.family, ["owner", "seed", "position", "context"]
-        possible = self._screened(_seeds(texts, family)).withColumn("context", _context(family))
+        seeds = _seeds(_tokenised(texts, family), family, self._masks)
+        possible = self._screened(seeds).withColumn("context", _context(family))
         if self._has_common_seeds:
             further = F.when(_is_set("common_bits"), _extended_seeds("context")).otherwise(F.array())
             extended = possible.withColumn("seed", F.explode(F.array_append(further, F.col("seed"))))
@@ -154,23 +170,43 @@ class BenchmarkIndex:
         )
 
 
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
-    """A row for each mask at each token ``position`` of ``text``, with its ``seed``."""
+def _tokenised(texts: DataFrame, family: SeedFamily) -> DataFrame:
+    """``texts`` with ``n_tokens``, and the hashes of the tokens ``padded`` with nulls at both ends."""
 
     def nulls(count: int) -> Column:
         return F.array_repeat(F.lit(None).cast("long"), count)
 
-    def seed(mask: str) -> Column:
-        return F.xxhash64(*[F.get("padded", F.col("position") + (family.lead + at)) for at in _read_offsets(mask)])
+    spaced = F.regexp_replace(F.lower("text"), UNSPACED_CHARACTER, " $0 ")
+    tokens = F.transform(F.array_remove(F.split(spaced, TOKEN_BREAK), ""), lambda token: F.xxhash64(token))
+    padded = with_column_once(texts, "padded", F.concat(nulls(family.lead), tokens, nulls(family.window)))
+    return padded.withColumn("n_tokens", F.array_size("padded") - (family.lead + family.window))
+
+
+def _token(family: SeedFamily, offset: int) -> Column:
+    return F.get("padded", F.col("position") + (family.lead + offset))
+
+
+def _seeds(tokens: DataFrame, family: SeedFamily, masks: tuple[str, ...]) -> DataFrame:
+    """A row for each mask at each token ``position``, with its ``seed``."""
+    seeds = [F.xxhash64(*[_token(family, at) for at in _read_offsets(mask)]) for mask in masks]
+    last = F.col("n_tokens") - min(map(len, masks))
+    placed = tokens.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return placed.withColumn("seed", F.explode(F.array(*seeds)))
+
+
+def _short_seeds(items: DataFrame, family: SeedFamily) -> DataFrame:
+    """The seeds of items shorter than the window: one run of tokens more than substitutions can spoil.
+
+    The hash skips nulls, so a run has the same seed as a mask of as many ones.
+    """
+    run = _run_length(family)
+    starts = F.sequence(F.lit(0), run * _allowed_substitutions(family), run)
+    seed = F.xxhash64(*[F.when(run > at, _token(family, at)) for at in range(family.window)])
+    return items.withColumn("position", F.explode(starts)).withColumn("seed", seed)
+
 
-    tokens = F.transform(F.array_remove(F.split(F.lower("text"), TOKEN_BREAK), ""), lambda token: F.xxhash64(token))
-    last = F.col("n_tokens") - family.shortest
-    return (
-        with_column_once(texts, "padded", F.concat(nulls(family.lead), tokens, nulls(family.window)))
-        .withColumn("n_tokens", F.array_size("padded") - (family.lead + family.window))
-        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("seed", F.explode(F.array(*map(seed, family.masks))))
-    )
+def _run_length(family: SeedFamily) -> Column:
+    return F.floor(F.col("length") / (_allowed_substitutions(family) + 1)).cast("int")
 
 
 def _context(family: SeedFamily) -> Column:
@@ -179,7 +215,8 @@ def _context(family: SeedFamily) -> Column:
 
 
 def _allowed_substitutions(family: SeedFamily) -> Column:
-    return F.when(F.col("length") == family.window, family.substitutions).otherwise(0)
+    if_short = F.when(F.col("length") >= MIN_TOLERANT_TOKENS, min(family.substitutions, 1)).otherwise(0)
+    return F.when(F.col("length") == family.window, family.substitutions).otherwise(if_short)
 
 
 def _extended_seeds(context: str) -> Column:

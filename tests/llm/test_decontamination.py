@@ -9,7 +9,7 @@ import pytest
 from tallymill.llm import decontamination, reports, reports_sql
 from tallymill.llm.decontamination import BenchmarkIndex, SeedFamily
 from tallymill.operators.joins import LookupTable
-from tests.helpers import assert_matches_sql, in_order, plan_of, rows, table
+from tests.helpers import assert_matches_sql, in_order, plan_of, rows, table, write_table
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, replaced, with_extras
 
 ITEM = " ".join(f"q{i}" for i in range(13))
@@ -22,12 +22,12 @@ def index_of(spark, texts: list[str | None], **options) -> BenchmarkIndex:
 def all_window_pairs(docs: list[str], items: list[str]) -> list[tuple]:
     found = []
     for item_id, item in enumerate(re.findall(r"[^\W_]+", text.lower()) for text in items):
-        length, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        length, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 6))
         for doc_id, doc in enumerate(re.findall(r"[^\W_]+", text.lower()) for text in docs):
             for start in range(len(doc) - length + 1):
                 for item_start in range(len(item) - length + 1):
                     differing = sum(a != b for a, b in zip(doc[start : start + length], item[item_start:]))
-                    if length >= 6 and differing <= allowed:
+                    if length >= 2 and differing <= allowed:
                         found.append((doc_id, item_id, start, item_start, length, differing))
     return sorted(found)
 
@@ -56,20 +56,45 @@ def test_a_phrase_that_many_items_and_documents_share_does_not_pair_them(spark,
     items = [" ".join([phrase, *(f"item{i}x{k}" for k in range(1 + i % 9))]) for i in range(300)]
     docs = [f"{prose(i, 20)} {phrase} {prose(i + 1, 20)}" for i in range(300)]
     docs += [items[0], replaced(items[3], 9, 12), replaced(items[8], 0, 10)]
+    # These items are the phrase and one token, so they do overlap every text that goes on after the phrase.
+    nearly_the_phrase = list(range(0, 300, 9))
 
     def counting_attach(seeds: LookupTable, *arguments, **options):
         hits = attach(seeds, *arguments, **options)
-        n_hits.append(hits.count())
+        n_hits.append(hits.where(~hits["item_id"].isin(nearly_the_phrase)).count())
         return hits
 
     index = index_of(spark, items)
     monkeypatch.setattr(LookupTable, "attach", counting_attach)
-    expected = [(300 + doc_id, *window) for doc_id, *window in all_window_pairs(docs[300:], items)]
+    in_prose = [(doc, i, *rest) for doc, _, *rest in all_window_pairs(docs[:300], items[:1]) for i in nearly_the_phrase]
+    expected = sorted(in_prose) + [(300 + doc_id, *window) for doc_id, *window in all_window_pairs(docs[300:], items)]
     assert rows(index.overlaps(numbered(spark, docs))) == expected
-    assert {window[:2] for window in expected} == {(300, 0), (301, 3), (302, 8)}
+    others = {window[:2] for window in expected if window[1] not in nearly_the_phrase}
+    assert others == {(301, 3), (302, 8)} and (300, 0, 0, 0, 10, 0) in expected
     assert 0 < sum(n_hits) < len(docs)
 
 
+def test_short_items_are_found_wherever_one_token_is_replaced(spark):
+    items = [" ".join(f"s{length}x{i}" for i in range(length)) for length in range(2, 13)]
+    changes = [(), *combinations(range(12), 1), (0, 1), (0, 5)]
+    docs = [before + replaced(item, *places) for item in items for places in changes for before in ("", "so it is ")]
+    expected = all_window_pairs(docs, items)
+    assert {window[4:] for window in expected} == {(n, 0) for n in range(2, 13)} | {(n, 1) for n in range(6, 13)}
+    assert rows(index_of(spark, items).overlaps(numbered(spark, docs))) == expected
+
+
+def test_unspaced_scripts_and_short_items_in_the_report_and_its_sql(spark, tmp_path):
+    # The questions are made up for the test.
+    items = ["小明每天早上走路去学校需要多少分钟", "แมวกินปลากี่ตัว", "name three moons", "how far can a small frog jump"]
+    docs = ["请问小明每天晚上走路去学校需要多少分钟呢", "วันนี้แมวกินปลากี่ตัวครับ", "Now name three moons."]
+    docs += ["How far can a green frog jump?", "小明每天去学校", "name three rivers"]
+    write_table(tmp_path, "benchmark", "item_id long, text string", list(enumerate(items)))
+    data_dir = write_table(tmp_path, "documents", "doc_id long, text string", list(enumerate(docs)))
+    flagged = reports.benchmark_contamination(spark, data_dir)
+    assert rows(flagged.where("contaminated"), "doc_id") == [(0,), (1,), (2,), (3,)]
+    assert_matches_sql(flagged, data_dir, reports_sql.BENCHMARK_CONTAMINATION)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SeedFamily(masks=("111111",))
