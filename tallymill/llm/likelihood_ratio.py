@@ -21,6 +21,9 @@ VERDICT_SCHEMA = (
     "base_failed boolean, kept boolean, log_ratio double"
 )
 
+# Counting noise, in standard deviations of the trusted count. A third of all buckets would exceed one by chance.
+NOISE_DEVIATIONS = 2
+
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
@@ -47,7 +50,8 @@ class LikelihoodRatio:
 
         The trusted counts get ``smoothing`` added, and the raw counts as much in proportion to their total. A
         bucket whose two counts differ by no more than counting noise has the ratio 0; otherwise a text's own rare
-        n-grams would speak for it just because it is trusted, and against it just because it is not.
+        n-grams would speak for it just because it is trusted, and against it just because it is not. The noise is
+        that of a binomial draw from the raw count, so it shrinks with the trusted share of the corpus.
         """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +74,9 @@ class LikelihoodRatio:
             .toArrow()
         )
         raw, target = sums["raw"].to_numpy(), sums["target"].to_numpy()
-        expected = raw * (target.sum() / max(raw.sum(), 1))
-        is_telling = np.abs(target - expected) > np.sqrt(raw)
+        share = target.sum() / max(raw.sum(), 1)
+        expected = raw * share
+        is_telling = np.abs(target - expected) > NOISE_DEVIATIONS * np.sqrt(expected * (1 - share))
         log_ratios = np.zeros(buckets)
         log_ratios[sums["bucket"].to_numpy()] = is_telling * np.log((target + smoothing) / (expected + smoothing))
         return cls(log_ratios, longest_ngram)

@@ -53,7 +53,7 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_word_pairs(spark):
 
     def log_ratio(gram):
         expected = raw[gram] * target.total() / raw.total()
-        is_noise = abs(target[gram] - expected) <= math.sqrt(raw[gram])
+        is_noise = abs(target[gram] - expected) <= 2 * math.sqrt(expected * (1 - target.total() / raw.total()))
         return 0 if is_noise else math.log((target[gram] + 0.1) / (expected + 0.1))
 
     scored = docs.select("text", LikelihoodRatio.fit(docs, "good").verdict()["log_ratio"]).distinct()
@@ -68,6 +68,14 @@ def test_untrusted_prose_is_kept_and_junk_is_not(spark):
     assert (LikelihoodRatio.fit(docs.repartition(3), F.col("doc_id") < 120).log_ratios == model.log_ratios).all()
 
 
+def test_junk_is_rejected_when_a_thousandth_of_the_corpus_is_trusted(spark):
+    texts = [prose(seed) for seed in range(20)] + [junk(seed) for seed in range(20, 23)]
+    docs = numbered(spark, texts)
+    copies = F.sequence(F.lit(1), F.when(F.col("doc_id") < 20, 5_000).otherwise(6_000))
+    model = LikelihoodRatio.fit(docs.withColumn("copy", F.explode(copies)), F.expr("doc_id < 20 AND copy <= 6"))
+    assert rows(docs.where(model.verdict()["kept"]), "doc_id") == [(i,) for i in range(20)]
+
+
 def test_an_empty_table(spark):
     docs = numbered(spark, [])
     assert docs.select(LikelihoodRatio.fit(docs, F.lit(True)).verdict()).collect() == []
