@@ -4,30 +4,16 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill.columns import ColumnOrName, as_column, as_struct
-
-# Working arrays are many times the size of their text, so they are built for this much text at a time.
-SLICE_BYTES = 2**20
+from tallymill.tensors import SLICE_BYTES, text_slices
 
 Measure = Callable[..., Mapping[str, np.ndarray | pa.Array | list]]
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that hold about ``slice_bytes`` each. A longer text is a run of its own."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        limit = (ends[start - 1] if start else 0) + slice_bytes
-        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def measure_texts(
     measure: Measure, schema: str, text: ColumnOrName, *others: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
