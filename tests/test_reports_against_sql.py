@@ -23,9 +23,7 @@ WITH_PYTHON_TASKS = {
     "custom_row_mappers",
     "custom_group_callbacks",
     "gram_matrix",
-    "corpus_token_ids",
     "token_embedding_lookup",
-    "corpus_perplexity",
 }
 
 
